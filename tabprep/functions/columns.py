@@ -127,3 +127,14 @@ def unpivot_values(df: DataFrame, columns: list[str], by: Iterable[str] = (), na
     by = list(by)
     arr = F.array(*[F.struct(F.lit(c).alias(name), value(df, c).alias("value")) for c in columns])
     return df.select(*[qcol(b) for b in by], F.inline(arr))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (NULL keys form a group).
+
+    The right side's key columns are dropped, as with a USING join.
+    """
+    tmp = [f"__key{i}" for i in range(len(keys))]
+    r = right.select(*[qcol(k).alias(t) for k, t in zip(keys, tmp)], *[qcol(c) for c in right.columns if c not in keys])
+    cond = [qcol(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tmp)]
+    return left.join(r, cond, how).drop(*tmp)

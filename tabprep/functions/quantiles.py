@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.columns import qcol, unpivot_values
+from tabprep.functions.columns import join_null_safe, qcol, unpivot_values
 
 DEFAULT_ACCURACY = 10000
 MAX_BRACKET_ROWS = 200_000
@@ -46,11 +46,14 @@ def quantiles(
     by: Iterable[str] = (),
     method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
+    extra: Sequence = (),
 ) -> DataFrame:
     """Quantiles of numeric ``columns`` (NULL and NaN skipped), per ``by`` group.
 
-    Returns a long table ``(by..., column_name, prob, n, value)``; ``value`` is
-    NULL when a group has no values for a column (``n`` = 0 groups are absent).
+    Returns a long table ``(by..., column_name, prob, n, value, extra...)``.
+    Groups with no values for a column are absent.  ``extra`` are further
+    aggregate expressions over the column ``value`` (for example
+    ``F.avg("value").alias("mean")``), computed in the same pass as the sketch.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -58,12 +61,13 @@ def quantiles(
     keys = [*by, "column_name"]
     if method == "approx":
         sk = long.groupBy(*[qcol(k) for k in keys]).agg(
-            F.count("*").alias("n"), F.percentile_approx("value", probs, accuracy).alias("qs")
+            F.count("*").alias("n"), F.percentile_approx("value", probs, accuracy).alias("qs"), *extra
         )
+        extra_names = [c for c in sk.columns if c not in (*keys, "n", "qs")]
         return sk.select(
-            *[qcol(k) for k in keys], "n",
+            *[qcol(k) for k in keys], "n", *extra_names,
             F.posexplode("qs").alias("i", "value"),
-        ).select(*[qcol(k) for k in keys], F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("prob"), "n", "value")
+        ).select(*[qcol(k) for k in keys], F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("prob"), "n", "value", *extra_names)
     if method != "exact":
         raise ValueError(f"unknown quantile method {method!r}")
 
@@ -73,7 +77,9 @@ def quantiles(
     sketch = long.groupBy(*[qcol(k) for k in keys]).agg(
         F.count("*").alias("n"),
         F.percentile_approx("value", lows + highs, accuracy).alias("b"),
+        *extra,
     )
+    extra_names = [c for c in sketch.columns if c not in (*keys, "n", "b")]
     np_ = len(probs)
     targets = F.array(*[
         F.struct(
@@ -83,7 +89,7 @@ def quantiles(
         )
         for i, p in enumerate(probs)
     ])
-    brackets = sketch.select(*[qcol(k) for k in keys], "n", F.inline(targets))
+    brackets = sketch.select(*[qcol(k) for k in keys], "n", *extra_names, F.inline(targets))
     pos = F.col("prob") * (F.col("n") - 1)
     brackets = brackets.withColumns({
         "k0": F.floor(pos).cast("long"),
@@ -91,12 +97,12 @@ def quantiles(
     })
     rows = brackets.limit(MAX_BRACKET_ROWS + 1).collect()
     if len(rows) <= MAX_BRACKET_ROWS:
-        spark = df.sparkSession
-        brackets = F.broadcast(spark.createDataFrame(rows, brackets.schema)) if rows else spark.createDataFrame([], brackets.schema)
+        brackets = F.broadcast(df.sparkSession.createDataFrame(rows, brackets.schema))
     else:
         brackets = brackets.checkpoint()
+    extras = brackets.select(*[qcol(k) for k in keys], *extra_names).dropDuplicates(keys)
 
-    joined = long.join(brackets, keys).where(F.col("value") <= F.col("hi"))
+    joined = join_null_safe(long, brackets.drop(*extra_names), keys).where(F.col("value") <= F.col("hi"))
     inside = F.when(F.col("value") >= F.col("lo"), F.col("value"))
     counted = joined.groupBy(*[qcol(k) for k in keys], "prob", "n", "k0", "frac", inside.alias("v")).agg(
         F.count("*").alias("cnt")
@@ -114,7 +120,10 @@ def quantiles(
         F.max(F.when(hit1, F.col("v"))).alias("v1"),
     )
     val = F.when(F.col("frac") == 0, F.col("v0")).otherwise(F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0")))
-    return picked.select(*[qcol(k) for k in keys], "prob", "n", val.alias("value"))
+    out = picked.select(*[qcol(k) for k in keys], "prob", "n", val.alias("value"))
+    if extra_names:
+        out = join_null_safe(out, F.broadcast(extras), keys)
+    return out
 
 
 def quantile_table(
@@ -125,14 +134,15 @@ def quantile_table(
     by: Iterable[str] = (),
     method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
+    extra: Sequence = (),
 ) -> DataFrame:
-    """Wide form: one row per group and column with one field per probability.
-
-    Columns with no values get NULL quantiles.
+    """Wide form: one row per group and column, one field per probability,
+    plus ``n`` and the ``extra`` aggregates.  Absent when a group has no values.
     """
     by = list(by)
-    q = quantiles(df, columns, probs, by, method, accuracy)
-    wide = q.groupBy(*[qcol(b) for b in by], "column_name").agg(
+    q = quantiles(df, columns, probs, by, method, accuracy, extra)
+    extra_names = [c for c in q.columns if c not in (*by, "column_name", "prob", "n", "value")]
+    wide = q.groupBy(*[qcol(b) for b in by], "column_name", "n", *extra_names).agg(
         *[F.max(F.when(F.col("prob") == float(p), F.col("value"))).alias(nm) for p, nm in zip(probs, names)]
     )
     return wide
