@@ -33,6 +33,9 @@ from tabprep.functions.columns import join_null_safe, qcol, unpivot_values
 
 DEFAULT_ACCURACY = 10000
 MAX_BRACKET_ROWS = 200_000
+# Groups with at most this many values are finished with the exact
+# ``percentile`` aggregate instead of the bracket pass.
+DIRECT_LIMIT = 1_000_000
 
 
 def _long(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -81,11 +84,16 @@ def quantiles(
     )
     extra_names = [c for c in sketch.columns if c not in (*keys, "n", "b")]
     np_ = len(probs)
+    # Below 4 * accuracy values the bracket is the whole group: the rank
+    # slack of the sketch is then under a few positions, and the group is
+    # small enough to rank directly.
+    small = F.col("n") < F.lit(4 * accuracy)
+    ninf, pinf = F.lit(float("-inf")), F.lit(float("inf"))
     targets = F.array(*[
         F.struct(
             F.lit(p).alias("prob"),
-            (F.lit(float("-inf")) if lows[i] <= 0 else F.col("b")[i]).alias("lo"),
-            (F.lit(float("inf")) if highs[i] >= 1 else F.col("b")[np_ + i]).alias("hi"),
+            (ninf if lows[i] <= 0 else F.when(small, ninf).otherwise(F.col("b")[i])).alias("lo"),
+            (pinf if highs[i] >= 1 else F.when(small, pinf).otherwise(F.col("b")[np_ + i])).alias("hi"),
         )
         for i, p in enumerate(probs)
     ])
@@ -96,6 +104,10 @@ def quantiles(
         "frac": pos - F.floor(pos),
     })
     rows = brackets.limit(MAX_BRACKET_ROWS + 1).collect()
+    if len(rows) <= MAX_BRACKET_ROWS and all(r["n"] <= DIRECT_LIMIT for r in rows):
+        # Every group is small: Spark's exact ``percentile`` holds at most
+        # DIRECT_LIMIT values per group, so it is the cheaper second pass.
+        return _direct(df, long, keys, probs, rows, extra_names, brackets.schema)
     if len(rows) <= MAX_BRACKET_ROWS:
         brackets = F.broadcast(df.sparkSession.createDataFrame(rows, brackets.schema))
     else:
@@ -126,6 +138,21 @@ def quantiles(
     return out
 
 
+def _direct(df: DataFrame, long: DataFrame, keys: list[str], probs: list[float], rows, extra_names,
+            schema: T.StructType) -> DataFrame:
+    """Second pass for small groups: the exact ``percentile`` aggregate."""
+    spark = df.sparkSession
+    exact = long.groupBy(*[qcol(k) for k in keys]).agg(F.percentile("value", probs).alias("qs"))
+    exact = exact.select(*[qcol(k) for k in keys], F.posexplode("qs").alias("i", "value")).select(
+        *[qcol(k) for k in keys],
+        F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("prob"), "value")
+    cols = [*keys, "n", *extra_names]
+    info_schema = T.StructType([schema[c] for c in cols])
+    info = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows if r["prob"] == probs[0]], info_schema)
+    out = join_null_safe(exact, F.broadcast(info), keys)
+    return out.select(*[qcol(k) for k in keys], "prob", "n", "value", *extra_names)
+
+
 def quantile_table(
     df: DataFrame,
     columns: Sequence[str],

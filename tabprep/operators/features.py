@@ -49,7 +49,7 @@ class MinMaxScaler:
 
 def normalized_text(c: Column) -> Column:
     """Trimmed, lower-cased text."""
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def one_hot(df: DataFrame, column: str, normalize: bool = True, drop_first: bool = False,
