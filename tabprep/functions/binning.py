@@ -73,3 +73,29 @@ def cut(x: Column, edges: Sequence[float], labels: Sequence[str] | None = None)
         cond = (x > F.lit(a)) & (x <= F.lit(b))
         expr = F.when(cond, F.lit(lab)) if expr is None else expr.when(cond, F.lit(lab))
     return expr
+
+
+def binned_long(df, columns: Sequence[str], edges: dict, closed: str = "left"):
+    """``(column_name, bin)`` for every present value of ``columns``.
+
+    Columns are unpivoted (one narrow pass) and joined with a small
+    broadcast table of each column's edges, so the generated code stays the
+    same size however many columns are binned.  ``closed`` is ``left``
+    (``[e(i-1), e(i))``, last bin closed) or ``right`` (``(e(i-1), e(i)]``).
+    """
+    from tabprep.functions.columns import unpivot_values
+
+    used = [c for c in columns if edges.get(c) is not None]
+    spark = df.sparkSession
+    table = spark.createDataFrame(
+        [(c, [float(e) for e in edges[c][1:-1]], float(edges[c][0]), float(edges[c][-1])) for c in used],
+        "column_name string, inner array<double>, lo double, hi double")
+    long = unpivot_values(df, used).where(F.col("value").isNotNull()).join(F.broadcast(table), "column_name")
+    v = F.col("value")
+    if closed == "left":
+        inside = (v >= F.col("lo")) & (v <= F.col("hi"))
+        below = F.size(F.filter("inner", lambda e: v >= e))
+    else:
+        inside = (v > F.col("lo")) & (v <= F.col("hi"))
+        below = F.size(F.filter("inner", lambda e: v > e))
+    return long.where(inside).select("column_name", (below + 1).cast("int").alias("bin"))

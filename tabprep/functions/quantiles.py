@@ -50,6 +50,7 @@ def quantiles(
     method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
     extra: Sequence = (),
+    wide_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Quantiles of numeric ``columns`` (NULL and NaN skipped), per ``by`` group.
 
@@ -107,7 +108,7 @@ def quantiles(
     if len(rows) <= MAX_BRACKET_ROWS and all(r["n"] <= DIRECT_LIMIT for r in rows):
         # Every group is small: Spark's exact ``percentile`` holds at most
         # DIRECT_LIMIT values per group, so it is the cheaper second pass.
-        return _direct(df, long, keys, probs, rows, extra_names, brackets.schema)
+        return _direct(df, long, keys, probs, rows, extra_names, brackets.schema, wide_names)
     if len(rows) <= MAX_BRACKET_ROWS:
         brackets = F.broadcast(df.sparkSession.createDataFrame(rows, brackets.schema))
     else:
@@ -139,18 +140,24 @@ def quantiles(
 
 
 def _direct(df: DataFrame, long: DataFrame, keys: list[str], probs: list[float], rows, extra_names,
-            schema: T.StructType) -> DataFrame:
-    """Second pass for small groups: the exact ``percentile`` aggregate."""
+            schema: T.StructType, wide_names: Sequence[str] | None = None) -> DataFrame:
+    """Second pass for small groups: the exact ``percentile`` aggregate.
+
+    With ``wide_names`` the result has one field per probability (no re-pivot).
+    """
     spark = df.sparkSession
     exact = long.groupBy(*[qcol(k) for k in keys]).agg(F.percentile("value", probs).alias("qs"))
-    exact = exact.select(*[qcol(k) for k in keys], F.posexplode("qs").alias("i", "value")).select(
-        *[qcol(k) for k in keys],
-        F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("prob"), "value")
     cols = [*keys, "n", *extra_names]
     info_schema = T.StructType([schema[c] for c in cols])
     info = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows if r["prob"] == probs[0]], info_schema)
     out = join_null_safe(exact, F.broadcast(info), keys)
-    return out.select(*[qcol(k) for k in keys], "prob", "n", "value", *extra_names)
+    if wide_names is not None:
+        return out.select(*[qcol(k) for k in keys], "n", *extra_names,
+                          *[F.col("qs")[i].alias(nm) for i, nm in enumerate(wide_names)])
+    out = out.select(*[qcol(k) for k in keys], "n", *extra_names, F.posexplode("qs").alias("i", "value"))
+    return out.select(*[qcol(k) for k in keys],
+                      F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("prob"),
+                      "n", "value", *extra_names)
 
 
 def quantile_table(
@@ -167,7 +174,9 @@ def quantile_table(
     plus ``n`` and the ``extra`` aggregates.  Absent when a group has no values.
     """
     by = list(by)
-    q = quantiles(df, columns, probs, by, method, accuracy, extra)
+    q = quantiles(df, columns, probs, by, method, accuracy, extra, wide_names=list(names))
+    if all(nm in q.columns for nm in names):
+        return q
     extra_names = [c for c in q.columns if c not in (*by, "column_name", "prob", "n", "value")]
     wide = q.groupBy(*[qcol(b) for b in by], "column_name", "n", *extra_names).agg(
         *[F.max(F.when(F.col("prob") == float(p), F.col("value"))).alias(nm) for p, nm in zip(probs, names)]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.binning import bin_left_closed, equal_width_edges
+from tabprep.functions.binning import bin_left_closed, binned_long, equal_width_edges
 from tabprep.functions.columns import join_null_safe, qcol, unpivot_values, value
 from tabprep.functions.quantiles import quantile_table
 from tabprep.operators.profile import min_max
@@ -39,9 +39,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     used = [c for c, e in edges.items() if e is not None]
     if not used:
         return all_bins.withColumn("n", F.lit(0).cast("long"))
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), bin_left_closed(value(df, c), edges[c]).alias("bin")) for c in used])
-    counts = df.select(F.inline(arr)).where(F.col("bin").isNotNull()).groupBy("column_name", "bin").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = binned_long(df, used, edges, "left").groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
     return all_bins.join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 

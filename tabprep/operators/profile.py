@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.binning import bin_right_closed, value_count_edges
+from tabprep.functions.binning import bin_right_closed, binned_long, value_count_edges
 from tabprep.functions.columns import (
     is_floating,
     join_null_safe,
@@ -193,6 +193,11 @@ def summarize(df: DataFrame, key: str | Sequence[str], head_rows: int = 3, bins:
     ``binned_counts`` (numeric columns, equal-width right-closed bins),
     ``missing_by_column`` and ``missing_by_row`` (rows grouped by how many
     columns they miss).  Values are rendered as text.
+
+    Passes over the data: two for ``describe`` (whose min and max also give
+    the bin edges), one for the missing counts (which also give the non-null
+    counts), one each for value counts, binned counts, per-row missingness
+    and the head.
     """
     keys = [key] if isinstance(key, str) else list(key)
     spark = df.sparkSession
@@ -201,25 +206,29 @@ def summarize(df: DataFrame, key: str | Sequence[str], head_rows: int = 3, bins:
     arr = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("value")) for c in df.columns])
     parts.append(head.select(F.concat_ws(",", *[qcol(k).cast("string") for k in keys]).alias("item"), F.inline(arr))
                  .select(F.lit("head").alias("section"), "column_name", "item", "value"))
-    info = table_info(df)
-    parts.append(info.select(F.lit("info").alias("section"), "column_name", F.lit("data_type").alias("item"), F.col("data_type").alias("value")))
-    parts.append(info.select(F.lit("info").alias("section"), "column_name", F.lit("non_null").alias("item"), F.col("non_null").cast("string").alias("value")))
+    cols = df.columns
+    m = df.agg(F.count(F.lit(1)).alias("__n"),
+               *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    total = m["__n"]
+    rows = []
+    for i, f in enumerate(df.schema.fields):
+        miss = m[f"m{i}"]
+        rows.append(("missing_by_column", f.name, "num_missing", str(miss)))
+        rows.append(("missing_by_column", f.name, "percent_missing", str(100.0 * miss / total) if total else None))
+        rows.append(("info", f.name, "data_type", f.dataType.simpleString()))
+        rows.append(("info", f.name, "non_null", str(total - miss)))
     num = numeric_columns(df, exclude=keys)
     if num:
-        d = describe(df, num)
         stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-        arr = F.array(*[F.struct(F.lit(s).alias("item"), F.col(s).cast("string").alias("value")) for s in stats])
-        parts.append(d.select(F.lit("describe").alias("section"), "column_name", F.inline(arr)))
-        ranges = min_max(df, num)
-        binned = []
-        for c in num:
-            lo, hi = ranges[c]
-            if lo is None:
-                continue
-            edges = value_count_edges(lo, hi, bins)
-            binned.append(F.struct(F.lit(c).alias("column_name"), bin_right_closed(value(df, c), edges).alias("bin")))
-        if binned:
-            b = df.select(F.inline(F.array(*binned))).where(F.col("bin").isNotNull()).groupBy("column_name", "bin").count()
+        d = describe(df, num).collect()
+        edges = {}
+        for r in d:
+            for s_ in stats:
+                rows.append(("describe", r.column_name, s_, None if r[s_] is None else str(r[s_])))
+            if r["min"] is not None:
+                edges[r.column_name] = value_count_edges(r["min"], r["max"], bins)
+        if edges:
+            b = binned_long(df, list(edges), edges, "right").groupBy("column_name", "bin").count()
             parts.append(b.select(F.lit("binned_counts").alias("section"), "column_name",
                                   F.col("bin").cast("string").alias("item"), F.col("count").cast("string").alias("value")))
     txt = string_columns(df, exclude=keys)
@@ -227,15 +236,10 @@ def summarize(df: DataFrame, key: str | Sequence[str], head_rows: int = 3, bins:
         vc = value_counts(df, txt)
         parts.append(vc.select(F.lit("value_counts").alias("section"), "column_name", F.col("value").alias("item"),
                                F.col("n").cast("string").alias("value")))
-    m = nulls_by_col(df, "num_missing", "percent_missing")
-    parts.append(m.select(F.lit("missing_by_column").alias("section"), "column_name", F.lit("num_missing").alias("item"),
-                          F.col("num_missing").cast("string").alias("value")))
-    parts.append(m.select(F.lit("missing_by_column").alias("section"), "column_name", F.lit("percent_missing").alias("item"),
-                          F.col("percent_missing").cast("string").alias("value")))
     r = nulls_by_row(df, keys, sort=False).groupBy("num_cols_missing").count()
     parts.append(r.select(F.lit("missing_by_row").alias("section"), F.lit(None).cast("string").alias("column_name"),
                           F.col("num_cols_missing").cast("string").alias("item"), F.col("count").cast("string").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame(rows, "section string, column_name string, item string, value string")
+    for p in parts:
         out = out.unionByName(p)
     return out

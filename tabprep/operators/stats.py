@@ -18,16 +18,6 @@ from tabprep.functions.distributions import corr_p, f_upper_p, t_two_sided_p
 from tabprep.functions.quantiles import quantiles
 
 
-def _pair_aggs(df: DataFrame, a: str, b: str, i: int) -> list[Column]:
-    x, y = value(df, a), value(df, b)
-    both = x.isNotNull() & y.isNotNull()
-    xs, ys = F.when(both, x), F.when(both, y)
-    return [
-        F.count_if(both).alias(f"n{i}"),
-        F.try_divide(F.regr_sxy(ys, xs), F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs))).alias(f"r{i}"),
-    ]
-
-
 def _clip_r(r: Column) -> Column:
     return F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
 
@@ -35,18 +25,26 @@ def _clip_r(r: Column) -> Column:
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], names=("col_a", "col_b")) -> DataFrame:
     """n, r and two-sided p for each ``(a, b)`` pair over rows where both are present.
 
-    One aggregate pass for all pairs; r is NULL for a constant column or n < 2.
+    Each row is expanded into one ``(pair, x, y)`` entry per pair with both
+    values present (a narrow Generate), and one aggregate keyed by pair
+    computes count and the co-moments with Spark's numerically stable
+    ``regr_*`` functions; the shuffle carries one partial row per pair and
+    task.  r is NULL for a constant column or n < 2.
     """
-    aggs = []
+    entries = []
     for i, (a, b) in enumerate(pairs):
-        aggs += _pair_aggs(df, a, b, i)
-    row = df.agg(*aggs)
-    arr = F.array(*[
-        F.struct(F.lit(a).alias(names[0]), F.lit(b).alias(names[1]), F.col(f"n{i}").alias("n"),
-                 F.when(F.col(f"n{i}") >= 2, _clip_r(F.col(f"r{i}"))).alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ])
-    out = row.select(F.inline(arr))
+        x, y = value(df, a), value(df, b)
+        entries.append(F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(i).alias("pair"), x.alias("x"), y.alias("y"))))
+    long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    agg = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))).alias("r"),
+    )
+    spark = df.sparkSession
+    names_df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], f"pair int, {names[0]} string, {names[1]} string")
+    out = names_df.join(agg, "pair", "left").select(
+        names[0], names[1], F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("n") >= 2, _clip_r(F.col("r"))).alias("r"))
     return out.withColumn("p", corr_p(F.col("r"), F.col("n")))
 
 
