@@ -26,7 +26,7 @@ def bounded_tables(tables: Sequence[DataFrame], max_rows: int = MAX_BROADCAST_RO
         return []
     counts = None
     for i, t in enumerate(tables):
-        c = t.limit(max_rows + 1).groupBy().agg(F.count("*").alias("n")).select(F.lit(i).alias("i"), "n")
+        c = t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         counts = c if counts is None else counts.unionByName(c)
     sizes = {r["i"]: r["n"] for r in counts.collect()}
     return [F.broadcast(t) if sizes.get(i, 0) <= max_rows else t for i, t in enumerate(tables)]
@@ -50,13 +50,14 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.join(latest, [key, order_col], "left_semi")
 
 
-def join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+def join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]], checked: bool = False) -> DataFrame:
     """Left-join each ``(lookup, id_column)``: unmatched or NULL ids keep the row.
 
-    Lookups are broadcast after their size is checked, so the wide side is
-    never shuffled for them.
+    Lookups are broadcast after their size is checked (``checked=True`` when
+    the caller has already marked them), so the wide side is never shuffled
+    for them.
     """
-    tables = bounded_tables([t for t, _ in lookups])
+    tables = [t for t, _ in lookups] if checked else bounded_tables([t for t, _ in lookups])
     for t, (_, id_col) in zip(tables, lookups):
         df = df.join(t, [id_col], "left")
     return df

@@ -74,11 +74,12 @@ def latest_sale_records(predictions: DataFrame, cutoff: dt.date | None = None) -
     return recs.join(latest, ["parcelid", "transactiondate"], "left_semi").dropDuplicates(["id"])
 
 
-def snapshot_from_records(properties: DataFrame, records: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:
+def snapshot_from_records(properties: DataFrame, records: DataFrame, lookups: list[tuple[DataFrame, str]],
+                          lookups_checked: bool = False) -> DataFrame:
     """Join latest records to parcels with coordinates, attach lookups, rename."""
     parcels = properties.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     wide = parcels.join(records.select("parcelid", *RECORD_COLUMNS), "parcelid", "inner")
-    wide = join_lookups(wide, lookups)
+    wide = join_lookups(wide, lookups, checked=lookups_checked)
     return wide.select(*[qcol(c).alias(RENAMES.get(c, c)) for c in [f.name for f in PROPERTIES_SCHEMA.fields]],
                        *RECORD_COLUMNS, *DESCRIPTION_COLUMNS)
 
@@ -87,6 +88,15 @@ def read_lookups(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, st
     return [(read_table(spark, data_dir, t), id_col) for t, id_col, _ in LOOKUPS]
 
 
+def checked_lookups(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, str]]:
+    """The lookups with the broadcast decision already made (one counting job),
+    for jobs that join them again and again."""
+    from tabprep.operators.relational import bounded_tables
+
+    looks = read_lookups(spark, data_dir)
+    return list(zip(bounded_tables([t for t, _ in looks]), [c for _, c in looks]))
+
+
 def build_snapshot(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """The snapshot as a lazy plan (not written)."""
     props = read_table(spark, data_dir, "properties_2017")

@@ -28,15 +28,23 @@ from pyspark.sql import functions as F
 from tabprep.plans.housing_snapshot import (
     SALE_CUTOFF,
     SNAPSHOT_COLUMNS,
-    read_lookups,
+    checked_lookups,
     snapshot_from_records,
 )
 from tabprep.sources.tables import PREDICTIONS_SCHEMA, read_table
 
+# Hash buckets of the maintained tables: a batch rewrites only the buckets
+# it touches.  Choose about one bucket per few hundred MB of table; the
+# count is fixed when a table is first written.
 BUCKETS = 64
 RECORD_COLS = ["id", "parcelid", "logerror", "transactiondate"]
 
 
+def buckets_for(n_rows: int, rows_per_bucket: int = 2_000_000) -> int:
+    """Bucket count for a table of ``n_rows`` sale records (8 to 4096)."""
+    return int(max(8, min(4096, n_rows // rows_per_bucket)))
+
+
 def bucket_of(col: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -56,7 +64,21 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    """Replace exactly the partitions present in ``df`` (one file each)."""
+    df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition).parquet(path)
+
+
+_RUN = __import__("uuid").uuid4().hex[:12]
+
+
+def _stage(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Materialise ``df`` once into a staging folder private to this process
+    (reused batch after batch) and read it back, so a table can then be
+    overwritten from data that no longer reads that table."""
+    path = f"{base}/_staging-{_RUN}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _batch_records(batch: DataFrame) -> DataFrame:
@@ -97,16 +119,17 @@ def land_new_records(spark: SparkSession, batch: DataFrame, table: str, buckets:
     recs = _batch_records(batch).withColumn("id_bucket", bucket_of("id", buckets))
     existing = _read_or_none(spark, table)
     new = recs if existing is None else recs.join(existing.select("id", "id_bucket"), ["id_bucket", "id"], "left_anti")
-    new.write.mode("append").partitionBy("id_bucket").parquet(table)
+    new.repartition("id_bucket").write.mode("append").partitionBy("id_bucket").parquet(table)
     return recs
 
 
 def stream_land_records(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        buckets: int = BUCKETS):
     """Land the feed into an append-only table holding each id once, with its
     first delivery time."""
     def each(batch: DataFrame, batch_id: int):
-        land_new_records(spark, batch, table)
+        land_new_records(spark, batch, table, buckets)
 
     return _run(sale_stream(spark, source, max_files_per_trigger), each, checkpoint, available_now)
 
@@ -133,7 +156,7 @@ def merge_latest_records(spark: SparkSession, records: DataFrame, state: str, bu
     both = recs if current is None else recs.unionByName(current.where(F.col("pbucket").isin(touched)).select(*RECORD_COLS, "pbucket"))
     latest = both.groupBy("parcelid").agg(F.max("transactiondate").alias("transactiondate"))
     merged = both.join(latest, ["parcelid", "transactiondate"], "left_semi").dropDuplicates(["id"])
-    merged = merged.checkpoint()
+    merged = _stage(merged, state.rsplit("/", 1)[0], "latest_records")
     _overwrite_partitions(merged, state, "pbucket")
     return touched
 
@@ -148,20 +171,22 @@ def bucketed_parcels(spark: SparkSession, data_dir: str, path: str, buckets: int
 
 
 def refresh_snapshot(spark: SparkSession, data_dir: str, state: str, parcels: str, snapshot: str,
-                     touched: list[int], cutoff: dt.date = SALE_CUTOFF) -> None:
+                     touched: list[int], cutoff: dt.date = SALE_CUTOFF, buckets: int = BUCKETS,
+                     lookups=None) -> None:
     """Rebuild the snapshot rows of the touched buckets from the state."""
     if not touched:
         return
     st = spark.read.parquet(state).where(F.col("pbucket").isin(touched))
     latest = st.groupBy("parcelid").agg(F.max("transactiondate").alias("__latest"))
     st = st.join(latest, "parcelid").where(F.col("__latest") <= F.lit(cutoff)).drop("__latest", "pbucket")
-    props = bucketed_parcels(spark, data_dir, parcels).where(F.col("pbucket").isin(touched)).drop("pbucket")
-    snap = snapshot_from_records(props, st, read_lookups(spark, data_dir)).withColumn("pbucket", bucket_of("parcelid"))
+    props = bucketed_parcels(spark, data_dir, parcels, buckets).where(F.col("pbucket").isin(touched)).drop("pbucket")
+    looks = lookups if lookups is not None else checked_lookups(spark, data_dir)
+    snap = snapshot_from_records(props, st, looks, lookups_checked=True).withColumn("pbucket", bucket_of("parcelid", buckets))
     # One placeholder row (NULL id) per touched bucket, so a bucket whose
     # parcels all left the snapshot is still overwritten; readers skip it.
     marks = spark.createDataFrame([(b,) for b in touched], "pbucket int")
     marks = marks.select(*[F.lit(None).cast(snap.schema[c].dataType).alias(c) for c in snap.columns if c != "pbucket"], "pbucket")
-    out = snap.unionByName(marks).checkpoint()
+    out = _stage(snap.unionByName(marks), snapshot.rsplit("/", 1)[0], "snapshot")
     _overwrite_partitions(out, snapshot, "pbucket")
 
 
@@ -170,29 +195,33 @@ def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True):
+                    max_files_per_trigger: int | None = None, available_now: bool = True,
+                    buckets: int = BUCKETS):
     """Keep ``<out_dir>/snapshot`` current as sale records stream in under ``source``."""
     state, parcels, snapshot = f"{out_dir}/latest_records", f"{out_dir}/parcels", f"{out_dir}/snapshot"
+    looks = checked_lookups(spark, data_dir)
 
     def each(batch: DataFrame, batch_id: int):
-        touched = merge_latest_records(spark, batch, state)
-        refresh_snapshot(spark, data_dir, state, parcels, snapshot, touched)
+        touched = merge_latest_records(spark, batch, state, buckets)
+        refresh_snapshot(spark, data_dir, state, parcels, snapshot, touched, buckets=buckets, lookups=looks)
 
     return _run(sale_stream(spark, source, max_files_per_trigger), each, checkpoint, available_now)
 
 
-def upsert_merge(spark: SparkSession, data_dir: str, out_dir: str, updates: DataFrame) -> DataFrame:
+def upsert_merge(spark: SparkSession, data_dir: str, out_dir: str, updates: DataFrame,
+                 buckets: int = BUCKETS) -> DataFrame:
     """Merge a batch of later sale deliveries into the written snapshot, parcel
     by parcel, and return the updated snapshot.  Repeating a merge is a no-op."""
     state, parcels, snapshot = f"{out_dir}/latest_records", f"{out_dir}/parcels", f"{out_dir}/snapshot"
-    touched = merge_latest_records(spark, updates, state)
-    refresh_snapshot(spark, data_dir, state, parcels, snapshot, touched)
+    touched = merge_latest_records(spark, updates, state, buckets)
+    refresh_snapshot(spark, data_dir, state, parcels, snapshot, touched, buckets=buckets)
     return read_snapshot(spark, snapshot)
 
 
-def initial_snapshot(spark: SparkSession, data_dir: str, out_dir: str, records: DataFrame) -> DataFrame:
+def initial_snapshot(spark: SparkSession, data_dir: str, out_dir: str, records: DataFrame,
+                     buckets: int = BUCKETS) -> DataFrame:
     """Write the state and snapshot tables from an initial set of deliveries."""
-    return upsert_merge(spark, data_dir, out_dir, records)
+    return upsert_merge(spark, data_dir, out_dir, records, buckets)
 
 
 # ---------------------------------------------------------------- monthly counts
@@ -205,18 +234,19 @@ def refresh_monthly_counts(spark: SparkSession, records_table: str, result: str,
     agg = recs.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_sales"), F.count_distinct("parcelid").alias("n_parcels"),
         F.avg("logerror").alias("mean_logerror"))
-    agg = agg.checkpoint()
-    _overwrite_partitions(agg.withColumn("m", F.date_format("month", "yyyy-MM")), result, "m")
+    agg = _stage(agg.withColumn("m", F.date_format("month", "yyyy-MM")), result.rsplit("/", 1)[0], "monthly")
+    _overwrite_partitions(agg, result, "m")
 
 
 def stream_monthly_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          buckets: int = BUCKETS):
     """Keep ``<out_dir>/monthly`` current: sales, distinct parcels and mean log
     error per sale month, each record counted once however late it arrives."""
     records, result = f"{out_dir}/records", f"{out_dir}/monthly"
 
     def each(batch: DataFrame, batch_id: int):
-        recs = land_new_records(spark, batch, records)
+        recs = land_new_records(spark, batch, records, buckets)
         months = [r["m"] for r in recs.where(F.col("transactiondate").isNotNull())
                   .select(F.trunc("transactiondate", "month").alias("m")).distinct().collect()]
         refresh_monthly_counts(spark, records, result, months)
@@ -229,7 +259,7 @@ def read_monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def snapshot_upsert_merge(spark: SparkSession, data_dir: str, split_at: dt.datetime = dt.datetime(2017, 10, 1),
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write the snapshot from deliveries loaded before ``split_at``, then merge
     the later deliveries into it in place; the result equals a full rebuild."""
     import uuid
@@ -238,5 +268,7 @@ def snapshot_upsert_merge(spark: SparkSession, data_dir: str, split_at: dt.datet
 
     out = out_dir or f"{work_dir(spark)}/tabprep/upsert-{uuid.uuid4().hex[:12]}"
     preds = read_table(spark, data_dir, "predictions_2017")
-    initial_snapshot(spark, data_dir, out, preds.where(F.col("loaded_at") < F.lit(split_at)))
-    return upsert_merge(spark, data_dir, out, preds.where(F.col("loaded_at") >= F.lit(split_at)))
+    if buckets is None:
+        buckets = buckets_for(preds.count())
+    initial_snapshot(spark, data_dir, out, preds.where(F.col("loaded_at") < F.lit(split_at)), buckets)
+    return upsert_merge(spark, data_dir, out, preds.where(F.col("loaded_at") >= F.lit(split_at)), buckets)
