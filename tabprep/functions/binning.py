@@ -23,7 +23,9 @@ def equal_width_edges(lo: float, hi: float, bins: int) -> list[float]:
     """``e_i = lo + i*(hi-lo)/bins``; a constant column spans ``lo +/- 0.5``."""
     if lo == hi:
         lo, hi = lo - 0.5, lo + 0.5
-    return [lo + i * (hi - lo) / bins for i in range(bins + 1)]
+    edges = [lo + i * (hi - lo) / bins for i in range(bins + 1)]
+    edges[-1] = hi  # exactly the maximum, so it always lands in the last bin
+    return edges
 
 
 def value_count_edges(lo: float, hi: float, bins: int) -> list[float]:
@@ -33,9 +35,12 @@ def value_count_edges(lo: float, hi: float, bins: int) -> list[float]:
     if hi == lo:
         d = 0.001 * abs(lo) if lo != 0 else 0.001
         a, b = lo - d, lo + d
-        return [a + i * (b - a) / bins for i in range(bins + 1)]
+        edges = [a + i * (b - a) / bins for i in range(bins + 1)]
+        edges[-1] = b
+        return edges
     edges = [lo + i * (hi - lo) / bins for i in range(bins + 1)]
     edges[0] = lo - 0.001 * (hi - lo)
+    edges[-1] = hi  # exactly the maximum, so every value is counted
     return edges
 
 

@@ -100,8 +100,10 @@ TAX_VALUE_BINNED_COUNTS_SQL = with_snapshot("""
            + (i - 1) * ((lo + (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END)) - (lo - (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END))) / 10
          WHEN i = 1 THEN lo - 0.001 * (hi - lo)
          ELSE lo + (i - 1) * (hi - lo) / 10 END AS lower,
-    CASE WHEN hi = lo THEN (lo - (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END))
+    CASE WHEN hi = lo AND i = 10 THEN lo + (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END)
+         WHEN hi = lo THEN (lo - (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END))
            + i * ((lo + (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END)) - (lo - (CASE WHEN lo = 0 THEN 0.001 ELSE 0.001 * abs(lo) END))) / 10
+         WHEN i = 10 THEN hi
          ELSE lo + i * (hi - lo) / 10 END AS upper
   FROM r, range(1, 11) t(i) WHERE lo IS NOT NULL
 )
@@ -213,3 +215,78 @@ STREAM_MONTHLY_TRANSACTION_COUNTS_SQL = """
 WITH recs AS (SELECT DISTINCT id, parcelid, logerror, transactiondate FROM predictions_2017 WHERE transactiondate IS NOT NULL)
 SELECT date_trunc('month', transactiondate)::DATE AS month, count(*)::BIGINT AS n_sales,
   count(DISTINCT parcelid)::BIGINT AS n_parcels, avg(logerror) AS mean_logerror FROM recs GROUP BY 1"""
+
+
+# Columns the missing-value thresholds keep on the housing tables; the jobs
+# decide them from the data, these lists state the expected outcome.
+CLEAN_COLUMNS = [
+    "parcelid", "bathrooms", "bedrooms", "buildingqualitytypeid", "calculatedbathnbr", "area", "finishedsquarefeet12",
+    "fips", "fullbathcnt", "heatingorsystemtypeid", "latitude", "longitude", "lotsizesquarefeet",
+    "propertycountylandusecode", "propertylandusetypeid", "propertyzoningdesc", "rawcensustractandblock",
+    "regionidcity", "regionidcounty", "regionidzip", "roomcnt", "unitcnt", "year_built",
+    "structuretaxvaluedollarcnt", "tax_value", "assessmentyear", "landtaxvaluedollarcnt", "taxamount",
+    "censustractandblock", "id", "logerror", "transactiondate", "heatingorsystemdesc", "propertylandusedesc",
+]
+SPARSE_KEPT_PROPERTIES = [
+    "parcelid", "bathroomcnt", "bedroomcnt", "buildingqualitytypeid", "calculatedbathnbr",
+    "calculatedfinishedsquarefeet", "finishedsquarefeet12", "fips", "fullbathcnt", "heatingorsystemtypeid",
+    "latitude", "longitude", "lotsizesquarefeet", "propertycountylandusecode", "propertylandusetypeid",
+    "propertyzoningdesc", "rawcensustractandblock", "regionidcity", "regionidcounty", "regionidzip", "roomcnt",
+    "unitcnt", "yearbuilt", "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "assessmentyear",
+    "landtaxvaluedollarcnt", "taxamount", "censustractandblock",
+]
+
+
+def _filled(cols: list[str]) -> str:
+    return " + ".join(f"(CASE WHEN {_q(c)} IS NULL THEN 0 ELSE 1 END)" for c in cols)
+
+
+DROP_SPARSE_COLUMNS_SQL = "SELECT " + ", ".join(SPARSE_KEPT_PROPERTIES) + " FROM properties_2017"
+
+HOUSING_CLEAN_DEDUP_SQL = with_snapshot(
+    "SELECT DISTINCT " + ", ".join(CLEAN_COLUMNS) + " FROM snapshot WHERE ("
+    + _filled(CLEAN_COLUMNS) + f") >= {round(0.5 * len(CLEAN_COLUMNS))}")
+
+_EXPLORE_BODY = (
+    "SELECT " + ", ".join(CLEAN_COLUMNS) + " FROM snapshot WHERE (" + _filled(CLEAN_COLUMNS)
+    + f") >= {round(0.75 * len(CLEAN_COLUMNS))} AND " + " AND ".join(f"{c} IS NOT NULL" for c in CLEAN_COLUMNS))
+
+HOUSING_EXPLORE_CLEANUP_SQL = with_snapshot(_EXPLORE_BODY)
+
+_HIST_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("id", "parcelid", "fips", "year_built")
+                 and isinstance(SNAPSHOT_SCHEMA[c].dataType, T.NumericType)]
+
+
+def _hist_sql(cols: list[str], bins: int) -> str:
+    parts = []
+    for c in cols:
+        a = f"(CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END)"
+        b = f"(CASE WHEN hi = lo THEN lo + 0.5 ELSE hi END)"
+        parts.append(f"""SELECT '{c}' AS column_name, i::INTEGER AS bin, {a} + (i - 1) * ({b} - {a}) / {bins} AS lower,
+  CASE WHEN i = {bins} THEN {b} ELSE {a} + i * ({b} - {a}) / {bins} END AS upper,
+  (SELECT count(*) FROM e WHERE e.{c} >= {a} + (i - 1) * ({b} - {a}) / {bins}
+     AND (e.{c} < {a} + i * ({b} - {a}) / {bins} OR (i = {bins} AND e.{c} <= {b})))::BIGINT AS n
+FROM (SELECT min({c})::DOUBLE AS lo, max({c})::DOUBLE AS hi FROM e), range(1, {bins + 1}) t(i) WHERE lo IS NOT NULL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+HOUSING_HISTOGRAMS_SQL = (
+    "WITH snapshot AS (\n" + HOUSING_SNAPSHOT_SQL + "\n), e AS (\n" + _EXPLORE_BODY + "\n)\n" + _hist_sql(_HIST_COLUMNS, 5))
+
+
+def _box_columns_sql(cols: list[str]) -> str:
+    parts = []
+    for c in cols:
+        parts.append(f"""SELECT '{c}' AS column_name, count({c})::BIGINT AS n, any_value(q1) AS q1, any_value(med) AS median,
+  any_value(q3) AS q3, min({c}) FILTER (WHERE {c} >= q1 - 1.5 * (q3 - q1))::DOUBLE AS lower_whisker,
+  max({c}) FILTER (WHERE {c} <= q3 + 1.5 * (q3 - q1))::DOUBLE AS upper_whisker,
+  count(*) FILTER (WHERE {c} < q1 - 1.5 * (q3 - q1))::BIGINT AS n_low_outliers,
+  count(*) FILTER (WHERE {c} > q3 + 1.5 * (q3 - q1))::BIGINT AS n_high_outliers
+FROM e, (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS med, quantile_cont({c}, 0.75) AS q3 FROM e) q
+WHERE {c} IS NOT NULL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+HOUSING_BOX_STATS_SQL = (
+    "WITH snapshot AS (\n" + HOUSING_SNAPSHOT_SQL + "\n), e AS (\n" + _EXPLORE_BODY + "\n)\n"
+    + _box_columns_sql(["bedrooms", "bathrooms", "area", "tax_value", "taxamount"]))

@@ -55,3 +55,11 @@ PASSENGERS_UPPER_OUTLIERS_SQL = _upper_outliers_sql()
 IRIS_SPECIES_PROFILE_SQL = "SELECT species, count(*)::BIGINT AS n_rows, " + ", ".join(
     f"avg({c}) AS {c}_mean, min({c}) AS {c}_min, max({c}) AS {c}_max"
     for c in ["sepal_length", "sepal_width", "petal_length", "petal_width"]) + " FROM iris WHERE species IS NOT NULL GROUP BY species"
+
+# Columns the thresholds keep on the passenger table (the job decides them from the data).
+PREPARED_COLUMNS = ["passenger_id", "survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "alone"]
+
+PASSENGERS_DATA_PREP_SQL = (
+    "SELECT " + ", ".join(PREPARED_COLUMNS) + " FROM passengers WHERE ("
+    + " + ".join(f"(CASE WHEN {c} IS NULL THEN 0 ELSE 1 END)" for c in PREPARED_COLUMNS)
+    + f") >= {round(0.75 * len(PREPARED_COLUMNS))}")
