@@ -331,7 +331,17 @@ def _side_path(spark, data_dir, name):
     return table_path(spark, name, *[table_file(data_dir, t) for t in HOUSING_TABLES])
 
 
-def _write_side(df: DataFrame, path: str) -> None:
+def _write_side(build, path: str) -> None:
+    """Write a side output once; ``build`` is only called when it is missing."""
+    from tabprep.session import _has_success_marker
+
+    if isinstance(build, DataFrame):
+        df = build
+    else:
+        spark = SparkSession.getActiveSession()
+        if spark is not None and _has_success_marker(spark, path):
+            return
+        df = build()
     df.write.mode("ignore").parquet(path)
 
 
@@ -342,9 +352,9 @@ def clean_dedup(snap: DataFrame, side_dir: str | None = None) -> DataFrame:
     cleaning are written there.
     """
     if side_dir:
-        _write_side(profile.summarize(snap, "id"), f"{side_dir}/summary")
-        _write_side(profile.missing_value_summary(snap), f"{side_dir}/missing_by_column")
-        _write_side(profile.nulls_by_row(snap, "id", sort=False), f"{side_dir}/missing_by_row")
+        _write_side(lambda: profile.summarize(snap, "id"), f"{side_dir}/summary")
+        _write_side(lambda: profile.missing_value_summary(snap), f"{side_dir}/missing_by_column")
+        _write_side(lambda: profile.nulls_by_row(snap, "id", sort=False), f"{side_dir}/missing_by_row")
     return clean.drop_duplicates(clean.handle_missing_values(snap, 0.5, 0.5))
 
 
@@ -362,28 +372,38 @@ def _histogram_columns(df: DataFrame) -> list[str]:
     return numeric_columns(df, exclude=["id", "parcelid", "fips", "year_built"])
 
 
+def explore_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration-cleaned snapshot, written once and reused by the jobs
+    that describe it (histograms, box statistics)."""
+    from tabprep.plans.housing_snapshot import HOUSING_TABLES
+
+    snap = housing_snapshot(spark, data_dir)
+    inputs = [table_file(data_dir, t) for t in HOUSING_TABLES]
+    return written_table(spark, "housing_explore_cleaned", inputs, lambda: explore_cleanup(snap))
+
+
 def housing_explore_cleanup(spark: SparkSession, data_dir: str, side_outputs: bool = True) -> DataFrame:
     """Exploration cleanup; side outputs: missing reports before and after the
     thresholds, box statistics and 5-bin histograms of the cleaned rows."""
     snap = housing_snapshot(spark, data_dir)
-    kept = clean.handle_missing_values(snap, 0.5, 0.75)
-    out = clean.drop_incomplete_rows(kept)
+    out = explore_cleaned(spark, data_dir)
     if side_outputs:
         side = _side_path(spark, data_dir, "housing_explore_side")
-        _write_side(profile.missing_value_summary(snap), f"{side}/missing_before")
-        _write_side(profile.missing_value_summary(kept), f"{side}/missing_after")
-        _write_side(distributions.box_stats(out, BOX_COLUMNS), f"{side}/box_stats")
-        _write_side(distributions.histogram(out, _histogram_columns(out), 5), f"{side}/histograms")
+        _write_side(lambda: profile.missing_value_summary(snap), f"{side}/missing_before")
+        _write_side(lambda: profile.missing_value_summary(clean.handle_missing_values(snap, 0.5, 0.75)),
+                    f"{side}/missing_after")
+        _write_side(lambda: distributions.box_stats(out, BOX_COLUMNS), f"{side}/box_stats")
+        _write_side(lambda: distributions.histogram(out, _histogram_columns(out), 5), f"{side}/histograms")
     return out
 
 
 def housing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = explore_cleanup(housing_snapshot(spark, data_dir))
+    rows = explore_cleaned(spark, data_dir)
     return distributions.histogram(rows, _histogram_columns(rows), 5)
 
 
 def housing_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.box_stats(explore_cleanup(housing_snapshot(spark, data_dir)), BOX_COLUMNS)
+    return distributions.box_stats(explore_cleaned(spark, data_dir), BOX_COLUMNS)
 
 
 # ---------------------------------------------------------------- modelling preparation
