@@ -85,22 +85,42 @@ def binned_long(df, columns: Sequence[str], edges: dict, closed: str = "left"):
 
     Columns are unpivoted (one narrow pass) and joined with a small
     broadcast table of each column's edges, so the generated code stays the
-    same size however many columns are binned.  ``closed`` is ``left``
-    (``[e(i-1), e(i))``, last bin closed) or ``right`` (``(e(i-1), e(i)]``).
+    same size however many columns are binned.  The bin is first estimated
+    arithmetically from the (equally spaced) inner edges, then corrected by
+    one comparison with the explicit edges on each side, so the result is
+    exactly the edge comparison.  ``closed`` is ``left`` (``[e(i-1), e(i))``,
+    last bin closed) or ``right`` (``(e(i-1), e(i)]``).
     """
     from tabprep.functions.columns import unpivot_values
 
     used = [c for c in columns if edges.get(c) is not None]
     spark = df.sparkSession
-    table = spark.createDataFrame(
-        [(c, [float(e) for e in edges[c][1:-1]], float(edges[c][0]), float(edges[c][-1])) for c in used],
-        "column_name string, inner array<double>, lo double, hi double")
+    rows = []
+    for c in used:
+        e = [float(x) for x in edges[c]]
+        n = len(e) - 1
+        w = (e[-2] - e[1]) / (n - 2) if n > 2 else ((e[-1] - e[0]) / n if n > 0 else 1.0)
+        rows.append((c, e, e[1] if n > 1 else e[0], w if w > 0 else 1.0, n))
+    table = spark.createDataFrame(rows, "column_name string, edges array<double>, base double, w double, n int")
     long = unpivot_values(df, used).where(F.col("value").isNotNull()).join(F.broadcast(table), "column_name")
-    v = F.col("value")
+    v, n = F.col("value"), F.col("n")
+    lo, hi = F.element_at("edges", 1), F.element_at("edges", n + 1)
+
+    def edge(i):  # e(i), 0-based
+        return F.element_at("edges", i + 1)
+
+    def clamp(x):
+        return F.least(F.greatest(x, F.lit(1)), n)
+
+    rel = (v - F.col("base")) / F.col("w")
     if closed == "left":
-        inside = (v >= F.col("lo")) & (v <= F.col("hi"))
-        below = F.size(F.filter("inner", lambda e: v >= e))
+        inside = (v >= lo) & (v <= hi)
+        g = clamp((F.floor(rel) + 2).cast("int"))
+        fixed = (F.when(v < edge(g - 1), g - 1)
+                 .when((g < n) & (v >= edge(g)), g + 1).otherwise(g))
     else:
-        inside = (v > F.col("lo")) & (v <= F.col("hi"))
-        below = F.size(F.filter("inner", lambda e: v > e))
-    return long.where(inside).select("column_name", (below + 1).cast("int").alias("bin"))
+        inside = (v > lo) & (v <= hi)
+        g = clamp((F.ceil(rel) + 1).cast("int"))
+        fixed = (F.when(v <= edge(g - 1), g - 1)
+                 .when(v > edge(g), g + 1).otherwise(g))
+    return long.where(inside).select("column_name", fixed.cast("int").alias("bin"))

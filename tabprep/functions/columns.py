@@ -125,11 +125,14 @@ def unpivot_values(df: DataFrame, columns: list[str], by: Iterable[str] = (), na
     NaN becomes NULL.
     """
     by = list(by)
-    tmp = [f"__v{i}" for i in range(len(columns))]
-    wide = df.select(*[qcol(b) for b in by], *[value(df, c).alias(t) for c, t in zip(columns, tmp)])
-    long = wide.unpivot([qcol(b) for b in by], tmp, "__name", "value")
-    names = F.create_map(*[x for c, t in zip(columns, tmp) for x in (F.lit(t), F.lit(c))])
-    return long.select(*[qcol(b) for b in by], names[F.col("__name")].alias(name), "value")
+    if set(by) & set(columns) or name in columns or "value" in columns:
+        tmp = [f"__v{i}" for i in range(len(columns))]
+        wide = df.select(*[qcol(b) for b in by], *[value(df, c).alias(t) for c, t in zip(columns, tmp)])
+        long = wide.unpivot([qcol(b) for b in by], tmp, "__name", "value")
+        names = F.create_map(*[x for c, t in zip(columns, tmp) for x in (F.lit(t), F.lit(c))])
+        return long.select(*[qcol(b) for b in by], names[F.col("__name")].alias(name), "value")
+    wide = df.select(*[qcol(b) for b in by], *[value(df, c).alias(c) for c in columns])
+    return wide.unpivot([qcol(b) for b in by], [qcol(c) for c in columns], name, "value")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

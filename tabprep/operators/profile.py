@@ -123,12 +123,32 @@ def value_counts_binned(df: DataFrame, column: str, bins: int = 10) -> DataFrame
         "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n")).orderBy("bin")
 
 
+def _distinct_key(df: DataFrame, name: str) -> Column:
+    """Text form that is equal exactly when values are equal (floats by value:
+    -0.0 and 0.0 share a key)."""
+    c = qcol(name)
+    if is_floating(df.schema[name].dataType):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def count_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact number of distinct non-null values per column (floats compare by value)."""
+    """Exact number of distinct non-null values per column (floats compare by value).
+
+    Columns are unpivoted to ``(column_name, value text)``; distinct pairs are
+    found by one aggregation (combined map-side) and counted per column, so
+    the cost does not multiply by the number of columns as separate
+    distinct aggregates would.
+    """
     cols = list(columns) if columns is not None else df.columns
-    agg = df.agg(*[F.count_distinct(qcol(c)).alias(f"d{i}") for i, c in enumerate(cols)])
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("n_distinct")) for i, c in enumerate(cols)])
-    return agg.select(F.inline(arr))
+    tmp = [f"__d{i}" for i in range(len(cols))]
+    wide = df.select(*[_distinct_key(df, c).alias(t) for c, t in zip(cols, tmp)])
+    long = wide.unpivot([], tmp, "__c", "v").where(F.col("v").isNotNull())
+    per = long.distinct().groupBy("__c").agg(F.count(F.lit(1)).alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(t, c, i) for i, (c, t) in enumerate(zip(cols, tmp))],
+                                            "__c string, column_name string, __pos int")
+    return names.join(per, "__c", "left").orderBy("__pos").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
