@@ -4,7 +4,8 @@ part, several estimators, and held-out metrics per model.
 The split is a seeded hash of the key (70/30).  Preprocessing - median fill
 of numeric features, indexing and one-hot encoding of text features,
 assembly and standard scaling - is fitted once on train and applied to both
-parts, which are persisted for the model fits and released afterwards.  A
+parts, which are persisted for the model fits and released afterwards.
+Models are fitted concurrently (each fit is a chain of small Spark jobs).  A
 model that fails is reported as a row with its error and NULL metrics.
 """
 
@@ -37,6 +38,7 @@ from pyspark.sql import types as T
 
 from tabprep.functions.columns import qcol, value
 from tabprep.functions.split import TRAIN_TEST_70_30, split_label
+from tabprep.operators.cluster import _parallel
 
 
 def _preprocess(train: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Pipeline:
@@ -70,7 +72,8 @@ def _prepared(df: DataFrame, key: str, numeric, text, label: str, label_type: st
     return data, n_num
 
 
-def regressor_leaderboard(df: DataFrame, key: str, features: Sequence[str], target: str, seed: int = 42) -> DataFrame:
+def regressor_leaderboard(df: DataFrame, key: str, features: Sequence[str], target: str, seed: int = 42,
+                          workers: int = 4) -> DataFrame:
     """Test-set r2, adjusted r2 and rmse per regression model, best adjusted r2 first."""
     data, _ = _prepared(df, key, features, [], target, "double", seed)
     try:
@@ -85,10 +88,9 @@ def regressor_leaderboard(df: DataFrame, key: str, features: Sequence[str], targ
             "glm_gaussian": GeneralizedLinearRegression(family="gaussian", link="identity"),
             "decision_tree": DecisionTreeRegressor(maxDepth=6, seed=seed),
             "random_forest": RandomForestRegressor(numTrees=30, maxDepth=8, seed=seed),
-            "gbt": GBTRegressor(maxIter=30, maxDepth=5, seed=seed),
+            "gbt": GBTRegressor(maxIter=20, maxDepth=4, seed=seed),
         }
-        rows = []
-        for name, est in models.items():
+        def evaluate(name, est):
             try:
                 pred = est.fit(train).transform(test)
                 m = pred.agg(F.count(F.lit(1)).alias("n"),
@@ -99,9 +101,11 @@ def regressor_leaderboard(df: DataFrame, key: str, features: Sequence[str], targ
                 r2 = 1.0 - m["sse"] / sst if sst else None
                 adj = 1.0 - (1.0 - r2) * (n - 1) / (n - n_features - 1) if r2 is not None and n - n_features - 1 > 0 else None
                 rmse = (m["sse"] / n) ** 0.5 if n else None
-                rows.append((name, r2, adj, rmse, int(n), n_features, None))
+                return (name, r2, adj, rmse, int(n), n_features, None)
             except Exception as e:
-                rows.append((name, None, None, None, None, n_features, f"{type(e).__name__}: {e}"[:500]))
+                return (name, None, None, None, None, n_features, f"{type(e).__name__}: {e}"[:500])
+
+        rows = _parallel([lambda n=n, e=e: evaluate(n, e) for n, e in models.items()], workers)
     finally:
         data.unpersist()
     schema = T.StructType([
@@ -115,7 +119,7 @@ def regressor_leaderboard(df: DataFrame, key: str, features: Sequence[str], targ
 
 
 def classifier_leaderboard(df: DataFrame, key: str, numeric: Sequence[str], text: Sequence[str], label: str,
-                           seed: int = 42) -> DataFrame:
+                           seed: int = 42, workers: int = 4) -> DataFrame:
     """Test-set accuracy, balanced accuracy, ROC AUC and F1 (class 1) per
     binary classifier, best balanced accuracy first."""
     data, _ = _prepared(df, key, numeric, text, label, "double", seed)
@@ -128,11 +132,10 @@ def classifier_leaderboard(df: DataFrame, key: str, numeric: Sequence[str], text
             "naive_bayes": NaiveBayes(modelType="gaussian"),
             "decision_tree": DecisionTreeClassifier(maxDepth=6, seed=seed),
             "random_forest": RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed),
-            "gbt": GBTClassifier(maxIter=30, maxDepth=5, seed=seed),
+            "gbt": GBTClassifier(maxIter=20, maxDepth=4, seed=seed),
         }
         auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
-        rows = []
-        for name, est in models.items():
+        def evaluate(name, est):
             try:
                 pred = est.fit(train).transform(test).persist(StorageLevel.MEMORY_AND_DISK)
                 y, p = F.col("label"), F.col("prediction")
@@ -148,9 +151,11 @@ def classifier_leaderboard(df: DataFrame, key: str, numeric: Sequence[str], text
                 f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else 0.0
                 roc = auc.evaluate(pred)
                 pred.unpersist()
-                rows.append((name, acc, bal, float(roc), f1, int(n), None))
+                return (name, acc, bal, float(roc), f1, int(n), None)
             except Exception as e:
-                rows.append((name, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500]))
+                return (name, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500])
+
+        rows = _parallel([lambda n=n, e=e: evaluate(n, e) for n, e in models.items()], workers)
     finally:
         data.unpersist()
     schema = T.StructType([
