@@ -121,10 +121,28 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Da
         if lo is None:
             out = out.where(F.lit(False))
             continue
-        out = out.where((value(out, c) > F.lit(lo)) & (value(out, c) < F.lit(hi)))
+        out = out.where(strictly_between(out, c, lo, hi))
     return out
 
 
+def strictly_between(df: DataFrame, column: str, lo: float, hi: float):
+    """``lo < x < hi`` written on the stored column so the scan can apply it.
+
+    Missing values fail it (NaN compares above every number).  For integer
+    columns the fences become the equivalent integer bounds, which keeps the
+    comparison in the column's own type.
+    """
+    import math
+
+    from pyspark.sql import types as T
+
+    dt = df.schema[column].dataType
+    x = qcol(column)
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return (x > F.lit(math.floor(lo)).cast(dt)) & (x < F.lit(math.ceil(hi)).cast(dt))
+    return (x > F.lit(float(lo))) & (x < F.lit(float(hi)))
+
+
 def upper_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> dict[str, float | None]:
     return {c: v[3] for c, v in iqr_fences(df, columns, k).items()}
 

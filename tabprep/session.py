@@ -85,9 +85,27 @@ def dataset_tag(*paths: str) -> str:
     return h.hexdigest()[:16]
 
 
+_CODE_TAG: list[str] = []
+
+
+def code_tag() -> str:
+    """Fingerprint of this library's source, so tables written by another
+    version of the code are never reused."""
+    if not _CODE_TAG:
+        h = hashlib.sha1()
+        root = os.path.dirname(os.path.abspath(__file__))
+        for d, _, files in sorted(os.walk(root)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(d, f), "rb") as fh:
+                        h.update(fh.read())
+        _CODE_TAG.append(h.hexdigest()[:8])
+    return _CODE_TAG[0]
+
+
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Location of a written table ``name`` derived from ``inputs``."""
-    return f"{work_dir(spark)}/tabprep/{name}-{dataset_tag(*inputs)}"
+    """Location of a written table ``name`` derived from ``inputs`` by this code."""
+    return f"{work_dir(spark)}/tabprep/{name}-{dataset_tag(*inputs)}-{code_tag()}"
 
 
 def _has_success_marker(spark: SparkSession, path: str) -> bool:
