@@ -500,3 +500,22 @@ def housing_regressor_leaderboard(spark: SparkSession, data_dir: str) -> DataFra
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["DESCRIPTION_COLUMNS"]
+
+
+def housing_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of rows per split of the prepared housing data, to check
+    the split proportions on new data."""
+    prepared = housing_prepared_splits(spark, data_dir)
+    from pyspark.sql import Window
+
+    counts = prepared.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
+    # the window runs over the three split rows only
+    total = F.sum("n_rows").over(Window.partitionBy())
+    return counts.select("split", "n_rows", (F.col("n_rows") / total).alias("share"))
+
+
+def tax_value_residual_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals of the least-squares tax_value model against fitted values,
+    as a 10 x 10 grid of counts (the numbers behind a residual plot)."""
+    res = tax_value_residuals(spark, data_dir)
+    return distributions.scatter_bins(res, "yhat", "residual", 10, x_name="fitted_bin", y_name="residual_bin")

@@ -227,3 +227,14 @@ def test_dotted_column_names(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "`Petal.Length` double, `Petal.Width` double")
     assert profile.describe(df, ["Petal.Length"]).first().column_name == "Petal.Length"
     assert normalize_column_names(df).columns == ["petal_length", "petal_width"]
+
+
+def test_split_sizes_and_residual_grid(spark, sf):
+    from tabprep.plans import housing
+
+    sizes = {r.split: r for r in housing.housing_split_sizes(spark, sf).collect()}
+    assert sum(r.n_rows for r in sizes.values()) == housing.housing_prepared_splits(spark, sf).count()
+    for name, share in (("test", 0.20), ("validate", 0.24), ("train", 0.56)):
+        assert abs(sizes[name].share - share) < 0.03
+    grid = housing.tax_value_residual_bins(spark, sf)
+    assert grid.agg(F.sum("n")).first()[0] == housing.tax_value_residuals(spark, sf).count()
