@@ -109,7 +109,8 @@ def quantiles(
         # Every group is small: Spark's exact ``percentile`` holds at most
         # DIRECT_LIMIT values per group, so it is the cheaper second pass.
         return _direct(df, long, keys, probs, rows, extra_names, brackets.schema, wide_names)
-    if len(rows) <= MAX_BRACKET_ROWS:
+    few = len(rows) <= MAX_BRACKET_ROWS
+    if few:
         brackets = F.broadcast(df.sparkSession.createDataFrame(rows, brackets.schema))
     else:
         brackets = brackets.checkpoint()
@@ -135,7 +136,8 @@ def quantiles(
     val = F.when(F.col("frac") == 0, F.col("v0")).otherwise(F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0")))
     out = picked.select(*[qcol(k) for k in keys], "prob", "n", val.alias("value"))
     if extra_names:
-        out = join_null_safe(out, F.broadcast(extras), keys)
+        # one row per group: broadcast only when the brackets were few enough
+        out = join_null_safe(out, F.broadcast(extras) if few else extras, keys)
     return out
 
 
