@@ -15,8 +15,11 @@ aggregation buffer.  ``quantiles(method="exact")`` avoids that:
    interpolated linearly (the definition pandas, NumPy and DuckDB's
    ``quantile_cont`` use).
 
-Rows per target after step 2 are about ``6 n / accuracy``, so nothing grows
-with the full data in any single task.  ``method="approx"`` returns the
+Rows per target after step 2 are about ``6 n / accuracy``.  When that is
+still large (a group holding a big share of all rows), each wide bracket is
+first narrowed by a further sketch of only the values inside it (one pass,
+partial aggregation; a few hundred times narrower per pass), so the running
+sum never sees more than about ``REFINE_ROWS`` rows per target.  ``method="approx"`` returns the
 sketch's own values (rank error ``n / accuracy``), each a value of the column.
 """
 
@@ -30,12 +33,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.functions.columns import join_null_safe, qcol, unpivot_values
+from tabprep.session import work_dir
 
 DEFAULT_ACCURACY = 10000
 MAX_BRACKET_ROWS = 200_000
 # Groups with at most this many values are finished with the exact
 # ``percentile`` aggregate instead of the bracket pass.
 DIRECT_LIMIT = 1_000_000
+# A bracket expected to hold more rank positions than this is narrowed again
+# before the running sum, which handles one bracket in one task.
+REFINE_ROWS = 2_000_000
+# Probabilities of the narrowing sketch: a grid of this many steps.
+REFINE_GRID = 1000
+MAX_REFINE_PASSES = 4
 
 
 def _long(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -111,9 +121,26 @@ def quantiles(
         return _direct(df, long, keys, probs, rows, extra_names, brackets.schema, wide_names)
     few = len(rows) <= MAX_BRACKET_ROWS
     if few:
-        brackets = F.broadcast(df.sparkSession.createDataFrame(rows, brackets.schema))
+        wide = [r for r in rows if _width(r["n"], accuracy) > REFINE_ROWS]
+        if wide:
+            narrowed = _narrow(long, keys, wide, accuracy)
+            rows = [r.asDict() | narrowed.get(_target(r, keys), {}) for r in rows]
+        brackets = F.broadcast(df.sparkSession.createDataFrame(
+            [tuple(r[c] for c in brackets.columns) for r in rows], brackets.schema))
     else:
+        work_dir(df.sparkSession)
         brackets = brackets.checkpoint()
+        # groups this large are few: each holds over REFINE_ROWS * accuracy / 8 values
+        big = F.col("n") > F.lit(REFINE_ROWS * accuracy / 8.0)
+        wide = brackets.where(big).limit(MAX_BRACKET_ROWS + 1).collect()
+        if 0 < len(wide) <= MAX_BRACKET_ROWS:
+            narrowed = _narrow(long, keys, wide, accuracy)
+            upd = df.sparkSession.createDataFrame(
+                [(*t, v["lo"], v["hi"]) for t, v in narrowed.items()],
+                T.StructType([brackets.schema[k] for k in keys]
+                             + [T.StructField(c, T.DoubleType()) for c in ("prob", "lo2", "hi2")]))
+            brackets = join_null_safe(brackets, F.broadcast(upd), [*keys, "prob"], "left").withColumns({
+                "lo": F.coalesce("lo2", "lo"), "hi": F.coalesce("hi2", "hi")}).drop("lo2", "hi2")
     extras = brackets.select(*[qcol(k) for k in keys], *extra_names).dropDuplicates(keys)
 
     joined = join_null_safe(long, brackets.drop(*extra_names), keys).where(F.col("value") <= F.col("hi"))
@@ -141,6 +168,65 @@ def quantiles(
     return out
 
 
+def _width(n: int, accuracy: int) -> float:
+    """Rank positions a first-pass bracket is expected to span."""
+    return n * 8.0 / accuracy
+
+
+def _target(r, keys: list[str]) -> tuple:
+    return (*[r[k] for k in keys], float(r["prob"]))
+
+
+def _narrow(long: DataFrame, keys: list[str], wide, accuracy: int) -> dict[tuple, dict]:
+    """Narrower ``lo``/``hi`` for the given (few) wide brackets.
+
+    Each pass joins the values with the brackets and, per target, counts the
+    values below the bracket and sketches the values inside it on a grid of
+    probabilities.  With ``m`` values inside, the sketch's rank error is at
+    most ``m / accuracy``; the new bounds are the grid values that stay at
+    least ``3 m / accuracy + 1`` ranks clear of the target ranks, so the two
+    order statistics remain inside.  Returns ``{(keys..., prob): {lo, hi}}``.
+    """
+    spark = long.sparkSession
+    grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
+    cur = {_target(r, keys): {"lo": r["lo"], "hi": r["hi"], "k0": r["k0"], "n": r["n"],
+                              "width": _width(r["n"], accuracy)} for r in wide}
+    key_fields = [long.schema[k] for k in keys]
+    schema = T.StructType([*key_fields, *[T.StructField(c, T.DoubleType()) for c in ("prob", "lo", "hi")],
+                           T.StructField("k0", T.LongType())])
+    for _ in range(MAX_REFINE_PASSES):
+        todo = {t: v for t, v in cur.items() if v["width"] > REFINE_ROWS}
+        if not todo:
+            break
+        table = spark.createDataFrame([(*t, v["lo"], v["hi"], v["k0"]) for t, v in todo.items()], schema)
+        joined = join_null_safe(long, F.broadcast(table), keys).where(F.col("value") <= F.col("hi"))
+        inside = F.when(F.col("value") >= F.col("lo"), F.col("value"))
+        sk = joined.groupBy(*[qcol(k) for k in keys], "prob").agg(
+            F.count_if(F.col("value") < F.col("lo")).alias("__below"),
+            F.count(inside).alias("__inside"),
+            F.percentile_approx(inside, grid, accuracy).alias("__grid"),
+        ).collect()
+        for r in sk:
+            t = _target(r, keys)
+            v = cur[t]
+            m, g = r["__inside"], r["__grid"]
+            if not m or not g:
+                v["width"] = 0
+                continue
+            t0 = v["k0"] - r["__below"]
+            t1 = min(v["k0"] + 1, v["n"] - 1) - r["__below"]
+            slack = 3.0 * m / accuracy + 1
+            i_lo = math.floor((t0 - slack) * REFINE_GRID / m)
+            i_hi = math.ceil((t1 + slack) * REFINE_GRID / m)
+            if i_lo >= 0:
+                v["lo"] = float(g[i_lo])
+            if i_hi <= REFINE_GRID:
+                v["hi"] = float(g[i_hi])
+            span = (min(i_hi, REFINE_GRID) - max(i_lo, 0)) / REFINE_GRID
+            v["width"] = span * m + 2.0 * m / accuracy
+    return {t: {"lo": v["lo"], "hi": v["hi"]} for t, v in cur.items()}
+
+
 def _direct(df: DataFrame, long: DataFrame, keys: list[str], probs: list[float], rows, extra_names,
             schema: T.StructType, wide_names: Sequence[str] | None = None) -> DataFrame:
     """Second pass for small groups: the exact ``percentile`` aggregate.

@@ -170,6 +170,31 @@ def test_bracket_quantiles_match_numpy(spark, monkeypatch):
             assert got[(g, p)] == pytest.approx(v, rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("few_brackets", [True, False])
+def test_narrowed_brackets_match_numpy(spark, monkeypatch, few_brackets):
+    # a tiny threshold makes every bracket "wide", so the narrowing passes run
+    monkeypatch.setattr(Q, "DIRECT_LIMIT", 0)
+    monkeypatch.setattr(Q, "REFINE_ROWS", 20)
+    monkeypatch.setattr(Q, "REFINE_GRID", 50)
+    if not few_brackets:
+        monkeypatch.setattr(Q, "MAX_BRACKET_ROWS", 1)
+    rng = np.random.default_rng(5)
+    n = 40000
+    vals = np.round(rng.normal(size=n), 1)  # many ties
+    vals[:300] = np.round(rng.standard_cauchy(300), 2)
+    grp = rng.integers(0, 2, n).astype(object)
+    grp[rng.random(n) < 0.3] = None  # a NULL group key is a group too
+    df = spark.createDataFrame([(g if g is None else int(g), float(v)) for g, v in zip(grp, vals)],
+                               "g int, x double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
+    got = {(r.g, r.prob): r.value for r in Q.quantiles(df, ["x"], probs, by=["g"], accuracy=500).collect()}
+    for g in (0, 1, None):
+        mask = np.array([x == g if g is not None else x is None for x in grp])
+        ref = np.quantile(vals[mask], probs)
+        for p, v in zip(probs, ref):
+            assert got[(g, p)] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
 def test_approx_quantiles_rank_error(spark):
     vals = list(range(20000))
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
