@@ -8,6 +8,8 @@ expressions over those few rows.  p-values use the incomplete beta function
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +77,9 @@ def corr_with_target(df: DataFrame, columns: Sequence[str], target: str) -> Data
     return out.orderBy(F.desc_nulls_last(F.abs("corr_coef")), "column_name")
 
 
-RANK_BUCKETS = 64
+# Value-ordered buckets for average ranks; each bucket's running sum is one
+# window partition, so this bounds the distinct values any one task ranks.
+RANK_BUCKETS = 1024
 
 
 def average_ranks(df: DataFrame, column: str, name: str = "rank") -> DataFrame:
@@ -84,19 +88,23 @@ def average_ranks(df: DataFrame, column: str, name: str = "rank") -> DataFrame:
 
     Scales without a single-task window: distinct values are counted
     (map-side combined), split into value-ordered buckets at approximate
-    quantiles, bucket totals are prefix-summed over a few rows, and running
-    sums are taken within each bucket.
+    quantiles (assigned by binary search), bucket totals are prefix-summed
+    over at most RANK_BUCKETS rows on the driver, and running sums are taken
+    within each bucket.
     """
+    from pyspark.ml.feature import Bucketizer
+    from pyspark.sql import Window
+
     vals = df.select(value(df, column).alias("v")).where(F.col("v").isNotNull())
     counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
-    cuts = counts.agg(F.percentile_approx("v", probs, 10000).alias("q")).first()["q"] or []
-    cuts = sorted(set(cuts))
-    bucket = sum((F.col("v") > F.lit(c)).cast("int") for c in cuts) if cuts else F.lit(0)
-    b = counts.withColumn("b", bucket)
+    cuts = counts.agg(F.percentile_approx("v", probs, 100 * RANK_BUCKETS).alias("q")).first()["q"] or []
+    cuts = sorted({c for c in cuts if math.isfinite(c)})
+    splits = [float("-inf"), *cuts, float("inf")]
+    b = Bucketizer(splits=splits, inputCol="v", outputCol="bf").transform(counts) \
+        .withColumn("b", F.col("bf").cast("int")).drop("bf")
     totals = b.groupBy("b").agg(F.sum("c").alias("t"))
     spark = df.sparkSession
-    from pyspark.sql import Window
 
     tot_rows = sorted((r["b"], r["t"]) for r in totals.collect())
     offsets, acc = [], 0

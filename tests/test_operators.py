@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,20 @@ def test_spearman_average_ranks(spark):
     assert r.n == 4
 
 
+@pytest.mark.parametrize("buckets", [4, 1024])
+def test_average_ranks_match_pandas(spark, monkeypatch, buckets):
+    monkeypatch.setattr(stats, "RANK_BUCKETS", buckets)
+    rng = np.random.default_rng(7)
+    vals = np.round(rng.normal(size=5000), 1).tolist() + [float("inf"), float("-inf"), float("inf")]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
+    got = {r.value: r.rank for r in stats.average_ranks(df, "x").collect()}
+    ref = pd.Series(vals).rank(method="average")
+    want = dict(zip(vals, ref))
+    assert set(got) == set(want)
+    for v, rk in want.items():
+        assert got[v] == pytest.approx(rk)
+
+
 def test_t_p_values_closed_forms(spark):
     row = spark.range(1).select(
         t_two_sided_p(F.lit(1.0), F.lit(1.0)).alias("a"),
