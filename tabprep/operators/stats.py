@@ -100,9 +100,12 @@ def average_ranks(df: DataFrame, column: str, name: str = "rank") -> DataFrame:
     probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
     cuts = counts.agg(F.percentile_approx("v", probs, 100 * RANK_BUCKETS).alias("q")).first()["q"] or []
     cuts = sorted({c for c in cuts if math.isfinite(c)})
-    splits = [float("-inf"), *cuts, float("inf")]
-    b = Bucketizer(splits=splits, inputCol="v", outputCol="bf").transform(counts) \
-        .withColumn("b", F.col("bf").cast("int")).drop("bf")
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        b = Bucketizer(splits=splits, inputCol="v", outputCol="bf").transform(counts) \
+            .withColumn("b", F.col("bf").cast("int")).drop("bf")
+    else:  # no values, or no finite ones: a single bucket
+        b = counts.withColumn("b", F.lit(0))
     totals = b.groupBy("b").agg(F.sum("c").alias("t"))
     spark = df.sparkSession
 

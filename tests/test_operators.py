@@ -156,6 +156,14 @@ def test_average_ranks_match_pandas(spark, monkeypatch, buckets):
         assert got[v] == pytest.approx(rk)
 
 
+def test_average_ranks_without_finite_values(spark):
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert stats.average_ranks(empty, "x").count() == 0
+    infs = spark.createDataFrame([(float("inf"),), (float("-inf"),), (float("inf"),)], "x double")
+    got = {r.value: r.rank for r in stats.average_ranks(infs, "x").collect()}
+    assert got == {float("-inf"): 1.0, float("inf"): 2.5}
+
+
 def test_t_p_values_closed_forms(spark):
     row = spark.range(1).select(
         t_two_sided_p(F.lit(1.0), F.lit(1.0)).alias("a"),
