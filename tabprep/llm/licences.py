@@ -69,6 +69,7 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related rights under CC0 1.0.",
     ],
     "all_rights_reserved": [
+        "All rights reserved.",
         "Copyright 2020 Example Inc. All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without permission.",
     ],
@@ -101,7 +102,7 @@ class Classifier:
         rng = np.random.default_rng(seed)
         self.families = [*NOTICES, UNKNOWN]
         self.templates = [(k, grams(t)) for k, texts in NOTICES.items() for t in texts]
-        filler = [w for t in other + OTHER_TALK for w in t.split()] or ["text"]
+        filler = np.array([w for t in other + OTHER_TALK for w in t.split()])
 
         def vary(text: str) -> str:
             """A notice with some words lost and others around it."""
