@@ -39,6 +39,13 @@ def grouped(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key, row_id)
 
 
+def parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, to bound what is in memory at a time."""
+    for b in batches:
+        for k in range(0, b.num_rows, rows):
+            yield b.slice(k, rows)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], same: str, once: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups from batches sorted by group, with the groups' starts and the end.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.cells import grouped, into_cells, lowest_reached, pairs, whole_groups
+from tabprep.llm.cells import grouped, into_cells, lowest_reached, pairs, parts, whole_groups
 from tabprep.llm.common import durable, read, words
 from tabprep.llm.components import connected_components
 
@@ -180,7 +180,7 @@ def _digest(grams: np.ndarray) -> bytes | None:
 
 
 def _sign(batches):
-    for b in batches:
+    for b in parts(batches):
         distinct, grams, starts = _batch_grams(b)
         bands = signatures(grams, starts)
         yield pa.RecordBatch.from_arrays(
@@ -192,7 +192,7 @@ def _sign(batches):
 
 def _with_grams(batches):
     """Replace the words of a row by its n-grams; rows whose text isn't the one signed go."""
-    for b in batches:
+    for b in parts(batches):
         distinct, _, _ = _batch_grams(b)
         same = [_digest(g) == d for g, d in zip(distinct, b["digest"].to_pylist(), strict=True)]
         grams = pa.array([g.view(np.int64) for g in distinct], pa.list_(pa.int64()))

@@ -18,14 +18,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.cells import grouped, whole_groups
 from tabprep.llm.common import durable, read
 
 LENGTH = 200
-ANCHOR = 64
+ANCHOR = 48
 #: Bytes that are hashed at a time.
 PART = 1 << 20
 #: Anchors with more different segments than this are settled string by string.
@@ -85,17 +85,17 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _segment_rows(batches):
     for b in batches:
         data, begin = _bytes(b["text"])
-        keys, i = b["key"].to_numpy(), 0
-        while i < len(keys):
+        marks, i = b["mark"].to_numpy().astype(np.int64), 0
+        while i < len(marks):
             j = max(i + 1, int(np.searchsorted(begin, begin[i] + PART, "right")) - 1)
             first, strings, at, anchor, whole = segments(data[begin[i] : begin[j]], begin[i + 1 : j + 1] - begin[i])
             text = i + np.searchsorted(begin[i + 1 : j + 1] - begin[i], first, "right")
             start = first - (begin[text] - begin[i])
+            place = (start << 32) | (strings << 24) | ((at - first) << 16) | marks[text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(whole), pa.array(keys[text]), pa.array(start.astype(np.int32)),
-                 pa.array(strings.astype(np.int32)), pa.array((at - first).astype(np.int32))],
-                ["anchor", "whole", "key", "start", "strings", "at"],
-            )
+                [pa.array(anchor), pa.array(whole), b["doc_id"].take(pa.array(text)), pa.array(place)],
+                ["anchor", "whole", "doc_id", "place"],
+            )
             i = j
 
 
@@ -150,9 +150,9 @@ def _compare(batches):
             run = np.concatenate([[True], (text[1:] != text[:-1]) | (begin[1:] != begin[:-1] + 1)])
             last = np.append(np.flatnonzero(run)[1:], len(run)) - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(table["key"].to_numpy()[text[run]]), pa.array(begin[run].astype(np.int32)),
-                 pa.array((begin[last] + LENGTH).astype(np.int32))],
-                ["key", "begin", "end"],
+                [table["doc_id"].combine_chunks().take(pa.array(text[run])), pa.array(table["mark"].to_numpy()[text[run]]),
+                 pa.array(begin[run]), pa.array(begin[last] + LENGTH)],
+                ["doc_id", "mark", "begin", "end"],
             )
 
 
@@ -177,39 +177,64 @@ def _without(batches):
         )
 
 
+# A segment's place in one number: first byte, strings, anchor, and the mark of its text.
+def _place() -> dict[str, Column]:
+    return {
+        "start": F.shiftright("place", 32).cast("int"),
+        "strings": F.shiftright("place", 24).bitwiseAND(255).cast("int"),
+        "at": F.shiftright("place", 16).bitwiseAND(255).cast("int"),
+        "mark": F.col("place").bitwiseAND(65535).cast("int"),
+    }
+
+
+def _of_text(texts: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """``texts`` joined with what is known of them.  All such joins deal out the
+    same columns by the same key, so Spark shuffles the texts once."""
+    same = F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("l.mark") == F.col("r.mark"))
+    return texts.alias("l").join(other.alias("r"), same, how)
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """``key, begin, end``: ranges of bytes of ``texts`` (``key, text``) that lie in
-    a string of ``LENGTH`` bytes which also starts anywhere else."""
-    rows = texts.mapInArrow(
-        _segment_rows, "anchor long, whole long, key long, start int, strings int, at int"
-    )
+    """Ranges of bytes that lie in a string of ``LENGTH`` bytes which also starts anywhere else.
+
+    ``texts`` has ``doc_id, mark, text``; the mark tells texts with one
+    ``doc_id`` apart.  Returns ``doc_id, mark, begin, end``.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = texts.mapInArrow(_segment_rows, f"anchor long, whole long, doc_id {kind}, place long")
     shared = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     rows = durable(rows.join(shared, "anchor"))
     kinds = durable(
-        rows.groupBy("anchor", "whole").agg(
-            F.count("*").alias("n"), F.min(F.struct("key", "start", "strings", "at")).alias("one")
-        )
+        rows.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("one"))
     )
-    covered = lambda start, strings: F.struct(start.alias("begin"), (start + strings + LENGTH - 1).alias("end"))
-    copies = rows.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select(
-        "key", covered(F.col("start"), F.col("strings")).alias("r")
-    ).select("key", "r.*")
+    copies = rows.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).withColumns(_place())
+    end = F.col("start") + F.col("strings") + LENGTH - 1
+    copies = copies.select("doc_id", "mark", F.col("start").cast("long").alias("begin"), end.cast("long").alias("end"))
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    wanted = kinds.join(mixed, "anchor").select("anchor", "whole", "kinds", "one.*")
-    wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "whole", "kinds", "start", "strings", "at")).alias("w"))
-    raw = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("strings") + LENGTH - 1)
-    found = durable(
-        texts.join(wanted, "key").select("key", "text", F.explode("w").alias("w")).select("key", "text", "w.*")
-        .withColumn("text", raw).dropDuplicates(["anchor", "whole"])
+    wanted = kinds.join(mixed, "anchor").select("anchor", "whole", "kinds", "one.*").withColumns(_place())
+    wanted = wanted.groupBy("doc_id", "mark").agg(
+        F.collect_list(F.struct("anchor", "whole", "kinds", "start", "strings", "at")).alias("wanted")
+    )
+    piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("strings") + LENGTH - 1)
+    found = (
+        _of_text(texts, wanted, "inner")
+        .select("l.doc_id", "l.mark", "text", F.explode("wanted").alias("w"))
+        .select("doc_id", "mark", "text", "w.*")
+        .withColumn("text", piece)
+    )
+    compared = grouped(found.where(F.col("kinds") <= MANY), "anchor", "whole").mapInArrow(
+        _compare, f"doc_id {kind}, mark int, begin long, end long"
     )
-    compared = grouped(found.where(F.col("kinds") <= MANY), "anchor", "whole").mapInArrow(_compare, "key long, begin int, end int")
     # An anchor within a passage that very many texts share: its strings are grouped one by one.
-    each = found.where(F.col("kinds") > MANY).select(
-        "key", "start", "text", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("i")
-    ).select("key", (F.col("start") + F.col("i")).alias("begin"), F.substring("text", F.col("i") + 1, F.lit(LENGTH)).alias("string"))
+    each = found.where(F.col("kinds") > MANY).dropDuplicates(["anchor", "whole"]).select(
+        "doc_id", "mark", "start", "text", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("i")
+    ).select(
+        "doc_id", "mark", (F.col("start") + F.col("i")).cast("long").alias("begin"),
+        F.substring("text", F.col("i") + 1, F.lit(LENGTH)).alias("string"),
+    )
     again = each.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = each.join(again, "string").select("key", "begin", (F.col("begin") + LENGTH).alias("end"))
+    single = each.join(again, "string").select("doc_id", "mark", "begin", (F.col("begin") + LENGTH).alias("end"))
     return copies.union(compared).union(single)
 
 
@@ -221,13 +246,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     UTF-8.  Every occurrence goes, the first one too.  A null text is empty.
     Repeated rows are copies of each other.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    ranges = repeated_ranges(texts.select("key", "text")).groupBy("key").agg(
-        F.collect_list(F.struct("begin", "end")).alias("ranges")
-    )
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).bitwiseAND(65535).cast("int").alias("mark"))
+    ranges = repeated_ranges(texts).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(ranges, "key", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return _of_text(texts, ranges, "left").select("l.doc_id", "text", "ranges").mapInArrow(
         _without, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
