@@ -14,12 +14,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabprep.functions.binning import bin_left_closed, binned_long, equal_width_edges
 from tabprep.functions.columns import join_null_safe, qcol, unpivot_values, value
 from tabprep.functions.quantiles import quantile_table
 from tabprep.operators.profile import min_max
+from tabprep.operators.relational import broadcast_if_bounded
 
 MAX_GROUPS = 10_000
 
@@ -86,18 +86,11 @@ def density_by_group(df: DataFrame, column: str, group: str | Column, group_name
     stats = base.groupBy(group_name).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
                                          F.min("v").alias("lo"), F.max("v").alias("hi"))
     stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0))
-    rows = stats.limit(MAX_GROUPS + 1).collect()
-    spark = df.sparkSession
-    schema = T.StructType([T.StructField(group_name, base.schema[group_name].dataType), T.StructField("n", T.LongType()),
-                           T.StructField("h", T.DoubleType()), T.StructField("j", T.IntegerType()), T.StructField("x", T.DoubleType())])
-    pts = []
-    for r in rows:
-        h = r["s"] * r["n"] ** (-1.0 / 5.0)
-        for j in range(grid):
-            pts.append((r[group_name], r["n"], h, j, r["lo"] + j * (r["hi"] - r["lo"]) / (grid - 1)))
-    points = spark.createDataFrame(pts, schema)
-    if len(rows) <= MAX_GROUPS:
-        points = F.broadcast(points)
+    step = (F.col("hi") - F.col("lo")) / (grid - 1)
+    points = stats.select(group_name, "n", (F.col("s") * F.pow("n", F.lit(-1.0 / 5.0))).alias("h"), "lo", step.alias("step"),
+                          F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("j"))
+    points = points.select(group_name, "n", "h", "j", (F.col("lo") + F.col("j") * F.col("step")).alias("x"))
+    points = broadcast_if_bounded(points)
     distinct = base.groupBy(group_name, "v").agg(F.count(F.lit(1)).alias("w"))
     z = (F.col("x") - F.col("v")) / F.col("h")
     kern = F.col("w") * F.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi)
@@ -114,10 +107,9 @@ def scatter_bins(df: DataFrame, x: str, y: str, bins: int = 10, hue: str | None
     (rows with a NULL facet are left out) while edges stay shared."""
     used = df.where(value(df, x).isNotNull() & value(df, y).isNotNull())
     edges = _edges(used, [x, y], bins)
-    if edges[x] is None:
-        cols = [x_name, y_name, "n"]
-        return df.sparkSession.createDataFrame([], ", ".join(f"{c} {'long' if c == 'n' else 'int'}" for c in cols))
-    sel = [bin_left_closed(value(used, x), edges[x]).alias(x_name), bin_left_closed(value(used, y), edges[y]).alias(y_name)]
+    # Without a usable row there are no edges, and no cells either.
+    place = lambda c: bin_left_closed(value(used, c), edges[c]) if edges[c] is not None else F.lit(None).cast("int")
+    sel = [place(x).alias(x_name), place(y).alias(y_name)]
     keys = [x_name, y_name]
     if facet is not None:
         sel.insert(0, facet.alias(facet_name))

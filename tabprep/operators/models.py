@@ -103,7 +103,7 @@ def regressor_leaderboard(df: DataFrame, key: str, features: Sequence[str], targ
                 rmse = (m["sse"] / n) ** 0.5 if n else None
                 return (name, r2, adj, rmse, int(n), n_features, None)
             except Exception as e:
-                return (name, None, None, None, None, n_features, f"{type(e).__name__}: {e}"[:500])
+                return (name, None, None, None, None, n_features, f"{type(e).__name__}: {e}")
 
         rows = _parallel([lambda n=n, e=e: evaluate(n, e) for n, e in models.items()], workers)
     finally:
@@ -153,7 +153,7 @@ def classifier_leaderboard(df: DataFrame, key: str, numeric: Sequence[str], text
                 pred.unpersist()
                 return (name, acc, bal, float(roc), f1, int(n), None)
             except Exception as e:
-                return (name, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500])
+                return (name, None, None, None, None, None, f"{type(e).__name__}: {e}")
 
         rows = _parallel([lambda n=n, e=e: evaluate(n, e) for n, e in models.items()], workers)
     finally:

@@ -119,14 +119,16 @@ def baseline_mean_errors(df: DataFrame, y: str) -> DataFrame:
 
 
 def select_kbest(m: Moments, features: Sequence[str], target: str, k: int) -> tuple[list[str], dict[str, float]]:
-    """Top-k features by ``F = r^2/(1-r^2) (n-2)``; ties go to the earlier feature."""
+    """Top-k features by ``F = r^2/(1-r^2) (n-2)``; ties go to the earlier feature.
+    A constant feature scores NaN."""
     t = m.columns.index(target)
     scores = {}
     for f in features:
         i = m.columns.index(f)
         den = np.sqrt(m.cov[i, i] * m.cov[t, t])
         r = m.cov[i, t] / den if den > 0 else float("nan")
-        scores[f] = (r * r / (1 - r * r) * (m.n - 2)) if abs(r) < 1 else float("inf")
+        # A constant feature has no correlation, so no score, and ranks last.
+        scores[f] = float("inf") if abs(r) >= 1 else r * r / (1 - r * r) * (m.n - 2)
     order = sorted(range(len(features)), key=lambda i: (-(scores[features[i]] if scores[features[i]] == scores[features[i]] else -np.inf), i))
     chosen = {features[i] for i in order[:k]}
     return [f for f in features if f in chosen], scores

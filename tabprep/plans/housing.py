@@ -333,13 +333,13 @@ def _side_path(spark, data_dir, name):
 
 def _write_side(build, path: str) -> None:
     """Write a side output once; ``build`` is only called when it is missing."""
-    from tabprep.session import _has_success_marker
+    from tabprep.session import is_complete
 
     if isinstance(build, DataFrame):
         df = build
     else:
         spark = SparkSession.getActiveSession()
-        if spark is not None and _has_success_marker(spark, path):
+        if spark is not None and is_complete(spark, path):
             return
         df = build()
     df.write.mode("ignore").parquet(path)
@@ -442,10 +442,22 @@ def housing_prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_scaled_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Min-max scale bathrooms and tax_value with train's range, in every split."""
-    prepared = housing_prepared_splits(spark, data_dir)
-    scaler = MinMaxScaler.fit(prepared.where(F.col("split") == "train"), ["bathrooms", "tax_value"])
-    return scaler.transform(prepared).select("id", "split", "bathrooms", "tax_value")
+    """Min-max scale bathrooms and tax_value with train's range, in every split.
+
+    The splits are written as one table with a folder each, and the fitted
+    range beside it, for use on new rows."""
+    from tabprep.plans.housing_snapshot import HOUSING_TABLES
+
+    inputs = [table_file(data_dir, t) for t in HOUSING_TABLES]
+
+    def build():
+        prepared = housing_prepared_splits(spark, data_dir)
+        scaler = MinMaxScaler.fit(prepared.where(F.col("split") == "train"), ["bathrooms", "tax_value"])
+        _write_side(scaler.table(spark), table_path(spark, "housing_scaled_range", *inputs))
+        return scaler.transform(prepared)
+
+    scaled = written_table(spark, "housing_scaled_splits", inputs, build, partition_by=["split"])
+    return scaled.select("id", "split", "bathrooms", "tax_value")
 
 
 # ---------------------------------------------------------------- statistics and models

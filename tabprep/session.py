@@ -63,25 +63,33 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[key]
 
 
-def dataset_tag(*paths: str) -> str:
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, whatever store it is in."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def dataset_tag(spark: SparkSession, *paths: str) -> str:
     """Short fingerprint of input files (path, size, modification time).
 
     Written tables are stored under this tag so that a table built from one
     version of the inputs is never reused for another.
     """
     h = hashlib.sha1()
-    for p in paths:
-        local = "://" not in p
-        h.update((os.path.abspath(p) if local else p).encode())
-        if local and os.path.exists(p):
-            if os.path.isdir(p):
-                for root, _, files in sorted(os.walk(p)):
-                    for f in sorted(files):
-                        st = os.stat(os.path.join(root, f))
-                        h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
-            else:
-                st = os.stat(p)
-                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        h.update(str(fs.makeQualified(p)).encode())
+        found = []
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update("|".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -105,15 +113,21 @@ def code_tag() -> str:
 
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Location of a written table ``name`` derived from ``inputs`` by this code."""
-    return f"{work_dir(spark)}/tabprep/{name}-{dataset_tag(*inputs)}-{code_tag()}"
+    return f"{work_dir(spark)}/tabprep/{name}-{dataset_tag(spark, *inputs)}-{code_tag()}"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written to its end."""
+    return _exists(spark, f"{path}/_SUCCESS")
 
 
-def _has_success_marker(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except Exception:
-        return False
+def usable_path(spark: SparkSession, path: str) -> str:
+    """``path``, or the next numbered one if a failed run left part of a table there."""
+    target, number = path, 0
+    while _exists(spark, target) and not is_complete(spark, target):
+        number += 1
+        target = f"{path}-{number}"
+    return target
 
 
 def written_table(spark: SparkSession, name: str, inputs: list[str], build, schema=None, partition_by=None):
@@ -122,33 +136,19 @@ def written_table(spark: SparkSession, name: str, inputs: list[str], build, sche
 
     Both paths return the table as read from storage, so the schema is the
     same either way and the lineage of the build is cut.  An incomplete copy
-    left by a failed run is not removed; this run writes beside it.
+    left by a failed run is not removed; the next run writes beside it, once.
+    A partitioned table without rows has no files, so its schema is kept in a
+    table of its own.
     """
-    path = table_path(spark, name, *inputs)
-
-    def read(p):
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(p)
-
-    if _has_success_marker(spark, path):
-        return read(path)
-    df = build()
-    target = path
-    try:
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
-    except Exception:
-        if _has_success_marker(spark, path):
-            return read(path)
-        import uuid
-
-        target = f"{path}-{uuid.uuid4().hex[:8]}"
+    target = usable_path(spark, table_path(spark, name, *inputs))
+    if not _exists(spark, target):
+        df = build()
         w = df.write.mode("errorifexists")
         if partition_by:
+            spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(f"{target}-schema")
             w = w.partitionBy(*partition_by)
         w.parquet(target)
-    return read(target)
+    if schema is None and partition_by:
+        schema = spark.read.parquet(f"{target}-schema").schema
+    r = spark.read if schema is None else spark.read.schema(schema)
+    return r.parquet(target)

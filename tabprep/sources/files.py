@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tabprep.session import is_complete, usable_path
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, key: str | None = None) -> DataFrame:
     """CSV with a header row; an empty field is missing.  Pass ``schema`` to
@@ -32,11 +34,9 @@ def acquire_cached(spark: SparkSession, cache_path: str, load: Callable[[], Data
             r = r.schema(schema)
         return r.parquet(cache_path)
 
-    try:
-        spark.read.text(f"{cache_path}/_SUCCESS")
+    cache_path = usable_path(spark, cache_path)
+    if is_complete(spark, cache_path):
         return read()
-    except Exception:
-        pass
     df = load()
     if not write_through:
         return df
