@@ -1,9 +1,9 @@
 """Removal of passages of several lines that occur in more than one place.
 
 Each text is cut into chunks of whole lines.  A chunk ends after a line where
-a hash of the last lines has a given remainder, so the cuts depend on nearby
-lines only: a passage pasted elsewhere is cut at the same lines, wherever it
-starts.  Of all chunks with the same bytes the first one stays.
+the rolling hash of the last lines is lower than one line before and after, so
+the cuts depend on nearby lines only: a passage pasted elsewhere is cut at the
+same lines, wherever it starts.  Of all chunks with the same bytes the first one stays.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.common import durable, let, read
 
-#: Lines that the rolling hash covers, and one in how many hashes is a cut.
+#: Lines that the rolling hash covers.
 SPAN = 2
-CUT_EVERY = 3
 
 CHUNKS = "array<struct<text:string,lines:int>>"
 
@@ -27,12 +26,13 @@ def line_chunks(text: Column) -> Column:
     least, unless the text has only one.  Null gives an empty array.
     """
 
-    def ends(h):
-        last = F.size(h) - 1
-        rolling = lambda i: F.xxhash64(*[F.get(h, i - k) for k in range(SPAN)])
-        is_cut = lambda i: F.pmod(rolling(i), F.lit(CUT_EVERY)) == 0
-        inner = lambda i: (i > 0) & (i < last - 1) & is_cut(i) & ~is_cut(i - 1)
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | inner(i))
+    def rolled(h):
+        return F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i - k) for k in range(1, SPAN)]))
+
+    def ends(r):
+        last = F.size(r) - 1
+        low = lambda i: (F.get(r, i) < F.get(r, i - 1)) & (F.get(r, i) < F.get(r, i + 1))
+        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & (i < last - 1) & low(i)))
 
     def chunks(x):
         def chunk(e):
@@ -42,7 +42,7 @@ def line_chunks(text: Column) -> Column:
             )
             return F.transform(e, lambda end, i: piece(start(i), end))
 
-        return let(let(F.transform(x, lambda line: F.xxhash64(line)), ends), chunk)
+        return let(let(let(F.transform(x, lambda line: F.xxhash64(line)), rolled), ends), chunk)
 
     found = let(F.split(F.coalesce(text, F.lit("")), "\n", -1), chunks)
     return F.when(text.isNotNull(), found).otherwise(F.array().cast(CHUNKS))
