@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import distributions
 from tabprep.operators.regression import select_kbest
+from tabprep.plans import mall
 from tabprep.session import is_complete, table_path, written_table
 
 
@@ -61,3 +62,14 @@ def test_constant_feature_ranks_last():
 
     chosen, scores = select_kbest(Moments, ["a", "b"], "y", 1)
     assert chosen == ["b"] and np.isnan(scores["a"])
+
+
+def test_segments_are_stored_and_applied_to_every_shopper(spark, sf):
+    out = mall.mall_segment_assignments(spark, sf).toPandas()
+    profile = mall.mall_customer_segments(spark, sf).toPandas().set_index("cluster").sort_index()
+    assert len(out) == mall.shoppers(spark, sf).count() and profile.n.sum() == out.in_fit.sum()
+    missing = out.annual_income.isna() | out.spending_score.isna()
+    assert (out.cluster.isna() == missing).all() and not out[missing].in_fit.any()
+    fit = out[out.in_fit].groupby("cluster")
+    assert (fit.size() == profile.n).all()
+    assert abs(fit.annual_income.mean() - fit.centroid_income.first()).max() < 1e-9
