@@ -87,10 +87,6 @@ def set_key(df: DataFrame, column: str) -> DataFrame:
     return with_role(df, [column], KEY)
 
 
-def categorical_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if f.metadata.get(ROLE) == CATEGORICAL]
-
-
 def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*[qcol(c) for c in columns])
 

@@ -10,8 +10,6 @@ with Spark, called through ``try_reflect``:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,12 +53,3 @@ def corr_p(r: Column, n: Column) -> Column:
         .when(F.abs(r) >= 1.0, F.lit(0.0))
         .otherwise(t_two_sided_p(t, dfree))
     )
-
-
-def t_two_sided_p_py(t: float, dfree: float) -> float:
-    """Reference value of the two-sided t p-value for small integer or half-integer cases."""
-    if dfree == 1:
-        return 1.0 - 2.0 * math.atan(abs(t)) / math.pi
-    if dfree == 2:
-        return 1.0 - abs(t) / math.sqrt(2.0 + t * t)
-    raise ValueError("closed form only for 1 or 2 degrees of freedom")

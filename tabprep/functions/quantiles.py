@@ -289,24 +289,3 @@ def collect_quantiles(
     for r in rows:
         out[r["column_name"]][index[float(r["prob"])]] = r["value"]
     return out
-
-
-def interpolate_sorted(values: Sequence[float], p: float) -> float | None:
-    """Linear-interpolation quantile of an already sorted small list."""
-    n = len(values)
-    if n == 0:
-        return None
-    pos = p * (n - 1)
-    lo = math.floor(pos)
-    frac = pos - lo
-    if frac == 0:
-        return float(values[lo])
-    return float(values[lo]) + frac * (float(values[lo + 1]) - float(values[lo]))
-
-
-QUANTILE_SCHEMA = T.StructType([
-    T.StructField("column_name", T.StringType()),
-    T.StructField("prob", T.DoubleType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("value", T.DoubleType()),
-])

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import qcol
@@ -50,29 +50,17 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.join(latest, [key, order_col], "left_semi")
 
 
-def join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]], checked: bool = False) -> DataFrame:
+def join_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join each ``(lookup, id_column)``: unmatched or NULL ids keep the row.
 
-    Lookups are broadcast after their size is checked (``checked=True`` when
-    the caller has already marked them), so the wide side is never shuffled
-    for them.
+    Lookups are broadcast after their size is checked, so the wide side is
+    never shuffled for them.
     """
-    tables = [t for t, _ in lookups] if checked else bounded_tables([t for t, _ in lookups])
-    for t, (_, id_col) in zip(tables, lookups):
+    for t, (_, id_col) in zip(bounded_tables([t for t, _ in lookups]), lookups):
         df = df.join(t, [id_col], "left")
     return df
 
 
-def filter_valid_rows(df: DataFrame, required: Iterable[str] = (), upper: dict[str, object] | None = None) -> DataFrame:
-    """Rows with every ``required`` column present and each ``upper`` bound met (inclusive)."""
-    cond: Column = F.lit(True)
-    for c in required:
-        cond = cond & qcol(c).isNotNull()
-    for c, v in (upper or {}).items():
-        cond = cond & (qcol(c) <= F.lit(v))
-    return df.where(cond)
-
-
 def head(df: DataFrame, key: str | Sequence[str], n: int = 5) -> DataFrame:
     """First ``n`` rows by key (a top-k, not a full sort)."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -88,9 +76,3 @@ def attach_by_key(left: DataFrame, right: DataFrame, key: str | Sequence[str], h
     """Align columns of two tables by row key."""
     keys = [key] if isinstance(key, str) else list(key)
     return left.join(right, keys, how)
-
-
-def drop_duplicate_records(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per record key (rows sharing a key agree in the kept columns)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)

@@ -63,14 +63,14 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[key]
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path and its file system, whatever store it is in."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p)
 
 
@@ -82,7 +82,7 @@ def dataset_tag(spark: SparkSession, *paths: str) -> str:
     """
     h = hashlib.sha1()
     for path in paths:
-        p, fs = _hadoop_path(spark, path)
+        p, fs = hadoop_path(spark, path)
         h.update(str(fs.makeQualified(p)).encode())
         found = []
         files = fs.listFiles(p, True) if fs.exists(p) else None

@@ -1,25 +1,20 @@
 """Sale-feed maintenance: landing, latest-sale snapshot and monthly counts.
 
-All three keep durable tables that are updated in place, one micro-batch at
-a time, with ``foreachBatch``.  Each batch update is idempotent - replaying a
-batch after a failure leaves the tables as they were after its first run -
-so together with the stream's checkpoint the results are exactly-once:
-
-* landing appends only ids not yet in the table (anti-join), so no id is
-  written twice however late it is redelivered;
-* the latest-record state and the snapshot are rewritten for the parcel
-  buckets a batch touches (dynamic partition overwrite), from the previous
-  state plus the batch; ``max`` and set union make a replay harmless;
-* monthly counts are recomputed from the landed records for the months a
-  batch touches.
-
-Tables are partitioned by a hash bucket of their key (or by month), so a
-batch reads and rewrites only the partitions it touches.
+A micro-batch appends its own records and reads no table, so its cost follows
+the batch and not the history.  The tables that readers use are brought up to
+date apart from that, at the end of a run or every few batches.
+
+Every table is a folder of parts, each written once and valid from the moment
+its write has finished.  Nothing is overwritten: a stop at any point leaves
+the finished parts as they were, and what was cut short is ignored and done
+again.  The snapshot, its state and the monthly counts have one part per
+version; readers take the newest, and older ones may be removed at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,68 +23,44 @@ from pyspark.sql import functions as F
 from tabprep.plans.housing_snapshot import (
     SALE_CUTOFF,
     SNAPSHOT_COLUMNS,
-    checked_lookups,
+    SNAPSHOT_SCHEMA,
+    latest_sale_records,
+    read_lookups,
+    sale_records,
     snapshot_from_records,
 )
+from tabprep.session import hadoop_path, work_dir
 from tabprep.sources.tables import PREDICTIONS_SCHEMA, read_table
 
-# Hash buckets of the maintained tables: a batch rewrites only the buckets
-# it touches.  Choose about one bucket per few hundred MB of table; the
-# count is fixed when a table is first written.
-BUCKETS = 64
-RECORD_COLS = ["id", "parcelid", "logerror", "transactiondate"]
+RECORDS = "id long, parcelid long, logerror double, transactiondate date"
+LANDED = f"{RECORDS}, first_loaded_at timestamp_ntz"
+MONTHLY = "month date, n_sales long, n_parcels long, mean_logerror double"
 
 
-def buckets_for(n_rows: int, rows_per_bucket: int = 2_000_000) -> int:
-    """Bucket count for a table of ``n_rows`` sale records (8 to 4096)."""
-    return int(max(8, min(4096, n_rows // rows_per_bucket)))
+# ---------------------------------------------------------------- tables of parts
 
+def finished_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """Name and path of each finished part of a table; none if there is no table yet."""
+    pattern, fs = hadoop_path(spark, f"{table}/*/_SUCCESS")
+    folders = [f.getPath().getParent() for f in fs.globStatus(pattern) or []]
+    return {f.getName().split(".")[0]: f.toString() for f in folders}
 
-def bucket_of(col: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
+def add_part(df: DataFrame, table: str, name: str) -> None:
+    """Write ``df`` as part ``name``, unless that part is finished already."""
+    if name not in finished_parts(df.sparkSession, table):
+        df.write.parquet(f"{table}/{name}.{uuid.uuid4().hex[:8]}")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path`` (tables rewritten by
-    dynamic partition overwrite carry no ``_SUCCESS`` marker)."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
 
+def _newest(parts: dict[str, str]) -> str:
+    return max(parts, default=f"{0:09d}")
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
 
+def _next(*tables: dict[str, str]) -> str:
+    return f"{1 + max(int(_newest(t)) for t in tables):09d}"
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace exactly the partitions present in ``df`` (one file each)."""
-    df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition).parquet(path)
-
-
-_RUN = __import__("uuid").uuid4().hex[:12]
-
-
-def _stage(df: DataFrame, base: str, name: str) -> DataFrame:
-    """Materialise ``df`` once into a staging folder private to this process
-    (reused batch after batch) and read it back, so a table can then be
-    overwritten from data that no longer reads that table."""
-    path = f"{base}/_staging-{_RUN}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _batch_records(batch: DataFrame) -> DataFrame:
-    """Records of a batch, one row per id (earliest delivery)."""
-    return batch.groupBy("id").agg(
-        F.first("parcelid", ignorenulls=True).alias("parcelid"),
-        F.first("logerror", ignorenulls=True).alias("logerror"),
-        F.first("transactiondate", ignorenulls=True).alias("transactiondate"),
-        F.min("loaded_at").alias("first_loaded_at"),
-    )
 
+# ---------------------------------------------------------------- streams
 
 def sale_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The sale feed as a stream of Parquet files arriving under ``source``."""
@@ -99,176 +70,157 @@ def sale_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return r.parquet(source)
 
 
-def _run(stream: DataFrame, fn: Callable, checkpoint: str, available_now: bool = True, name: str | None = None):
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    q = (w.trigger(availableNow=True) if available_now else w).start()
-    if available_now:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
-    return q
+def _run(stream: DataFrame, add: Callable[[DataFrame, str], None], refresh: Callable[[], None] | None, checkpoint: str,
+         available_now: bool, refresh_every: int):
+    """Run ``add(batch, name)`` for each micro-batch, and ``refresh`` after every
+    ``refresh_every`` of them and at the end.  A batch that is repeated after a
+    stop has the same name as before."""
+    def each(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        add(batch, f"{query}-{number:09d}")
+        if refresh and (number + 1) % refresh_every == 0:
+            refresh()
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if refresh:
+        refresh()
+    return query
 
 
 # ---------------------------------------------------------------- landing with de-duplication
 
-def land_new_records(spark: SparkSession, batch: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
-    """Append the batch's ids that the table does not hold yet; returns the
-    batch's records (one per id)."""
-    recs = _batch_records(batch).withColumn("id_bucket", bucket_of("id", buckets))
-    existing = _read_or_none(spark, table)
-    new = recs if existing is None else recs.join(existing.select("id", "id_bucket"), ["id_bucket", "id"], "left_anti")
-    new.repartition("id_bucket").write.mode("append").partitionBy("id_bucket").parquet(table)
-    return recs
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Records of a sale stream that no earlier micro-batch held, one row per id.
+
+    The ids seen so far are kept in the stream's state store, so a batch looks
+    up only its own.  Within a batch the earliest delivery counts.
+    """
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy("id").agg(
+        *[F.max(c).alias(c) for c in ("parcelid", "logerror", "transactiondate")],
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"),
+    )
+    return seen.where("first_batch = last_batch").drop("first_batch", "last_batch")
 
 
 def stream_land_records(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        buckets: int = BUCKETS):
+                        refresh: Callable[[], None] | None = None, refresh_every: int = 100):
     """Land the feed into an append-only table holding each id once, with its
     first delivery time."""
-    def each(batch: DataFrame, batch_id: int):
-        land_new_records(spark, batch, table, buckets)
+    def land(batch: DataFrame, name: str) -> None:
+        if name in finished_parts(spark, table):
+            # The ids of a repeated batch must still reach the state store.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            add_part(batch, table, name)
 
-    return _run(sale_stream(spark, source, max_files_per_trigger), each, checkpoint, available_now)
+    new = first_deliveries(sale_stream(spark, source, max_files_per_trigger))
+    return _run(new, land, refresh, checkpoint, available_now, refresh_every)
 
 
 def landed_records(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("id", "parcelid", "logerror", "transactiondate", "first_loaded_at")
+    return _read(spark, LANDED, finished_parts(spark, table).values())
+
+
+def _read(spark: SparkSession, schema, paths) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- latest records and snapshot
 
-def merge_latest_records(spark: SparkSession, records: DataFrame, state: str, buckets: int = BUCKETS) -> list[int]:
-    """Merge records into the per-parcel latest-record state.
+def add_deliveries(records: DataFrame, out_dir: str, name: str) -> None:
+    """Note sale records for the next ``merge_changes``.  Only dated ones matter."""
+    version = _newest(finished_parts(records.sparkSession, f"{out_dir}/snapshot"))
+    add_part(sale_records(records).where("transactiondate is not null"), f"{out_dir}/changes-{version}", name)
+
+
+def merge_changes(spark: SparkSession, data_dir: str, out_dir: str, cutoff: dt.date = SALE_CUTOFF) -> None:
+    """Fold the deliveries noted since the last version into a new version of the
+    latest records and of the snapshot, each in files of full size.
 
-    For each parcel: a later date replaces its records, an equal date adds
-    tied records, an earlier date changes nothing, a repeated id changes
-    nothing.  Returns the buckets rewritten.
+    For each parcel a later date replaces its records, an equal date adds tied
+    records, an earlier date and a repeated id change nothing; a latest sale
+    after ``cutoff`` takes the parcel out.  Rows of other parcels are carried
+    over.  Without new deliveries nothing happens.
     """
-    recs = records.select(*RECORD_COLS).where(F.col("transactiondate").isNotNull()) \
-        .withColumn("pbucket", bucket_of("parcelid", buckets))
-    touched = sorted(r["pbucket"] for r in recs.select("pbucket").distinct().collect())  # at most `buckets` numbers
-    if not touched:
-        return []
-    current = _read_or_none(spark, state)
-    both = recs if current is None else recs.unionByName(current.where(F.col("pbucket").isin(touched)).select(*RECORD_COLS, "pbucket"))
-    latest = both.groupBy("parcelid").agg(F.max("transactiondate").alias("transactiondate"))
-    merged = both.join(latest, ["parcelid", "transactiondate"], "left_semi").dropDuplicates(["id"])
-    merged = _stage(merged, state.rsplit("/", 1)[0], "latest_records")
-    _overwrite_partitions(merged, state, "pbucket")
-    return touched
-
-
-def bucketed_parcels(spark: SparkSession, data_dir: str, path: str, buckets: int = BUCKETS) -> DataFrame:
-    """The parcel table partitioned by parcel bucket (written once), so a
-    batch reads only the buckets it touches."""
-    if not _exists(spark, path):
-        props = read_table(spark, data_dir, "properties_2017").withColumn("pbucket", bucket_of("parcelid", buckets))
-        props.write.mode("errorifexists").partitionBy("pbucket").parquet(path)
-    return spark.read.parquet(path)
-
-
-def refresh_snapshot(spark: SparkSession, data_dir: str, state: str, parcels: str, snapshot: str,
-                     touched: list[int], cutoff: dt.date = SALE_CUTOFF, buckets: int = BUCKETS,
-                     lookups=None) -> None:
-    """Rebuild the snapshot rows of the touched buckets from the state."""
-    if not touched:
+    latest, snapshots = (finished_parts(spark, f"{out_dir}/{t}") for t in ("latest_records", "snapshot"))
+    version = _newest(snapshots)
+    changes = finished_parts(spark, f"{out_dir}/changes-{version}")
+    if not changes:
         return
-    st = spark.read.parquet(state).where(F.col("pbucket").isin(touched))
-    latest = st.groupBy("parcelid").agg(F.max("transactiondate").alias("__latest"))
-    st = st.join(latest, "parcelid").where(F.col("__latest") <= F.lit(cutoff)).drop("__latest", "pbucket")
-    props = bucketed_parcels(spark, data_dir, parcels, buckets).where(F.col("pbucket").isin(touched)).drop("pbucket")
-    looks = lookups if lookups is not None else checked_lookups(spark, data_dir)
-    snap = snapshot_from_records(props, st, looks, lookups_checked=True).withColumn("pbucket", bucket_of("parcelid", buckets))
-    # One placeholder row (NULL id) per touched bucket, so a bucket whose
-    # parcels all left the snapshot is still overwritten; readers skip it.
-    marks = spark.createDataFrame([(b,) for b in touched], "pbucket int")
-    marks = marks.select(*[F.lit(None).cast(snap.schema[c].dataType).alias(c) for c in snap.columns if c != "pbucket"], "pbucket")
-    out = _stage(snap.unionByName(marks), snapshot.rsplit("/", 1)[0], "snapshot")
-    _overwrite_partitions(out, snapshot, "pbucket")
+    new = _next(latest, snapshots)
+    added = _read(spark, RECORDS, changes.values())
+    records = latest_sale_records(added.unionByName(_read(spark, RECORDS, [latest[version]] if snapshots else [])))
+    add_part(records.hint("rebalance"), f"{out_dir}/latest_records", new)
 
+    touched = added.select("parcelid").distinct()
+    records = _read(spark, RECORDS, [finished_parts(spark, f"{out_dir}/latest_records")[new]])
+    records = records.where(F.col("transactiondate") <= F.lit(cutoff)).join(touched, "parcelid", "left_semi")
+    rows = snapshot_from_records(read_table(spark, data_dir, "properties_2017"), records, read_lookups(spark, data_dir))
+    if snapshots:
+        others = _read(spark, SNAPSHOT_SCHEMA, [snapshots[version]]).join(touched, "parcelid", "left_anti")
+        rows = rows.unionByName(others)
+    add_part(rows.hint("rebalance"), f"{out_dir}/snapshot", new)
 
-def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    return spark.read.parquet(snapshot).where(F.col("id").isNotNull()).select(*SNAPSHOT_COLUMNS)
 
+def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of the snapshot."""
+    parts = finished_parts(spark, f"{out_dir}/snapshot")
+    return _read(spark, SNAPSHOT_SCHEMA, [parts[_newest(parts)]] if parts else []).select(*SNAPSHOT_COLUMNS)
 
-def stream_snapshot(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                    buckets: int = BUCKETS):
-    """Keep ``<out_dir>/snapshot`` current as sale records stream in under ``source``."""
-    state, parcels, snapshot = f"{out_dir}/latest_records", f"{out_dir}/parcels", f"{out_dir}/snapshot"
-    looks = checked_lookups(spark, data_dir)
-
-    def each(batch: DataFrame, batch_id: int):
-        touched = merge_latest_records(spark, batch, state, buckets)
-        refresh_snapshot(spark, data_dir, state, parcels, snapshot, touched, buckets=buckets, lookups=looks)
 
-    return _run(sale_stream(spark, source, max_files_per_trigger), each, checkpoint, available_now)
+def stream_snapshot(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None, available_now: bool = True, merge_every: int = 100):
+    """Keep the snapshot in ``out_dir`` current as sale records stream in under ``source``."""
+    return _run(sale_stream(spark, source, max_files_per_trigger), lambda batch, name: add_deliveries(batch, out_dir, name),
+                lambda: merge_changes(spark, data_dir, out_dir), checkpoint, available_now, merge_every)
 
 
-def upsert_merge(spark: SparkSession, data_dir: str, out_dir: str, updates: DataFrame,
-                 buckets: int = BUCKETS) -> DataFrame:
-    """Merge a batch of later sale deliveries into the written snapshot, parcel
-    by parcel, and return the updated snapshot.  Repeating a merge is a no-op."""
-    state, parcels, snapshot = f"{out_dir}/latest_records", f"{out_dir}/parcels", f"{out_dir}/snapshot"
-    touched = merge_latest_records(spark, updates, state, buckets)
-    refresh_snapshot(spark, data_dir, state, parcels, snapshot, touched, buckets=buckets)
-    return read_snapshot(spark, snapshot)
+def upsert_merge(spark: SparkSession, data_dir: str, out_dir: str, updates: DataFrame) -> DataFrame:
+    """Merge a batch of sale deliveries into the written snapshot, parcel by
+    parcel, and return the updated snapshot.  Repeating a merge changes no row."""
+    add_deliveries(updates, out_dir, uuid.uuid4().hex)
+    merge_changes(spark, data_dir, out_dir)
+    return read_snapshot(spark, out_dir)
 
 
-def initial_snapshot(spark: SparkSession, data_dir: str, out_dir: str, records: DataFrame,
-                     buckets: int = BUCKETS) -> DataFrame:
-    """Write the state and snapshot tables from an initial set of deliveries."""
-    return upsert_merge(spark, data_dir, out_dir, records, buckets)
+def snapshot_upsert_merge(spark: SparkSession, data_dir: str, split_at: dt.datetime = dt.datetime(2017, 10, 1),
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the snapshot from deliveries loaded before ``split_at``, then merge
+    the later deliveries into it; the result equals a full rebuild."""
+    out = out_dir or f"{work_dir(spark)}/tabprep/upsert-{uuid.uuid4().hex[:12]}"
+    preds = read_table(spark, data_dir, "predictions_2017")
+    upsert_merge(spark, data_dir, out, preds.where(F.col("loaded_at") < F.lit(split_at)))
+    return upsert_merge(spark, data_dir, out, preds.where(F.col("loaded_at") >= F.lit(split_at)))
 
 
 # ---------------------------------------------------------------- monthly counts
 
-def refresh_monthly_counts(spark: SparkSession, records_table: str, result: str, months: list) -> None:
-    if not months:
-        return
-    recs = spark.read.parquet(records_table).where(F.col("transactiondate").isNotNull())
-    recs = recs.withColumn("month", F.trunc("transactiondate", "month")).where(F.col("month").isin(months))
-    agg = recs.groupBy("month").agg(
+def monthly_counts(records: DataFrame) -> DataFrame:
+    """Sales, distinct parcels and mean log error per sale month of records with one row per id."""
+    dated = records.where("transactiondate is not null")
+    return dated.groupBy(F.trunc("transactiondate", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_sales"), F.count_distinct("parcelid").alias("n_parcels"),
         F.avg("logerror").alias("mean_logerror"))
-    agg = _stage(agg.withColumn("m", F.date_format("month", "yyyy-MM")), result.rsplit("/", 1)[0], "monthly")
-    _overwrite_partitions(agg, result, "m")
 
 
 def stream_monthly_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True,
-                          buckets: int = BUCKETS):
-    """Keep ``<out_dir>/monthly`` current: sales, distinct parcels and mean log
-    error per sale month, each record counted once however late it arrives."""
+                          max_files_per_trigger: int | None = None, available_now: bool = True, refresh_every: int = 100):
+    """Keep the monthly counts in ``out_dir`` current, each record counted once
+    in its sale month however late it arrives."""
     records, result = f"{out_dir}/records", f"{out_dir}/monthly"
 
-    def each(batch: DataFrame, batch_id: int):
-        recs = land_new_records(spark, batch, records, buckets)
-        months = [r["m"] for r in recs.where(F.col("transactiondate").isNotNull())
-                  .select(F.trunc("transactiondate", "month").alias("m")).distinct().collect()]
-        refresh_monthly_counts(spark, records, result, months)
+    def refresh() -> None:
+        add_part(monthly_counts(landed_records(spark, records)), result, _next(finished_parts(spark, result)))
 
-    return _run(sale_stream(spark, source, max_files_per_trigger), each, checkpoint, available_now)
+    return stream_land_records(spark, source, records, checkpoint, max_files_per_trigger, available_now, refresh, refresh_every)
 
 
 def read_monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/monthly").select("month", "n_sales", "n_parcels", "mean_logerror")
-
-
-def snapshot_upsert_merge(spark: SparkSession, data_dir: str, split_at: dt.datetime = dt.datetime(2017, 10, 1),
-                          out_dir: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Write the snapshot from deliveries loaded before ``split_at``, then merge
-    the later deliveries into it in place; the result equals a full rebuild."""
-    import uuid
-
-    from tabprep.session import work_dir
-
-    out = out_dir or f"{work_dir(spark)}/tabprep/upsert-{uuid.uuid4().hex[:12]}"
-    preds = read_table(spark, data_dir, "predictions_2017")
-    if buckets is None:
-        buckets = buckets_for(preds.count())
-    initial_snapshot(spark, data_dir, out, preds.where(F.col("loaded_at") < F.lit(split_at)), buckets)
-    return upsert_merge(spark, data_dir, out, preds.where(F.col("loaded_at") >= F.lit(split_at)), buckets)
+    parts = finished_parts(spark, f"{out_dir}/monthly")
+    return _read(spark, MONTHLY, [parts[_newest(parts)]] if parts else [])
