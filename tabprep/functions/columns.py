@@ -60,6 +60,12 @@ def string_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in skip]
 
 
+def category_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """Columns whose values are names: text, and whatever is tagged categorical."""
+    text = string_columns(df, exclude)
+    return [c for c in df.columns if c in text or (field_role(df, c) == CATEGORICAL and c not in set(exclude))]
+
+
 def value(df: DataFrame, name: str) -> Column:
     """The column as DOUBLE with NaN turned into NULL (missing)."""
     c = qcol(name)

@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 
 from tabprep.functions.binning import bin_right_closed, binned_long, value_count_edges
 from tabprep.functions.columns import (
+    category_columns,
     is_floating,
     join_null_safe,
     numeric_columns,
     qcol,
-    string_columns,
     unpivot_values,
     value,
 )
@@ -94,7 +94,7 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     One shuffle for all columns: ``(column_name, value)`` pairs are counted
     with map-side combining, so a value held by most rows costs one row per task.
     """
-    cols = list(columns) if columns is not None else string_columns(df)
+    cols = list(columns) if columns is not None else category_columns(df)
     arr = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("value")) for c in cols])
     long = df.select(F.inline(arr)).where(F.col("value").isNotNull())
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -209,8 +209,9 @@ def summarize(df: DataFrame, key: str | Sequence[str], head_rows: int = 3, bins:
     """One-call overview as a long table ``(section, column_name, item, value)``.
 
     Sections: ``head`` (first rows by key), ``info`` (type and non-null count),
-    ``describe`` (numeric statistics), ``value_counts`` (text columns),
-    ``binned_counts`` (numeric columns, equal-width right-closed bins),
+    ``describe`` (numeric statistics), ``value_counts`` (text columns and those
+    tagged categorical), ``binned_counts`` (other numeric columns, equal-width
+    bins named by their edges, empty ones included),
     ``missing_by_column`` and ``missing_by_row`` (rows grouped by how many
     columns they miss).  Values are rendered as text.
 
@@ -237,7 +238,7 @@ def summarize(df: DataFrame, key: str | Sequence[str], head_rows: int = 3, bins:
         rows.append(("missing_by_column", f.name, "percent_missing", str(100.0 * miss / total) if total else None))
         rows.append(("info", f.name, "data_type", f.dataType.simpleString()))
         rows.append(("info", f.name, "non_null", str(total - miss)))
-    num = numeric_columns(df, exclude=keys)
+    num = numeric_columns(df, exclude=keys, include_categorical=False)
     if num:
         stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
         d = describe(df, num).collect()
@@ -248,10 +249,12 @@ def summarize(df: DataFrame, key: str | Sequence[str], head_rows: int = 3, bins:
             if r["min"] is not None:
                 edges[r.column_name] = value_count_edges(r["min"], r["max"], bins)
         if edges:
-            b = binned_long(df, list(edges), edges, "right").groupBy("column_name", "bin").count()
-            parts.append(b.select(F.lit("binned_counts").alias("section"), "column_name",
-                                  F.col("bin").cast("string").alias("item"), F.col("count").cast("string").alias("value")))
-    txt = string_columns(df, exclude=keys)
+            names = [(c, i + 1, f"({x[i]}, {x[i + 1]}]") for c, x in edges.items() for i in range(bins)]
+            counts = binned_long(df, list(edges), edges, "right").groupBy("column_name", "bin").count()
+            b = spark.createDataFrame(names, "column_name string, bin int, item string").join(counts, ["column_name", "bin"], "left")
+            parts.append(b.select(F.lit("binned_counts").alias("section"), "column_name", "item",
+                                  F.coalesce("count", F.lit(0)).cast("string").alias("value")))
+    txt = category_columns(df, exclude=keys)
     if txt:
         vc = value_counts(df, txt)
         parts.append(vc.select(F.lit("value_counts").alias("section"), "column_name", F.col("value").alias("item"),

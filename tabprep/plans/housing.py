@@ -30,6 +30,8 @@ BOX_COLUMNS = ["bedrooms", "bathrooms", "area", "tax_value", "taxamount"]
 OUTLIER_COLUMNS = ["bedrooms", "bathrooms", "area", "tax_value"]
 OLS_FEATURES = ["area", "bedrooms", "bathrooms"]
 SELECTION_FEATURES = ["bedrooms", "bathrooms", "area", "year_built", "lotsizesquarefeet"]
+# Numbers that name a thing rather than measure it.
+CATEGORIES = ["fips", "year_built"]
 SPLIT_SEED = 123
 
 
@@ -320,7 +322,7 @@ def year_built_decade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.summarize(housing_snapshot(spark, data_dir), "id")
+    return profile.summarize(mark_categorical(housing_snapshot(spark, data_dir), CATEGORIES), "id")
 
 
 # ---------------------------------------------------------------- cleaning
@@ -352,7 +354,7 @@ def clean_dedup(snap: DataFrame, side_dir: str | None = None) -> DataFrame:
     cleaning are written there.
     """
     if side_dir:
-        _write_side(lambda: profile.summarize(snap, "id"), f"{side_dir}/summary")
+        _write_side(lambda: profile.summarize(mark_categorical(snap, CATEGORIES), "id"), f"{side_dir}/summary")
         _write_side(lambda: profile.missing_value_summary(snap), f"{side_dir}/missing_by_column")
         _write_side(lambda: profile.nulls_by_row(snap, "id", sort=False), f"{side_dir}/missing_by_row")
     return clean.drop_duplicates(clean.handle_missing_values(snap, 0.5, 0.5))
@@ -369,7 +371,7 @@ def explore_cleanup(snap: DataFrame) -> DataFrame:
 
 
 def _histogram_columns(df: DataFrame) -> list[str]:
-    return numeric_columns(df, exclude=["id", "parcelid", "fips", "year_built"])
+    return numeric_columns(mark_categorical(df, CATEGORIES), exclude=["id", "parcelid"], include_categorical=False)
 
 
 def explore_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +417,7 @@ def prepare_with_impute(snap: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFr
     kept = clean.remove_outliers(snap, OUTLIER_COLUMNS, 1.5)
     split = add_split(kept, "id", seed)
     imputer = clean.MedianImputer.fit(split.where(F.col("split") == "train"), ["year_built"])
-    out = mark_categorical(imputer.transform(split), ["fips", "year_built"])
+    out = mark_categorical(imputer.transform(split), CATEGORIES)
     return out, imputer
 
 
@@ -438,7 +440,7 @@ def housing_prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         med = spark.createDataFrame([(c, m) for c, m in state["imputer"].medians.items()], "column_name string, median double")
         _write_side(med, table_path(spark, "housing_year_built_median", *inputs))
     cols = snap.columns + ["split"]
-    return mark_categorical(df.select(*cols), ["fips", "year_built"])
+    return mark_categorical(df.select(*cols), CATEGORIES)
 
 
 def housing_scaled_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions import quantiles as Q
 from tabprep.functions.binning import cut
+from tabprep.functions.columns import mark_categorical
 from tabprep.functions.distributions import t_two_sided_p
 from tabprep.functions.split import split_label
 from tabprep.operators import clean, distributions, profile, regression, stats
@@ -286,3 +287,12 @@ def test_split_sizes_and_residual_grid(spark, sf):
         assert abs(sizes[name].share - share) < 0.03
     grid = housing.tax_value_residual_bins(spark, sf)
     assert grid.agg(F.sum("n")).first()[0] == housing.tax_value_residuals(spark, sf).count()
+
+
+def test_summary_names_bins_and_counts_categories(spark):
+    df = spark.createDataFrame([(i, float(i % 2 * 10), i % 3, None) for i in range(12)], "id long, x double, code int, t string")
+    rows = profile.summarize(mark_categorical(df, ["code"]), "id", bins=2).collect()
+    part = lambda name: {(r.column_name, r.item): r.value for r in rows if r.section == name}
+    assert part("binned_counts") == {("x", "(-0.01, 5.0]"): "6", ("x", "(5.0, 10.0]"): "6"}
+    assert part("value_counts") == {("code", str(k)): "4" for k in range(3)}
+    assert "code" not in {c for c, _ in part("describe")} and part("missing_by_column")["t", "num_missing"] == "12"
