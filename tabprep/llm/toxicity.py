@@ -1,16 +1,17 @@
 """Toxicity of texts, scored by a weighted grammar over clauses.
 
 The words that matter are classes of the grammar: insults, threats, targets
-(who is meant), negation and reported speech.  A transducer reads a clause
-from left to right and gives it a weight: an insult counts by what the labelled
-texts say about it, more beside a target, less behind a negation or inside
-reported speech.  A text is scored from its clauses by a logistic model fitted to labelled texts.
+(who is meant), negation and reported speech.  A transducer reads a clause on
+both sides of a match and gives it a weight: an insult counts by what the
+labelled texts say about it, more beside a target, less behind a negation or
+inside reported speech; a threat counts if someone is its object.  A text is scored from its clauses by a logistic model fitted to labelled texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -28,13 +29,34 @@ INSULTS = (
 ).split()
 THREATS = "kill murder hurt stab shoot strangle töten umbringen tuer frapper matar golpear".split()
 TARGETS = set("you your yours u he she they them him her du dich ihr euch tu vous toi tú usted ustedes".split())
+# Whom a threat behind which they stand is meant for.
+OBJECTS = set(
+    "you u your yourself yourselves him her them dich dir euch ihn ihm dein deine deinen eure euren "
+    "te toi vous ton ta tes ti tu tus usted ustedes".split()
+)
+# Behind these a target is no object of the verb ("shoot a film about you"), nor is it before those ("and you will").
+OTHER_ROLES = set(
+    "about for with to from by than like if when while because before after until as that what how "
+    "für mit über wenn weil dass pour avec si quand que para con por cuando".split()
+)
+OWN_VERBS = set("will can could would should are were have had do did must may might know".split())
+# Objects that come before the verb: anywhere, or as the last word before it.
+EARLY_OBJECTS = set("dich dir euch ihn te os".split())
+LAST_OBJECTS = set("vous le la les lui".split())
+#: An object written in one word with the verb.
+JOINED_OBJECT = re.compile(r"[ae]r(?:te|os|l[aeo]s?)$")
+PASSIVE = {"be", "get"}
+#: Other words that begin like a threat.
+HARMLESS = ("stabl", "stabil")
 NEGATIONS = set("not never no isn't aren't wasn't don't without nicht kein keine nie pas jamais nunca".split())
 REPORTS = set("said says called wrote quoted quote alleged claims sagte schrieb dit écrit dijo escribió".split())
 
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;\n]")
-#: Words before a matched one that the transducer remembers.
+#: Words on each side of a matched one that change its weight.
 REACH = 5
+#: Least weight of a threat with an object.
+THREAT = 3.0
 
 
 @dataclass
@@ -47,51 +69,85 @@ class Grammar:
     def automaton(self):
         a = ahocorasick.Automaton()
         for s, w in self.stems.items():
-            a.add_word(s, (len(s), w))
+            a.add_word(s, (len(s), w, False))
         for s in THREATS:
-            a.add_word(s, (len(s), 0.0))
+            a.add_word(s, (len(s), self.stems.get(s, 0.0), True))
         a.make_automaton()
         return a
 
 
-def clause_weight(before: list[str], weight: float) -> float:
-    """Weight of a matched word given the words before it in its clause, nearest last.
+def clause_weight(before: list[str], weight: float, after: list[str] = (), threatened: bool = False) -> float:
+    """Weight of a matched word given the words on both sides of it in its clause.
 
-    A weight of 0 marks a threat, which counts only towards a target.
+    ``threatened`` tells a threat that has an object.
     """
-    near = before[-REACH:]
-    aimed = any(w in TARGETS for w in near)
-    if weight == 0.0:
-        weight = 3.0 if aimed else 0.0
-    elif aimed:
+    near = [*before[-REACH:], *after[:REACH]]
+    if any(w in TARGETS for w in near):
         weight *= 1.25
-    if any(w in NEGATIONS for w in near[-3:]):
+    if threatened:
+        weight = max(weight, THREAT)
+    if any(w in NEGATIONS for w in before[-3:]):
         weight *= 0.4
     if any(w in REPORTS for w in near):
         weight *= 0.5
     return weight
 
 
+class Clause:
+    """The words of a clause, and where objects of a threat stand among them."""
+
+    def __init__(self, text: str, begin: int, end: int):
+        found = list(TOKEN.finditer(text, begin, end))
+        self.starts = [m.start() for m in found]
+        self.words = w = [m[0] for m in found]
+        self.first_early = next((i for i, x in enumerate(w) if x in EARLY_OBJECTS), len(w))
+        self.last_object = next((i for i in range(len(w) - 1, 0, -1) if self._is_object(i)), -1)
+
+    def _is_object(self, i: int) -> bool:
+        w = self.words
+        return w[i] in OBJECTS and w[i - 1] not in OTHER_ROLES and (i + 1 == len(w) or w[i + 1] not in OWN_VERBS)
+
+    def threatened(self, i: int) -> bool:
+        """Whether word ``i``, a threat, has an object."""
+        w = self.words
+        if w[i].startswith(HARMLESS):
+            return False
+        if self.last_object > i or self.first_early < i or JOINED_OBJECT.search(w[i]):
+            return True
+        before = w[max(0, i - REACH) : i]
+        return before[-1:] != [] and (
+            before[-1] in LAST_OBJECTS or any(x in PASSIVE for x in before[-2:]) and any(x in TARGETS for x in before)
+        )
+
+    def weight(self, start: int, weight: float, threat: bool) -> float:
+        """Weight of the matched word that starts at ``start`` in the text."""
+        i = bisect_right(self.starts, start) - 1
+        w = self.words
+        return clause_weight(w[max(0, i - REACH) : i], weight, w[i + 1 : i + 1 + REACH], threat and self.threatened(i))
+
+
 def features(text: str | None, automaton) -> tuple[float, float, float]:
     """Of a text: the heaviest clause, the sum over clauses, and the sum per 100 words, all damped."""
     low = (text or "").lower()
-    found: dict[int, float] = {}
-    for end, (size, weight) in automaton.iter(low):
+    found: dict[int, tuple[float, bool]] = {}
+    for end, (size, weight, threat) in automaton.iter(low):
         start = end - size + 1
         if start == 0 or not low[start - 1].isalpha():
-            found[start] = max(found.get(start, -9.0), weight)
+            known = found.get(start, (-9.0, False))
+            found[start] = max(known[0], weight), known[1] or threat
     if not found:
         return 0.0, 0.0, 0.0
-    clauses: dict[int, float] = {}
-    for start, weight in found.items():
-        context = low[max(0, start - 80) : start]
-        cuts = [m.end() for m in CLAUSE_END.finditer(context)]
-        begin = cuts[-1] if cuts else 0
-        clause = start - len(context) + begin if cuts else start // 80
-        clauses[clause] = clauses.get(clause, 0.0) + clause_weight(TOKEN.findall(context[begin:]), weight)
-    total = sum(clauses.values())
+    cuts = [0, *(m.end() for m in CLAUSE_END.finditer(low)), len(low)]
+    weights: dict[int, float] = {}
+    clauses: dict[int, Clause] = {}
+    for start, (weight, threat) in found.items():
+        k = bisect_right(cuts, start)
+        if k not in clauses:
+            clauses[k] = Clause(low, cuts[k - 1], cuts[k])
+        weights[k] = weights.get(k, 0.0) + clauses[k].weight(start, weight, threat)
+    total = sum(weights.values())
     signed = lambda x: math.copysign(math.log1p(abs(x)), x)
-    return signed(max(clauses.values())), signed(total), signed(500 * total / len(low))
+    return signed(max(weights.values())), signed(total), signed(500 * total / len(low))
 
 
 def probability(x: np.ndarray, coefficients) -> np.ndarray:

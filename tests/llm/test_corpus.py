@@ -160,6 +160,21 @@ def test_toxicity_on_texts_not_seen_in_fitting(spark):
     assert toxicity.clause_weight(["you", "are", "not"], 2.0) < toxicity.clause_weight(["you", "are"], 2.0)
 
 
+def test_threats_count_towards_their_object():
+    """The sentences are made up for the test."""
+    automaton = toxicity.Grammar({}).automaton()
+    heaviest = lambda text, a=automaton: toxicity.features(text, a)[0]
+    for text in ["I will kill you", "We will hurt every single one of you people", "Ich werde dich morgen umbringen", "Je vais te tuer",
+                 "Je vais vous tuer", "Voy a matarte", "They should be shot. You will be murdered"]:
+        assert heaviest(text) > 1, text
+    for text in ["he will shoot a film", "They shoot a film about you", "He will shoot a film and you will like it", "You have a stable job",
+                 "He will shoot a film. You know"]:
+        assert heaviest(text) == 0, text
+    learned = toxicity.Grammar({"kill": 4.0}).automaton()
+    assert heaviest("kill", learned) > 1 and heaviest("I will kill you", learned) > heaviest("I will kill you")
+    assert heaviest("idiot that you are", toxicity.Grammar({"idiot": 2.5}).automaton()) > heaviest("idiot", toxicity.Grammar({"idiot": 2.5}).automaton())
+
+
 def test_licences(spark):
     rows = [(0, f"{prose(9, 1)}\nReleased under the MIT License."), (1, "He lost his driving license."), (2, None), (3, ""),
             (4, "Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.")]
