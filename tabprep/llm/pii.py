@@ -43,19 +43,28 @@ LOOK_ALIKES = {
 NUMBERS = "zero one two three four five six seven eight nine".split()
 NUMBER = "|".join(NUMBERS)
 TOP_DOMAINS = "com|org|net|edu|gov|io|info"
+COUNTRIES = (
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck "
+    "cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq "
+    "gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls "
+    "lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg "
+    "ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj "
+    "tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"
+).split()
+# Many of them are words too: "at home.It rained" and "at the dot in the middle" hold no address.
+COUNTRY = "(?-i:" + "|".join(COUNTRIES + [c.upper() for c in COUNTRIES]) + ")"
+NO_HOST = "(?:the|a|an|this|that|each|every|my|your|his|her|its|our|their) "
+HOST = r"[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4}(?: dot |\.)"
 
 #: Each transducer: a pattern and what a match is replaced by.
 REWRITES = [
     (re.compile(r"(?i) ?[(\[{<] ?(?:at|@) ?[)\]}>] ?"), lambda m: "@"),
     (re.compile(r"(?i) ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?"), lambda m: "."),
-    (re.compile(rf"(?i) at (?=[a-z0-9-]{{1,63}}(?:(?: dot |\.)[a-z0-9-]{{1,63}}){{0,4}}(?: dot |\.)(?:{TOP_DOMAINS})\b)"),
-     lambda m: "@"),
+    (re.compile(rf"(?i) at (?={HOST}(?:{TOP_DOMAINS})\b|(?!{NO_HOST}){HOST}{COUNTRY}\b)"), lambda m: "@"),
     (re.compile(r"(?i) dot (?=[a-z0-9])"), lambda m: "."),
     (re.compile(r"(?i)\bplus (?=[0-9]|(?:" + NUMBER + r")\b)"), lambda m: "+"),
     (re.compile(rf"(?i)\b({NUMBER})\b(?:[ -](?=(?:{NUMBER})\b))?"), lambda m: str(NUMBERS.index(m[1].lower()))),
 ]
-#: What a text must hold for a rewrite to matter.
-DISGUISE = re.compile(r"[ Ͱ-￿]|(?i: dot |[(\[{<] ?(?:at|dot|@|\.) ?[)\]}>]|\b(?:" + NUMBER + r")[ -](?:" + NUMBER + r")\b)")
 
 
 def _plain_table() -> dict[int, str]:
@@ -162,10 +171,10 @@ def find_all(text: str | None) -> list[tuple[str, int, int, bool]]:
     text = text or ""
     plain = find_plain(text)
     found = [(*x, False) for x in plain]
-    if DISGUISE.search(text):
-        new = Rewritten(text)
-        for pattern, replace in REWRITES:
-            new.apply(pattern, replace)
+    new = Rewritten(text)
+    for pattern, replace in REWRITES:
+        new.apply(pattern, replace)
+    if new.changed or new.layers:
         for kind, start, end in find_plain(new.text):
             a, b, rewritten = new.source(start, end)
             if rewritten and not any(x <= a and b <= y for _, x, y in plain):

@@ -49,9 +49,17 @@ def test_personal_data_plain_and_disguised():
         ("é write ann [at] mail (dot) com ok", "email", "ann [at] mail (dot) com"),
         ("call plus one five five five one two three four five six", "phone", "plus one five five five one two three four five six"),
         ("at ann at mail dot org today", "email", "ann at mail dot org"),
+        ("ann at mail.com", "email", "ann at mail.com"),
+        ("ruf plus 44 20 7946 0958 an", "phone", "plus 44 20 7946 0958"),
+        ("call +44 20 79 four 6 0958", "phone", "+44 20 79 four 6 0958"),
+        ("from 10.0.0.\U0001d7d1 today", "ip", "10.0.0.\U0001d7d1"),
+        ("schreib ann at firma dot de bitte", "email", "ann at firma dot de"),
+        ("ann at mail.firma.co.uk", "email", "ann at mail.firma.co.uk"),
+        ("scrivi a ann at ditta dot it", "email", "ann at ditta dot it"),
     ]:
         assert [(k, text[a:b], d) for k, a, b, d in pii.find_all(text)] == [(kind, part, True)]
     assert pii.find_all("look at the dot in the middle of one two three") == [] == pii.find_all(None)
+    assert pii.find_all("We were at home.It rained.") == []
 
 
 def test_personal_data_matches_plain_patterns():
