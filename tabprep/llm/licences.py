@@ -1,16 +1,18 @@
 """Licence notices in texts, by family.
 
-A paragraph that speaks of rights or licences is classified by logistic
-regression over its word n-grams.  The classes are families of licences and
-"unknown", which is trained on other paragraphs and on such talk that grants
+A line that speaks of rights or licences, or the lines around it over which a
+notice is wrapped, is classified by logistic regression over its word n-grams.  The classes are families of licences and
+"unknown", which is trained on other lines and on such talk that grants
 nothing.  A temperature fitted to examples that training didn't see makes the
-probabilities honest.  A prediction counts only if the paragraph also shares
+probabilities honest.  A prediction counts only if the lines also share
 enough n-grams with a notice of the family.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,52 +28,87 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Released under the Apache 2.0 license.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Lizenziert unter der Apache-Lizenz, Version 2.0.",
+        "Publié sous la licence Apache, version 2.0.",
+        "Publicado bajo la licencia Apache, versión 2.0.",
     ],
     "mit": [
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "Veröffentlicht unter der MIT-Lizenz.",
+        "Publié sous la licence MIT.",
+        "Publicado bajo la licencia MIT.",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GPL v3 license.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Lizenziert unter der GNU General Public License, Version 3.",
+        "Publié sous la licence publique générale GNU, version 3.",
+        "Publicado bajo la Licencia Pública General de GNU, versión 3.",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "SPDX-License-Identifier: LGPL-2.1-only",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Lizenziert unter der GNU Lesser General Public License, Version 2.1.",
+        "Publié sous la licence publique générale limitée GNU, version 2.1.",
+        "Publicado bajo la Licencia Pública General Reducida de GNU, versión 2.1.",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Licensed under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "Veröffentlicht unter der BSD-Lizenz.",
+        "Publié sous la licence BSD.",
+        "Publicado bajo la licencia BSD.",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "Lizenziert unter der Mozilla Public License, Version 2.0.",
+        "Publié sous la licence publique Mozilla, version 2.0.",
+        "Publicado bajo la Licencia Pública de Mozilla, versión 2.0.",
     ],
     "cc_by": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz.",
+        "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution 4.0 International.",
+        "Esta obra está bajo una licencia Creative Commons Atribución 4.0 Internacional.",
     ],
     "cc_by_sa": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung - Weitergabe unter gleichen Bedingungen 4.0 International Lizenz.",
+        "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution - Partage dans les mêmes conditions 4.0 International.",
+        "Esta obra está bajo una licencia Creative Commons Atribución-CompartirIgual 4.0 Internacional.",
     ],
     "cc_by_nc": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung - Nicht kommerziell 4.0 International Lizenz.",
+        "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution - Pas d'utilisation commerciale 4.0 International.",
+        "Esta obra está bajo una licencia Creative Commons Atribución-NoComercial 4.0 Internacional.",
     ],
     "public_domain": [
         "This work has been released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights under CC0 1.0.",
+        "Dieses Werk ist gemeinfrei.",
+        "Cette œuvre est dans le domaine public.",
+        "Esta obra es de dominio público.",
     ],
     "all_rights_reserved": [
         "All rights reserved.",
         "Copyright 2020 Example Inc. All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without permission.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+        "Reservados todos los derechos.",
     ],
 }
 # Talk of licences and rights that grants nothing.
@@ -81,11 +118,18 @@ OTHER_TALK = [
     "The court discussed copyright law in general.", "A fishing license costs ten dollars.",
     "Which license should I choose for my project?", "The public domain is an interesting concept.",
     "The city licensed the new restaurant last week.", "Copyright disputes are common in music.",
+    "Er hat seine Lizenz als Pilot verloren.", "Das Urheberrecht ist ein weites Feld.", "Il a perdu sa licence de pêche.",
+    "Elle prépare une licence de lettres.", "Perdió su licencia de conducir.", "La licencia de obras cuesta cien euros.",
 ]
-#: Every notice has one of these, so other paragraphs needn't be looked at.
-CUE = r"(?i)licen[sc]|copyright|permission is|redistribut|public domain|rights reserved"
+#: Every notice has one of these, maybe across the end of a line, so other texts needn't be looked at.
+CUE = (
+    r"(?i)li[cz]en[scz]|copyright|permission\W+is|redistribut|public\W+domain|rights\W+reserved|rechte\W+vorbehalten|gemeinfrei|urheberrecht"
+    r"|droits\W+r.serv|domaine\W+public|derechos\W+reservad|reservados\W+todos|dominio\W+p.blico"
+)
 UNKNOWN = "unknown"
-TOKEN = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
+TOKEN = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)?")
+#: A wrapped notice is looked for among so many words on each side of a line, more than any notice above has.
+AROUND = 60
 
 
 def grams(text: str) -> set[str]:
@@ -150,14 +194,68 @@ class Classifier:
         sure = family != UNKNOWN and p[k] >= min_probability and shared >= min_shared
         return (family, float(p[k])) if sure else (UNKNOWN, float(p[-1]))
 
+    def wrapped(self, lines: list[str], i: int, taken: set[int], min_shared: float = 0.6) -> tuple[int, int, str, float] | None:
+        """A notice wrapped over line ``i`` and its neighbours: first line, last line, family, probability.
+
+        Lines without a word and lines in ``taken`` end the search.
+        """
+
+        def reach(step: int) -> int:
+            at, seen = i, 0
+            while seen < AROUND and 0 <= at + step < len(lines) and at + step not in taken and (n := len(TOKEN.findall(lines[at + step]))):
+                at, seen = at + step, seen + n
+            return at
+
+        first, last = reach(-1), reach(1)
+        if first == last:
+            return None
+        near = grams("\n".join(lines[first : last + 1]))
+        likely = sorted(((len(near & t) / len(t), k) for k, (_, t) in enumerate(self.templates)), reverse=True)
+        for share, k in likely:
+            if share < min_shared:
+                break
+            t = self.templates[k][1]
+            held = lambda a, b, t=t: len(grams("\n".join(lines[a : b + 1])) & t)
+            a, b, full = first, last, len(near & t)
+            while a < b and held(a + 1, b) == full:
+                a += 1
+            while a < b and held(a, b - 1) == full:
+                b -= 1
+            if a <= i <= b:
+                family, p = self.classify("\n".join(lines[a : b + 1]), min_shared=min_shared)
+                if family != UNKNOWN:
+                    return a, b, family, p
+        return None
+
+    def notices(self, text: str) -> tuple[list[tuple[int, str, float]], int]:
+        """First line, family and probability of each notice, and how many other lines speak of licences."""
+        lines = text.split("\n")
+        ends = list(accumulate(len(x) + 1 for x in lines))
+        cues = sorted({bisect_right(ends, m.start()) for m in re.finditer(CUE, text)})
+        found = [(i, *c) for i in cues if (c := self.classify(lines[i]))[0] != UNKNOWN]
+        taken = {i for i, _, _ in found}
+        rest, spread = [i for i in cues if i not in taken], set()
+        for i in rest:
+            if i not in taken and (w := self.wrapped(lines, i, taken)):
+                found.append((w[0], *w[2:]))
+                taken.update(range(w[0], w[1] + 1))
+                spread.update(w[:2])
+        # What else stands in the paragraph of a wrapped notice belongs to it.
+        for step in (-1, 1):
+            for i in list(spread):
+                while 0 <= i + step < len(lines) and TOKEN.search(lines[i + step]):
+                    i += step
+                    taken.add(i)
+        return sorted(found), sum(i not in taken for i in rest)
+
 
 def find_licences(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """Licence notices of each row of ``docs`` (``doc_id, text``).
 
     Returns ``doc_id, families`` (found families, sorted), ``notices`` (an array
     of ``paragraph`` number, ``family``, ``probability``) and ``n_unknown``
-    (paragraphs that speak of licences but fit no family).  A paragraph is a
-    line.  Null and empty texts have none.  The class of other paragraphs is
+    (lines that speak of licences but fit no family).  A notice may be wrapped
+    over several lines; ``paragraph`` is the first of them.  Null and empty texts have none.  The class of other paragraphs is
     trained on the first lines of at most ``sample_rows`` texts.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
@@ -169,10 +267,10 @@ def find_licences(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     def scan(batches):
         for b in batches:
             found, unknown = [], []
-            for paragraphs in b["paragraphs"].to_pylist():
-                each = [(p["i"], *model.classify(p["text"])) for p in paragraphs]
-                found.append([{"paragraph": i, "family": f, "probability": q} for i, f, q in each if f != UNKNOWN])
-                unknown.append(len(each) - len(found[-1]))
+            for text in b["text"].to_pylist():
+                each, others = model.notices(text) if text else ([], 0)
+                found.append([{"paragraph": i, "family": f, "probability": q} for i, f, q in each])
+                unknown.append(others)
             families = [sorted({n["family"] for n in x}) for x in found]
             notice = pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64())])
             yield pa.RecordBatch.from_arrays(
@@ -180,12 +278,9 @@ def find_licences(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
                 ["doc_id", "families", "notices", "n_unknown"],
             )
 
-    numbered = F.transform(lines, lambda x, i: F.struct(i.cast("int").alias("i"), x.alias("text")))
-    some = F.when(
-        F.regexp_like("text", F.lit(CUE)), F.filter(numbered, lambda x: F.regexp_like(x["text"], F.lit(CUE)))
-    ).otherwise(F.array().cast("array<struct<i:int,text:string>>"))
+    some = F.when(F.regexp_like("text", F.lit(CUE)), F.col("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", some.alias("paragraphs")).mapInArrow(
+    return docs.select("doc_id", some.alias("text")).mapInArrow(
         scan,
         f"doc_id {kind}, families array<string>, notices array<struct<paragraph:int,family:string,probability:double>>, n_unknown long",
     )

@@ -191,6 +191,25 @@ def test_licences(spark):
     assert got[1].n_unknown == 1 and got[0].notices[0].paragraph == 1
 
 
+def test_wrapped_and_foreign_licence_notices():
+    model = licences.Classifier([prose(12, i) for i in range(200)])
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    lgpl = gpl.replace("program", "library").replace("General", "Lesser General")
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    for text, family in [(gpl, "gpl"), (lgpl, "lgpl"), (bsd, "bsd"), ("This work is in all. All rights\nreserved.", "all_rights_reserved"),
+                         ("Alle Rechte vorbehalten.", "all_rights_reserved"), ("Tous droits réservés.", "all_rights_reserved"),
+                         ("Publicado bajo la licencia MIT.", "mit"), ("Dieses Werk ist gemeinfrei.", "public_domain")]:
+        found, unknown = model.notices(f"{prose(9, 1)}\n\n{text}\n\n{prose(9, 2)}")
+        assert [(i, f) for i, f, _ in found] == [(2, family)] and unknown == 0, (text, found, unknown)
+        assert [f for _, f, _ in model.notices(f"{prose(9, 1)}\n{text}\n{prose(9, 2)}")[0]] == [family], text
+    assert model.notices("Er hat seine Lizenz verloren.\nAlle Rechte vorbehalten.")[1] == 1
+
+
 def test_embeddings_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE", 16)
     rng = np.random.default_rng(2)
