@@ -1,9 +1,9 @@
 """Removal of passages of several lines that occur in more than one place.
 
-Each text is cut into chunks of whole lines.  A chunk ends after a line where
-the rolling hash of the last lines is lower than one line before and after, so
-the cuts depend on nearby lines only: a passage pasted elsewhere is cut at the
-same lines, wherever it starts.  Of all chunks with the same bytes the first one stays.
+A text is seen as lines with the blank ones behind them.  Every two neighbours
+are looked up among those of all texts; where the same bytes stand earlier,
+both go.  So a passage of two lines or more is removed up to its ends, whatever
+stands around it.  The first place of every line stays.
 """
 
 from __future__ import annotations
@@ -11,53 +11,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.common import durable, let, read
+from tabprep.llm.common import WORD, durable, let, read
 
-#: Lines that the rolling hash covers.
-SPAN = 2
-
-CHUNKS = "array<struct<text:string,lines:int>>"
+CHUNKS = "array<struct<text:string,line:string,lines:int>>"
 
 
 def line_chunks(text: Column) -> Column:
-    """The chunks of a text in order, as an array of ``text, lines``.
+    """The chunks of a text in order, as an array of ``text, line, lines``.
 
-    Joined by newlines they give the text back.  A chunk has two lines at
-    least, unless the text has only one.  Null gives an empty array.
+    A chunk is a line with a word (``line``) and the blank lines behind it; blank
+    lines at the start of a text form one of their own.  Joined by newlines the
+    chunks give the text back.  Null gives an empty array.
     """
 
-    def rolled(h):
-        return F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i - k) for k in range(1, SPAN)]))
-
-    def ends(r):
-        last = F.size(r) - 1
-        low = lambda i: (F.get(r, i) < F.get(r, i - 1)) & (F.get(r, i) < F.get(r, i + 1))
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & (i < last - 1) & low(i)))
-
     def chunks(x):
-        def chunk(e):
-            start = lambda i: F.when(i > 0, F.get(e, i - 1) + 1).otherwise(0)
-            piece = lambda a, b: F.struct(
-                F.array_join(F.slice(x, a + 1, b - a + 1), "\n").alias("text"), (b - a + 1).cast("int").alias("lines")
-            )
-            return F.transform(e, lambda end, i: piece(start(i), end))
+        full = F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda i: (i == 0) | F.regexp_like(F.get(x, i), F.lit(WORD)))
+
+        def chunk(starts):
+            size = lambda a, i: F.coalesce(F.get(starts, i + 1), F.size(x)) - a
+            return F.transform(starts, lambda a, i: F.struct(
+                F.array_join(F.slice(x, a + 1, size(a, i)), "\n").alias("text"), F.get(x, a).alias("line"), size(a, i).alias("lines")
+            ))
 
-        return let(let(let(F.transform(x, lambda line: F.xxhash64(line)), rolled), ends), chunk)
+        return let(full, chunk)
 
     found = let(F.split(F.coalesce(text, F.lit("")), "\n", -1), chunks)
     return F.when(text.isNotNull(), found).otherwise(F.array().cast(CHUNKS))
 
 
+def _pair(chunks: Column, i: Column) -> Column:
+    """Text of chunk ``i`` and the line behind it; null for the last chunk."""
+    return F.concat(F.get(chunks, i)["text"], F.lit("\n"), F.get(chunks, i + 1)["line"])
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places whose chunk has the hash of an earlier one, with that one's text.
+    """Places where two neighbouring chunks have the hash of an earlier pair, with that one's text.
 
-    Returns ``doc_id, places``: an array of ``place`` (the chunk's number in
-    the text) and ``text`` (the first chunk with this hash).  Earlier means a
-    lower ``doc_id`` (null first) or an earlier place in the text.
+    Returns ``doc_id, places``: an array of ``place`` (the number of the pair's
+    first chunk in the text) and ``text`` (the first pair with this hash).
+    Earlier means a lower ``doc_id`` (null first) or an earlier place in the
+    text that doesn't overlap.
     """
-    has_word = lambda c: F.regexp_like(c["text"], F.lit(r"[^\x20\x09-\x0D]"))
-    key = lambda c: F.when((c["lines"] > 1) & has_word(c), F.xxhash64(c["text"]))
-    hashed = docs.select("doc_id", F.posexplode(F.transform(line_chunks(F.col("text")), key)).alias("place", "hash"))
+
+    def keys(chunks):
+        full = lambda c: F.regexp_like(c["line"], F.lit(WORD))
+        return F.transform(chunks, lambda c, i: F.when(full(c) & (i < F.size(chunks) - 1), F.xxhash64(_pair(chunks, i))))
+
+    hashed = docs.select("doc_id", F.posexplode(let(line_chunks(F.col("text")), keys)).alias("place", "hash"))
     hashed = durable(hashed.where("hash is not null").select("hash", F.struct("doc_id", "place").alias("at")))
     first = hashed.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     first = durable(first.select("hash", "first"))
@@ -71,36 +71,38 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         .join(wanted.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")))
         .select("wanted", line_chunks(F.col("text")).alias("chunks"))
         .select(F.explode(F.transform("wanted", lambda w: F.struct(
-            w["hash"].alias("hash"), F.get("chunks", w["place"])["text"].alias("text")))).alias("x"))
+            w["hash"].alias("hash"), _pair(F.col("chunks"), w["place"]).alias("text")))).alias("x"))
         .select("x.*")
         .where(F.xxhash64("text") == F.col("hash"))
         .dropDuplicates(["hash"])
     )
-    later = hashed.join(first, "hash").where("at > first").select("hash", "at").distinct()
+    overlaps = F.col("at.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("at.place") == F.col("first.place") + 1)
+    later = hashed.join(first, "hash").where((F.col("at") > F.col("first")) & ~overlaps).select("hash", "at").distinct()
     return later.join(texts, "hash").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("at.place", "text")).alias("places")
     )
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` freed of chunks found earlier, and ``n_removed``, their lines.
+    """``docs`` with ``text`` freed of passages found earlier, and ``n_removed``, their lines.
 
-    A chunk goes only if its bytes equal those of the earlier one.  Chunks of a
-    single line and chunks without a word stay.  A text of which nothing is
-    left is empty; a null text stays null.  Rows that share a ``doc_id`` count
-    as one document: they aren't compared place by place with each other.
+    Lines go only if their bytes and those of a neighbour equal an earlier pair.
+    A line that is repeated without its neighbours stays.  A text of which
+    nothing is left is empty; a null text stays null.  Rows that share a
+    ``doc_id`` count as one document: they aren't compared place by place with each other.
     """
     marked = docs.alias("l").join(
         repeated_chunks(docs).alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left"
     )
 
     def split(chunks):
-        earlier = lambda i: F.filter("r.places", lambda p: p["place"] == i)
-        gone = lambda c, i: F.exists(earlier(i), lambda p: p["text"] == c["text"])
-        return F.struct(
-            F.array_join(F.transform(F.filter(chunks, lambda c, i: ~gone(c, i)), lambda c: c["text"]), "\n").alias("text"),
-            F.aggregate(F.filter(chunks, gone), F.lit(0), lambda n, c: n + c["lines"]).alias("lines"),
-        )
+        same = F.filter("r.places", lambda p: p["text"] == _pair(chunks, p["place"]))
+        gone = F.array_distinct(F.flatten(F.transform(same, lambda p: F.array(p["place"], p["place"] + 1))))
+        kept = lambda g: F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), g)
+        return let(gone, lambda g: F.struct(
+            F.array_join(F.transform(kept(g), lambda i: F.get(chunks, i)["text"]), "\n").alias("text"),
+            F.aggregate(g, F.lit(0), lambda n, i: n + F.get(chunks, i)["lines"]).alias("lines"),
+        ))
 
     cleaned = F.when(F.col("r.places").isNotNull() & F.col("l.text").isNotNull(), let(line_chunks(F.col("l.text")), split))
     others = [F.col(f"l.`{c}`") for c in docs.columns if c not in ("text", "n_removed")]
@@ -119,7 +121,7 @@ def documents_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` freed of chunks found earlier.  Texts of which nothing is left go;
     ``n_chars``, where there is such a column, follows the new text."""
-    cleaned = drop_repeated_chunks(docs).where((F.col("n_removed") == 0) | (F.col("text") != ""))
+    cleaned = drop_repeated_chunks(docs).where((F.col("n_removed") == 0) | F.regexp_like("text", F.lit(WORD)))
     changed = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None
     cleaned = cleaned if changed is None else cleaned.withColumn("n_chars", changed)
     return cleaned.select(*[f"`{c}`" for c in docs.columns])

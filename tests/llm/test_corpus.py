@@ -131,6 +131,22 @@ def test_lines_give_text_back_and_first_passage_stays(spark):
     assert got[1].n_removed >= 4 and own[2].split("\n")[-1] in got[1].text and own[1].split("\n")[0] in got[1].text
 
 
+def test_short_passages_go_up_to_their_ends(spark):
+    line = lambda k: prose(8, 7000 + k)
+    rows, want = [], {}
+    for n in range(2, 9):
+        shared = [line(100 * n + i) for i in range(n)]
+        shared[0] += "\n" * (n % 2)
+        for k in range(3):
+            before, after = [line(100 * n + 20 + 10 * k + i) for i in range(k)], [line(100 * n + 60 + 10 * k + i) for i in range(3 - k)]
+            rows.append((10 * n + k, "\n".join(before + shared + after)))
+            want[10 * n + k] = (rows[-1][1], 0) if k == 0 else ("\n".join(before + after), n + n % 2)
+    rows += [(100, "\n".join(["same line"] * 3)), (101, f"{line(1)}\nsame line\n{line(2)}")]
+    want |= {100: (rows[-2][1], 0), 101: (rows[-1][1], 0)}
+    got = lines.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == want
+
+
 def test_mix_meets_targets(docs, spark):
     got = mixing.mix_sources(docs).toPandas()
     for _, g in got.groupby("source", dropna=False):
