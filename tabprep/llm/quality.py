@@ -68,25 +68,28 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).drop("_words")
 
 
-#: Ratios judged by the group's own quantiles, in thousandths: a text is
-#: suspect beyond the median plus SPREADS times the distance from the median to
-#: the upper quantile, and never below the floor.  The last number caps the bound, for
-#: groups that consist of junk for the most part.
+#: Ratios judged by quantiles, in thousandths: a text is suspect beyond the
+#: median of its group plus SPREADS times the distance from the median to the upper
+#: quantile.  The bound is never below the median of the wider group (the last item)
+#: times the second item plus the third: most texts have no symbols and no repeated
+#: lines, so their quantiles alone would forbid any.  The fourth item caps the bound,
+#: for groups that consist of junk for the most part; words may have any length, as
+#: some languages are written without spaces.
 ADAPTIVE = {
-    "symbol_share": (lambda: F.col("n_symbols") * 1000 / F.greatest(F.lit(1), F.col("word_chars")), 40, 150),
-    "dup_line_share": (lambda: F.col("n_dup_lines") * 1000 / F.greatest(F.lit(1), F.col("n_words")), 50, 200),
-    "word_length": (lambda: F.col("word_chars") * 1000 / F.greatest(F.lit(1), F.col("n_words")), 12_000, 25_000),
+    "symbol_share": (lambda: F.col("n_symbols") * 1000 / F.greatest(F.lit(1), F.col("word_chars")), 1.0, 40.0, 150.0, "source"),
+    "dup_line_share": (lambda: F.col("n_dup_lines") * 1000 / F.greatest(F.lit(1), F.col("n_words")), 1.0, 50.0, 200.0, "source"),
+    "word_length": (lambda: F.col("word_chars") * 1000 / F.greatest(F.lit(1), F.col("n_words")), 2.4, 0.0, None, "lang"),
 }
 UPPER = 0.75
 SPREADS = 4.0
-#: Groups smaller than this are judged by the floors.
+#: Groups smaller than this are judged by the quantiles of the wider group.
 MIN_GROUP = 50
 #: Bounds of at most so many groups are broadcast; more are joined by a shuffle.
 MAX_GROUPS = 100_000
 
 
 def _measured(docs: DataFrame, min_words: int, max_repeat_pct: int) -> DataFrame:
-    ratios = {k: F.round(F.coalesce(f(), F.lit(0))).cast("long") for k, (f, _, _) in ADAPTIVE.items()}
+    ratios = {k: F.round(F.coalesce(f(), F.lit(0))).cast("long") for k, (f, *_) in ADAPTIVE.items()}
     measured = text_measures(docs.select("doc_id", "text", "lang", "source")).drop("text").withColumns(ratios)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     return measured.withColumn("base_failed", failed)
@@ -99,17 +102,24 @@ def thresholds(measured: DataFrame) -> DataFrame:
     The sketch of a group is merged from partial ones, so a source with most of
     the rows costs no task more than the others.
     """
-    sketches = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
+    passed = measured.where(~F.col("base_failed"))
+    sketches = passed.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *[F.kll_sketch_agg_bigint(k).alias(k) for k in ADAPTIVE]
     )
+    for key in ("lang", "source"):
+        wider = passed.groupBy(F.col(key).alias("_key")).agg(
+            *[F.kll_sketch_agg_bigint(k).alias(f"wide_{k}") for k, x in ADAPTIVE.items() if x[-1] == key]
+        )
+        sketches = sketches.join(wider, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
-    def bound(k, floor, cap):
-        at = lambda q: F.kll_sketch_get_quantile_bigint(k, F.lit(q))
-        spread = at(0.5) + SPREADS * (at(UPPER) - at(0.5))
-        own = F.least(F.lit(float(cap)), F.greatest(F.lit(float(floor)), spread))
-        return F.when(F.col("rows") >= MIN_GROUP, own).otherwise(F.lit(float(floor))).alias(f"max_{k}")
+    def bound(k, times, plus, cap):
+        at = lambda sketch, q: F.kll_sketch_get_quantile_bigint(sketch, F.lit(q))
+        spread = lambda sketch: at(sketch, 0.5) + SPREADS * (at(sketch, UPPER) - at(sketch, 0.5))
+        own = F.when(F.col("rows") >= MIN_GROUP, spread(k)).otherwise(spread(f"wide_{k}"))
+        own = F.greatest(own, times * at(f"wide_{k}", 0.5) + plus)
+        return (own if cap is None else F.least(F.lit(cap), own)).alias(f"max_{k}")
 
-    return sketches.select("lang", "source", *[bound(k, floor, cap) for k, (_, floor, cap) in ADAPTIVE.items()])
+    return sketches.select("lang", "source", *[bound(k, *x[1:-1]) for k, x in ADAPTIVE.items()])
 
 
 def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30) -> DataFrame:
@@ -124,10 +134,7 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30) -> Dat
     measured = durable(_measured(docs, min_words, max_repeat_pct))
     bounds = broadcast_if_bounded(durable(thresholds(measured)), MAX_GROUPS).alias("r")
     same = F.col("l.lang").eqNullSafe(F.col("r.lang")) & F.col("l.source").eqNullSafe(F.col("r.source"))
-    rules = [
-        F.when(F.col(k) > F.coalesce(F.col(f"max_{k}"), F.lit(float(floor))), F.lit(k))
-        for k, (_, floor, _) in ADAPTIVE.items()
-    ]
+    rules = [F.when(F.col(k) > F.col(f"max_{k}"), F.lit(k)) for k in ADAPTIVE]
     return measured.alias("l").join(bounds, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.array_compact(F.array(*rules)).alias("broken"),

@@ -119,6 +119,16 @@ def test_quality_thresholds_follow_the_source(spark):
     assert {r.doc_id for r in bad.collect()} == set(range(0, 200, 20))
 
 
+def test_quality_of_small_groups_and_long_words(spark):
+    table = lambda i: " ".join(w + " |" * (k % 3 == 0) for k, w in enumerate(prose(60, i).split()))
+    unspaced = lambda i: " ".join(prose(25, 100 * i + k).replace(" ", "") for k in range(30))
+    rows = [(i, prose(60, i), "en", "plain") for i in range(200)]
+    rows += [(200 + i, table(i), "en", "small tables") for i in range(10)] + [(300 + i, table(i), "en", "tables") for i in range(60)]
+    rows += [(400 + i, unspaced(i), "zh", "plain") for i in range(10)] + [(500, table(500), "en", "plain"), (501, unspaced(501), "en", "plain")]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not kept").collect()
+    assert {r.doc_id: r.broken for r in got} == {500: ["symbol_share"], 501: ["word_length"]}
+
+
 def test_lines_give_text_back_and_first_passage_stays(spark):
     shared = "\n".join(prose(9, 50 + i) for i in range(12))
     own = ["\n".join(prose(8, 100 * k + i) for i in range(6)) for k in range(3)]
