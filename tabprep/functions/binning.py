@@ -13,7 +13,9 @@ a value on an edge lands in the same bin in every engine:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +46,19 @@ def value_count_edges(lo: float, hi: float, bins: int) -> list[float]:
     return edges
 
 
+def exact_value_count_edges(lo: float, hi: float, bins: int) -> list[float]:
+    """``value_count_edges`` for comparing: each edge is the largest double that isn't above the true one,
+    so a value on a true edge never slips over it."""
+    first, last = Fraction(lo), Fraction(hi)
+    if lo == hi:
+        margin = abs(first) / 1000 or Fraction(1, 1000)
+        first, last = first - margin, last + margin
+    edges = [first + i * (last - first) / bins for i in range(bins + 1)]
+    edges[0] -= (last - first) / 1000
+    down = lambda e: float(e) if Fraction(float(e)) <= e else math.nextafter(float(e), -math.inf)
+    return [down(e) for e in edges]
+
+
 def bin_left_closed(x: Column, edges: Sequence[float]) -> Column:
     """Bin number 1..n for ``[e(i-1), e(i))`` bins, last bin closed; NULL outside."""
     n = len(edges) - 1

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import numeric_columns, qcol, value
 from tabprep.functions.quantiles import collect_quantiles, quantile_table
 from tabprep.operators.profile import describe, is_missing
+from tabprep.operators.relational import broadcast_if_bounded
 
 
 def round_half_even(x: float) -> int:
@@ -62,6 +64,21 @@ def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
 
 
+def drop_keyed_duplicates(df: DataFrame, key: str) -> DataFrame:
+    """Rows that are equal in all columns but ``key`` appear once, with the smallest key.
+
+    NULL equals NULL.  Wide rows are costly to shuffle, so they are first compared by a hash;
+    only rows whose hash occurs twice are grouped by their values.
+    """
+    others = [c for c in df.columns if c != key]
+    hashed = df.withColumn("__hash", F.xxhash64(*[qcol(c) for c in others]))
+    twice = broadcast_if_bounded(hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash"))
+    alone = hashed.join(twice, "__hash", "left_anti").drop("__hash")
+    row = F.struct(qcol(key).alias("__key"), F.struct(*[qcol(c) for c in df.columns]).alias("row"))
+    same = hashed.join(twice, "__hash", "left_semi").groupBy("__hash", *[qcol(c) for c in others]).agg(F.min(row).alias("__first"))
+    return alone.unionByName(same.select("__first.row.*"))
+
+
 def data_prep(df: DataFrame, cols_to_remove: Sequence[str] = (), prop_required_columns: float = 0.5,
               prop_required_rows: float = 0.75) -> DataFrame:
     """Remove named columns, then drop sparse columns and rows."""
@@ -108,6 +125,25 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5, method: st
     return out
 
 
+def fences_in_turn(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> dict[str, tuple[float | None, float | None]]:
+    """Lower and upper fence of each column, from the rows that lie within those of the columns before it.
+
+    Column order matters.  A column without values has no fences.
+    """
+    fences = {}
+    for c in columns:
+        fences[c] = iqr_fences(df, [c], k)[c][2:]
+        df = df.where(within_fences(df, {c: fences[c]}))
+    return fences
+
+
+def within_fences(df: DataFrame, fences: dict[str, tuple[float | None, float | None]]) -> Column:
+    """Whether all columns lie strictly between their fences.  Missing values don't, nor does
+    anything where a column has no fences."""
+    inside = [F.lit(False) if lo is None else strictly_between(df, c, lo, hi) for c, (lo, hi) in fences.items()]
+    return reduce(Column.__and__, inside, F.lit(True))
+
+
 def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Column by column, keep rows with ``q1 - k IQR < x < q3 + k IQR`` (strict).
 
@@ -115,14 +151,7 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Da
     column order matters.  Rows with a missing value in a column go; a zero
     IQR keeps nothing.  Each pair of fences becomes a literal filter.
     """
-    out = df
-    for c in columns:
-        _, _, lo, hi = iqr_fences(out, [c], k)[c]
-        if lo is None:
-            out = out.where(F.lit(False))
-            continue
-        out = out.where(strictly_between(out, c, lo, hi))
-    return out
+    return df.where(within_fences(df, fences_in_turn(df, columns, k)))
 
 
 def strictly_between(df: DataFrame, column: str, lo: float, hi: float):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.binning import bin_right_closed, binned_long, value_count_edges
+from tabprep.functions.binning import bin_right_closed, binned_long, exact_value_count_edges, value_count_edges
 from tabprep.functions.columns import (
     category_columns,
     is_floating,
@@ -123,6 +123,68 @@ def value_counts_binned(df: DataFrame, column: str, bins: int = 10) -> DataFrame
         "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n")).orderBy("bin")
 
 
+def plain_number(x: Column) -> Column:
+    """A number as text without exponent and needless zeros: ``1962``, ``0.5``."""
+    text = F.when(x == F.floor(x), x.cast("decimal(38,0)").cast("string")).otherwise(
+        F.regexp_replace(x.cast("decimal(38,15)").cast("string"), "0+$", ""))
+    return F.coalesce(text, x.cast("string"))
+
+
+def value_distributions(df: DataFrame, exclude: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """How the values of each column are spread: ``column_name, value, bin, lower, upper, n``.
+
+    Text, dates and columns marked as categories give one row per value.  Other numbers
+    give one row per equal-width bin, empty ones included; a value on an edge belongs to
+    the lower bin.  Missing values aren't counted.  All columns of a kind are counted in one pass.
+    """
+    dates = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
+    named = [c for c in df.columns if c not in exclude and (c in dates or c in category_columns(df))]
+    numbers = [c for c in numeric_columns(df, exclude=exclude, include_categorical=False)]
+    text = {c: plain_number(value(df, c)) for c in named if c in numeric_columns(df)}
+    counted = value_counts(df.withColumns(text) if text else df, named) if named else None
+    ranges = {c: r for c, r in (min_max(df, numbers) if numbers else {}).items() if r[0] is not None}
+    schema = "column_name string, value string, bin int, lower double, upper double, n long"
+    out = df.sparkSession.createDataFrame([], schema)
+    if ranges:
+        shown = {c: value_count_edges(*r, bins) for c, r in ranges.items()}
+        found = binned_long(df, list(ranges), {c: exact_value_count_edges(*r, bins) for c, r in ranges.items()}, "right")
+        found = found.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+        rows = [(c, None, i + 1, e[i], e[i + 1]) for c, e in shown.items() for i in range(bins)]
+        every = df.sparkSession.createDataFrame(rows, schema.rsplit(",", 1)[0])
+        out = every.join(found, ["column_name", "bin"], "left").select(
+            "column_name", "value", "bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    return out if counted is None else out.unionByName(counted, allowMissingColumns=True)
+
+
+def repeated_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Pairs of columns that say the same in other words: ``col_a, col_b, n_values``.
+
+    Any two rows that agree in one column agree in the other.  NULL is a value like any other.  Constant columns,
+    and those where no value but NULL occurs twice, are left out.
+
+    Columns that repeat each other have the same counts of values, so these are compared first.  Only
+    for pairs that pass, the combinations of both columns' values are counted.
+    """
+    cols = [c for c in df.columns if c not in exclude]
+    keys = df.select(*[_distinct_key(df, c).alias(f"k{i}") for i, c in enumerate(cols)])
+    long = keys.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"k{i}").alias("v")) for i in range(len(cols))])))
+    counts = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    about = counts.groupBy("i").agg(
+        F.count(F.lit(1)).alias("n_values"), F.sum(F.xxhash64("n").cast("decimal(38,0)")).alias("shape"),
+        F.max(F.when(F.col("v").isNotNull(), F.col("n"))).alias("most")).where("n_values > 1 and most > 1").collect()
+    alike = [(a.i, b.i, a.n_values) for a in about for b in about
+             if a.i < b.i and (a.n_values, a.shape) == (b.n_values, b.shape)]
+    schema = "a int, b int, n_values long"
+    names = lambda at: F.get(F.array(*[F.lit(c) for c in cols]), F.col(at))
+    if not alike:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n_values long")
+    both = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"k{a}").alias("va"), F.col(f"k{b}").alias("vb"))
+                     for a, b, _ in alike])
+    found = keys.select(F.inline(both)).distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_values"))
+    return found.join(F.broadcast(df.sparkSession.createDataFrame(alike, schema)), ["a", "b", "n_values"]).select(
+        names("a").alias("col_a"), names("b").alias("col_b"), "n_values")
+
+
 def _distinct_key(df: DataFrame, name: str) -> Column:
     """Text form that is equal exactly when values are equal (floats by value:
     -0.0 and 0.0 share a key)."""

@@ -57,7 +57,10 @@ class Moments:
         t = self.columns.index(target)
         sxx = self.cov[np.ix_(idx, idx)]
         sxy = self.cov[idx, t]
-        beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy if idx else np.zeros(0)
+        # Columns of very different size are compared on one scale, so small ones aren't taken for rounding.
+        size = np.sqrt(np.diag(sxx))
+        size = np.where(size > 0, size, 1.0)
+        beta = np.linalg.pinv(sxx / np.outer(size, size), rcond=1e-12, hermitian=True) @ (sxy / size) / size if idx else np.zeros(0)
         intercept = float(self.mean[t] - (self.mean[idx] @ beta if idx else 0.0))
         return intercept, {f: float(b) for f, b in zip(features, beta)}
 

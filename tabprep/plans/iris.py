@@ -42,7 +42,7 @@ def segment(rows: DataFrame, k: int = 3):
     ascending scaled petal length.  Returns (assignments, centroids, scaler)."""
     scaler = MinMaxScaler.fit(rows, FEATURES)
     scaled = scaler.transform(rows)
-    cents = kmeans_fit(scaled.drop("species"), FEATURES, k, seeds=(1, 2, 3))
+    cents = kmeans_fit(scaled.drop("species"), FEATURES, k)
     return cents.assign(scaled, "cluster_assigned"), cents, scaler
 
 
@@ -70,7 +70,7 @@ def iris_cluster_train_apply(spark: SparkSession, data_dir: str, write: bool = T
     train = rows.where(F.col("split") == "train")
     scaler = MinMaxScaler.fit(train, FEATURES)
     scaled = scaler.transform(rows)
-    cents = kmeans_fit(scaler.transform(train).select(*FEATURES), FEATURES, 3, seeds=(1, 2, 3))
+    cents = kmeans_fit(scaler.transform(train).select(*FEATURES), FEATURES, 3)
     assigned = cents.assign(scaled, "cluster")
     if write:
         src = table_file(data_dir, "iris")
