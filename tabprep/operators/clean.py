@@ -98,6 +98,13 @@ class MedianImputer:
         q = collect_quantiles(train, list(columns), [0.5])
         return cls({c: q[c][0] for c in columns})
 
+    def table(self, spark) -> DataFrame:
+        return spark.createDataFrame(list(self.medians.items()), "column_name string, median double")
+
+    @classmethod
+    def read(cls, table: DataFrame) -> "MedianImputer":
+        return cls({r.column_name: r.median for r in table.collect()})
+
     def transform(self, df: DataFrame) -> DataFrame:
         repl = {}
         for c, m in self.medians.items():

@@ -46,6 +46,10 @@ class MinMaxScaler:
         return spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in self.ranges.items()],
                                      "column_name string, min double, max double")
 
+    @classmethod
+    def read(cls, table: DataFrame) -> "MinMaxScaler":
+        return cls({r.column_name: (r.min, r.max) for r in table.collect()})
+
 
 def normalized_text(c: Column) -> Column:
     """Trimmed, lower-cased text."""

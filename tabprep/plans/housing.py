@@ -14,14 +14,15 @@ from tabprep.functions.columns import join_null_safe, mark_categorical, numeric_
 from tabprep.functions.quantiles import quantile_table, quantiles
 from tabprep.operators import clean, distributions, profile, regression, stats
 from tabprep.operators.features import MinMaxScaler, add_split
-from tabprep.operators.relational import bounded_tables, head, lookup_row
+from tabprep.operators.relational import bounded_tables, broadcast_if_bounded, head, lookup_row
 from tabprep.plans.housing_snapshot import (
     DESCRIPTION_COLUMNS,
+    HOUSING_TABLES,
     housing_snapshot,
     latest_sale_records,
     sale_records,
 )
-from tabprep.session import table_path, written_table
+from tabprep.session import written_table
 from tabprep.sources.tables import LOOKUPS, SOURCE_TABLES, read_table, table_file
 
 CORE_MEASURES = ["bedrooms", "bathrooms", "area", "tax_value", "taxamount", "logerror"]
@@ -300,8 +301,7 @@ def county_outlier_share(spark: SparkSession, data_dir: str, k: float = 1.5) ->
     snap = housing_snapshot(spark, data_dir).where(F.col("tax_value").isNotNull() & F.col("fips").isNotNull())
     q = quantile_table(snap, ["tax_value"], [0.25, 0.75], ["q1", "q3"], by=["fips"])
     fences = q.select("fips", (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
-    fences = F.broadcast(spark.createDataFrame(fences.collect(), fences.schema))
-    j = snap.select("fips", "tax_value").join(fences, "fips")
+    j = snap.select("fips", "tax_value").join(broadcast_if_bounded(fences), "fips")
     over = F.col("tax_value") - F.col("upper_fence")
     return j.groupBy("fips", "upper_fence").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(over > 0).alias("n_above"),
@@ -327,42 +327,31 @@ def housing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-def _side_path(spark, data_dir, name):
-    from tabprep.plans.housing_snapshot import HOUSING_TABLES
+def _side_tables(spark: SparkSession, data_dir: str, tables: dict) -> None:
+    """Write each table (name: function that builds it) unless it is complete already."""
+    for name, build in tables.items():
+        written_table(spark, name, _inputs(data_dir), build)
 
-    return table_path(spark, name, *[table_file(data_dir, t) for t in HOUSING_TABLES])
 
+def _inputs(data_dir: str) -> list[str]:
+    return [table_file(data_dir, t) for t in HOUSING_TABLES]
 
-def _write_side(build, path: str) -> None:
-    """Write a side output once; ``build`` is only called when it is missing."""
-    from tabprep.session import is_complete
 
-    if isinstance(build, DataFrame):
-        df = build
-    else:
-        spark = SparkSession.getActiveSession()
-        if spark is not None and is_complete(spark, path):
-            return
-        df = build()
-    df.write.mode("ignore").parquet(path)
-
-
-def clean_dedup(snap: DataFrame, side_dir: str | None = None) -> DataFrame:
-    """Drop columns under half filled, rows under half filled, then repeated rows.
-
-    With ``side_dir`` the snapshot summary and the missing reports before
-    cleaning are written there.
-    """
-    if side_dir:
-        _write_side(lambda: profile.summarize(mark_categorical(snap, CATEGORIES), "id"), f"{side_dir}/summary")
-        _write_side(lambda: profile.missing_value_summary(snap), f"{side_dir}/missing_by_column")
-        _write_side(lambda: profile.nulls_by_row(snap, "id", sort=False), f"{side_dir}/missing_by_row")
+def clean_dedup(snap: DataFrame) -> DataFrame:
+    """Drop columns under half filled, rows under half filled, then repeated rows."""
     return clean.drop_duplicates(clean.handle_missing_values(snap, 0.5, 0.5))
 
 
 def housing_clean_dedup(spark: SparkSession, data_dir: str, side_outputs: bool = True) -> DataFrame:
-    side = _side_path(spark, data_dir, "housing_clean_dedup_side") if side_outputs else None
-    return clean_dedup(housing_snapshot(spark, data_dir), side)
+    """The cleaned snapshot; the summary and missing reports of the uncleaned one are written beside it."""
+    snap = housing_snapshot(spark, data_dir)
+    if side_outputs:
+        _side_tables(spark, data_dir, {
+            "housing_summary": lambda: profile.summarize(mark_categorical(snap, CATEGORIES), "id"),
+            "housing_missing_by_column": lambda: profile.missing_value_summary(snap),
+            "housing_missing_by_row": lambda: profile.nulls_by_row(snap, "id", sort=False),
+        })
+    return clean_dedup(snap)
 
 
 def explore_cleanup(snap: DataFrame) -> DataFrame:
@@ -377,11 +366,8 @@ def _histogram_columns(df: DataFrame) -> list[str]:
 def explore_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration-cleaned snapshot, written once and reused by the jobs
     that describe it (histograms, box statistics)."""
-    from tabprep.plans.housing_snapshot import HOUSING_TABLES
-
     snap = housing_snapshot(spark, data_dir)
-    inputs = [table_file(data_dir, t) for t in HOUSING_TABLES]
-    return written_table(spark, "housing_explore_cleaned", inputs, lambda: explore_cleanup(snap))
+    return written_table(spark, "housing_explore_cleaned", _inputs(data_dir), lambda: explore_cleanup(snap))
 
 
 def housing_explore_cleanup(spark: SparkSession, data_dir: str, side_outputs: bool = True) -> DataFrame:
@@ -390,12 +376,12 @@ def housing_explore_cleanup(spark: SparkSession, data_dir: str, side_outputs: bo
     snap = housing_snapshot(spark, data_dir)
     out = explore_cleaned(spark, data_dir)
     if side_outputs:
-        side = _side_path(spark, data_dir, "housing_explore_side")
-        _write_side(lambda: profile.missing_value_summary(snap), f"{side}/missing_before")
-        _write_side(lambda: profile.missing_value_summary(clean.handle_missing_values(snap, 0.5, 0.75)),
-                    f"{side}/missing_after")
-        _write_side(lambda: distributions.box_stats(out, BOX_COLUMNS), f"{side}/box_stats")
-        _write_side(lambda: distributions.histogram(out, _histogram_columns(out), 5), f"{side}/histograms")
+        _side_tables(spark, data_dir, {
+            "housing_missing_before": lambda: profile.missing_value_summary(snap),
+            "housing_missing_after": lambda: profile.missing_value_summary(clean.handle_missing_values(snap, 0.5, 0.75)),
+            "housing_explored_boxes": lambda: distributions.box_stats(out, BOX_COLUMNS),
+            "housing_explored_histograms": lambda: distributions.histogram(out, _histogram_columns(out), 5),
+        })
     return out
 
 
@@ -410,37 +396,22 @@ def housing_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- modelling preparation
 
-def prepare_with_impute(snap: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, clean.MedianImputer]:
-    """Sequential IQR outlier removal (k = 1.5) on four columns, split by id,
-    median fill of year_built learned on train; fips and year_built tagged
-    categorical."""
-    kept = clean.remove_outliers(snap, OUTLIER_COLUMNS, 1.5)
-    split = add_split(kept, "id", seed)
-    imputer = clean.MedianImputer.fit(split.where(F.col("split") == "train"), ["year_built"])
-    out = mark_categorical(imputer.transform(split), CATEGORIES)
-    return out, imputer
-
-
 def housing_prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared snapshot with its split; the three splits are written as one
-    table partitioned by split (one folder each), and the fitted median beside it."""
-    from tabprep.plans.housing_snapshot import HOUSING_TABLES
+    """Sequential IQR outlier removal (k = 1.5) on four columns, split by id, median
+    fill of year_built learned on train; fips and year_built tagged categorical.
 
+    The fitted median is written first, for use on new rows.  The splits are one
+    table partitioned by split (one folder each)."""
     snap = housing_snapshot(spark, data_dir)
-    inputs = [table_file(data_dir, t) for t in HOUSING_TABLES]
-    state = {}
 
     def build():
-        out, imp = prepare_with_impute(snap)
-        state["imputer"] = imp
-        return out
+        split = add_split(clean.remove_outliers(snap, OUTLIER_COLUMNS, 1.5), "id", SPLIT_SEED)
+        fit = lambda: clean.MedianImputer.fit(split.where("split = 'train'"), ["year_built"]).table(spark)
+        learned = written_table(spark, "housing_year_built_median", _inputs(data_dir), fit)
+        return clean.MedianImputer.read(learned).transform(split)
 
-    df = written_table(spark, "housing_prepared_splits", inputs, build, partition_by=["split"])
-    if "imputer" in state:
-        med = spark.createDataFrame([(c, m) for c, m in state["imputer"].medians.items()], "column_name string, median double")
-        _write_side(med, table_path(spark, "housing_year_built_median", *inputs))
-    cols = snap.columns + ["split"]
-    return mark_categorical(df.select(*cols), CATEGORIES)
+    df = written_table(spark, "housing_prepared_splits", _inputs(data_dir), build, partition_by=["split"])
+    return mark_categorical(df.select(*snap.columns, "split"), CATEGORIES)
 
 
 def housing_scaled_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,17 +419,12 @@ def housing_scaled_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The splits are written as one table with a folder each, and the fitted
     range beside it, for use on new rows."""
-    from tabprep.plans.housing_snapshot import HOUSING_TABLES
-
-    inputs = [table_file(data_dir, t) for t in HOUSING_TABLES]
-
     def build():
         prepared = housing_prepared_splits(spark, data_dir)
-        scaler = MinMaxScaler.fit(prepared.where(F.col("split") == "train"), ["bathrooms", "tax_value"])
-        _write_side(scaler.table(spark), table_path(spark, "housing_scaled_range", *inputs))
-        return scaler.transform(prepared)
+        fit = lambda: MinMaxScaler.fit(prepared.where("split = 'train'"), ["bathrooms", "tax_value"]).table(spark)
+        return MinMaxScaler.read(written_table(spark, "housing_scaled_range", _inputs(data_dir), fit)).transform(prepared)
 
-    scaled = written_table(spark, "housing_scaled_splits", inputs, build, partition_by=["split"])
+    scaled = written_table(spark, "housing_scaled_splits", _inputs(data_dir), build, partition_by=["split"])
     return scaled.select("id", "split", "bathrooms", "tax_value")
 
 

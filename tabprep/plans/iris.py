@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import normalize_column_names
-from tabprep.operators.cluster import kmeans_elbow, kmeans_fit
+from tabprep.operators.cluster import Centroids, kmeans_elbow, kmeans_fit
 from tabprep.operators.features import MinMaxScaler, add_split
 from tabprep.operators.profile import group_profile
-from tabprep.session import table_path
+from tabprep.session import written_table
 from tabprep.sources.tables import read_table, table_file
 
 FEATURES = ["petal_length", "petal_width"]
@@ -37,44 +37,46 @@ def iris_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_elbow(scaler.transform(rows).select(*FEATURES), FEATURES, range(1, 15))
 
 
-def segment(rows: DataFrame, k: int = 3):
-    """Scale petal size to [0, 1], hide species, cluster; clusters numbered by
-    ascending scaled petal length.  Returns (assignments, centroids, scaler)."""
-    scaler = MinMaxScaler.fit(rows, FEATURES)
-    scaled = scaler.transform(rows)
-    cents = kmeans_fit(scaled.drop("species"), FEATURES, k)
-    return cents.assign(scaled, "cluster_assigned"), cents, scaler
-
-
-def iris_segmentation(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Cross-tabulation of species against k = 3 clusters; assignments and
-    centroids (scaled and original units) are written beside it."""
-    assigned, cents, scaler = segment(_used(spark, data_dir))
-    if write:
-        src = table_file(data_dir, "iris")
-        assigned.select("flower_id", "cluster_assigned").write.mode("ignore").parquet(
-            table_path(spark, "iris_cluster_assignments", src))
-        rows = []
-        for i, c in enumerate(cents.centers):
-            orig = [scaler.ranges[f][0] + v * ((scaler.ranges[f][1] - scaler.ranges[f][0]) or 1.0) for f, v in zip(FEATURES, c)]
-            rows.append((i, *c, *orig))
-        spark.createDataFrame(rows, "cluster int, petal_length_scaled double, petal_width_scaled double,"
-                              " petal_length double, petal_width double").write.mode("ignore").parquet(
-            table_path(spark, "iris_centroids", src))
-    return assigned.groupBy("species", F.col("cluster_assigned").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
-
-
-def iris_cluster_train_apply(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def _clusters(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, fit_on: DataFrame, k: int = 3) -> DataFrame:
+    """``rows`` with their ``cluster_assigned``, from scaling and centroids fitted on the rows ``fit_on``.
+
+    Clusters are numbered by ascending petal length.  The centroids (scaled and in centimetres) are
+    written first, then the assignments made from them; ``name`` begins both tables' names.
+    """
+    source = [table_file(data_dir, "iris")]
+    scaled = [f"{f}_scaled" for f in FEATURES]
+
+    def fit() -> DataFrame:
+        scaler = MinMaxScaler.fit(fit_on, FEATURES)
+        found = kmeans_fit(scaler.transform(fit_on, "_scaled").select(*scaled), scaled, k).table(spark)
+        span = {f: (lo or 0.0, (hi - lo) or 1.0 if lo is not None else 1.0) for f, (lo, hi) in scaler.ranges.items()}
+        return found.withColumns({
+            **{f: F.lit(lo) + F.col(f"{f}_scaled") * width for f, (lo, width) in span.items()},
+            **{f"{f}_{end}": F.lit(v).cast("double") for f, r in scaler.ranges.items() for end, v in zip(("min", "max"), r)},
+        })
+
+    centroids = written_table(spark, f"{name}_centroids", source, fit)
+
+    def assign() -> DataFrame:
+        stored = centroids.orderBy("cluster").collect()
+        if not stored:
+            return rows.withColumn("cluster_assigned", F.lit(None).cast("int"))
+        scaler = MinMaxScaler({f: (stored[0][f"{f}_min"], stored[0][f"{f}_max"]) for f in FEATURES})
+        centers = Centroids(scaled, [[r[c] for c in scaled] for r in stored], 0.0)
+        return centers.assign(scaler.transform(rows, "_scaled"), "cluster_assigned")
+
+    return written_table(spark, f"{name}_assignments", source, assign)
+
+
+def iris_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulation of species against k = 3 clusters, which are found without the species."""
+    rows = _used(spark, data_dir)
+    found = _clusters(spark, data_dir, "iris_segments", rows, rows)
+    return found.groupBy("species", F.col("cluster_assigned").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def iris_cluster_train_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit scaling and k = 3 centroids on train only; label every split."""
     rows = add_split(_used(spark, data_dir), "flower_id", SPLIT_SEED)
-    train = rows.where(F.col("split") == "train")
-    scaler = MinMaxScaler.fit(train, FEATURES)
-    scaled = scaler.transform(rows)
-    cents = kmeans_fit(scaler.transform(train).select(*FEATURES), FEATURES, 3)
-    assigned = cents.assign(scaled, "cluster")
-    if write:
-        src = table_file(data_dir, "iris")
-        assigned.select("flower_id", "split", "cluster").write.mode("ignore").parquet(
-            table_path(spark, "iris_train_apply_assignments", src))
-        cents.table(spark).write.mode("ignore").parquet(table_path(spark, "iris_train_centroids", src))
-    return assigned.groupBy("split", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    found = _clusters(spark, data_dir, "iris_train_clusters", rows, rows.where("split = 'train'"))
+    return found.groupBy("split", F.col("cluster_assigned").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import numeric_columns, set_key
 from tabprep.operators import clean, distributions, profile
 from tabprep.operators.models import classifier_leaderboard
-from tabprep.session import table_path
+from tabprep.session import written_table
 from tabprep.sources.tables import read_table, table_file
 
 REDUNDANT = ["class", "embark_town"]
@@ -44,8 +44,7 @@ def passengers_upper_outliers(spark: SparkSession, data_dir: str, write: bool =
     cols = numeric_columns(df)
     with_excess = clean.add_upper_outlier_columns(df, cols, 1.5, "_outliers")
     if write:
-        path = table_path(spark, "passengers_upper_outliers", table_file(data_dir, "passengers"))
-        with_excess.write.mode("ignore").parquet(path)
+        written_table(spark, "passengers_upper_outliers", [table_file(data_dir, "passengers")], lambda: with_excess)
     return clean.outlier_report(with_excess, [c + "_outliers" for c in cols], cols)
 
 

@@ -51,9 +51,16 @@ PREDICTIONS_SCHEMA = _schema(
     "id bigint, parcelid bigint, logerror double, transactiondate date, loaded_at timestamp_ntz"
 )
 
+# Changes of parcels: when each took effect, whether it struck the parcel off, and the parcel's whole new record.
+PARCEL_UPDATES_SCHEMA = T.StructType([
+    T.StructField("update_id", L), T.StructField("changed_at", T.TimestampNTZType()), T.StructField("removed", T.BooleanType()),
+    *PROPERTIES_SCHEMA.fields,
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "properties_2017": PROPERTIES_SCHEMA,
     "predictions_2017": PREDICTIONS_SCHEMA,
+    "parcel_updates": PARCEL_UPDATES_SCHEMA,
     "mall_customers": _schema("customer_id bigint, gender string, age int, annual_income int, spending_score int"),
     "passengers": _schema(
         "passenger_id bigint, survived int, pclass int, sex string, age double, sibsp int, parch int,"

@@ -4,11 +4,9 @@ A micro-batch appends its own records and reads no table, so its cost follows
 the batch and not the history.  The tables that readers use are brought up to
 date apart from that, at the end of a run or every few batches.
 
-Every table is a folder of parts, each written once and valid from the moment
-its write has finished.  Nothing is overwritten: a stop at any point leaves
-the finished parts as they were, and what was cut short is ignored and done
-again.  The snapshot, its state and the monthly counts have one part per
-version; readers take the newest, and older ones may be removed at any time.
+The snapshot, the latest sale records and the changes of parcels are tables of
+changes (``tabprep.streaming.keyed``): a merge writes only the parcels that it changes, and
+compaction is a step of its own.  Nothing is overwritten, so what was cut short is ignored and done again.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabprep.plans.housing_snapshot import (
     SALE_CUTOFF,
@@ -29,37 +28,16 @@ from tabprep.plans.housing_snapshot import (
     sale_records,
     snapshot_from_records,
 )
-from tabprep.session import hadoop_path, work_dir
-from tabprep.sources.tables import PREDICTIONS_SCHEMA, read_table
+from tabprep.operators.relational import broadcast_if_bounded
+from tabprep.session import work_dir
+from tabprep.sources.tables import PARCEL_UPDATES_SCHEMA, PREDICTIONS_SCHEMA, read_table
+from tabprep.streaming.keyed import add_part, compact, finished_parts, last_change, read_keyed, read_parts, replace_keys
 
-RECORDS = "id long, parcelid long, logerror double, transactiondate date"
-LANDED = f"{RECORDS}, first_loaded_at timestamp_ntz"
+LATEST_SCHEMA = T.StructType([f for f in PREDICTIONS_SCHEMA.fields if f.name != "loaded_at"])
+LANDED = "id long, parcelid long, logerror double, transactiondate date, first_loaded_at timestamp_ntz"
 MONTHLY = "month date, n_sales long, n_parcels long, mean_logerror double"
 
 
-# ---------------------------------------------------------------- tables of parts
-
-def finished_parts(spark: SparkSession, table: str) -> dict[str, str]:
-    """Name and path of each finished part of a table; none if there is no table yet."""
-    pattern, fs = hadoop_path(spark, f"{table}/*/_SUCCESS")
-    folders = [f.getPath().getParent() for f in fs.globStatus(pattern) or []]
-    return {f.getName().split(".")[0]: f.toString() for f in folders}
-
-
-def add_part(df: DataFrame, table: str, name: str) -> None:
-    """Write ``df`` as part ``name``, unless that part is finished already."""
-    if name not in finished_parts(df.sparkSession, table):
-        df.write.parquet(f"{table}/{name}.{uuid.uuid4().hex[:8]}")
-
-
-def _newest(parts: dict[str, str]) -> str:
-    return max(parts, default=f"{0:09d}")
-
-
-def _next(*tables: dict[str, str]) -> str:
-    return f"{1 + max(int(_newest(t)) for t in tables):09d}"
-
-
 # ---------------------------------------------------------------- streams
 
 def sale_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -124,54 +102,54 @@ def stream_land_records(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def landed_records(spark: SparkSession, table: str) -> DataFrame:
-    return _read(spark, LANDED, finished_parts(spark, table).values())
-
-
-def _read(spark: SparkSession, schema, paths) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return read_parts(spark, LANDED, finished_parts(spark, table).values())
 
 
 # ---------------------------------------------------------------- latest records and snapshot
 
 def add_deliveries(records: DataFrame, out_dir: str, name: str) -> None:
     """Note sale records for the next ``merge_changes``.  Only dated ones matter."""
-    version = _newest(finished_parts(records.sparkSession, f"{out_dir}/snapshot"))
-    add_part(sale_records(records).where("transactiondate is not null"), f"{out_dir}/changes-{version}", name)
+    merged = last_change(records.sparkSession, f"{out_dir}/snapshot")
+    add_part(sale_records(records).where("transactiondate is not null"), f"{out_dir}/deliveries-{merged}", name)
+
+
+def latest_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records on each parcel's latest sale date, also of parcels that the snapshot leaves out."""
+    return read_keyed(spark, f"{out_dir}/latest_records", LATEST_SCHEMA, "parcelid")
 
 
 def merge_changes(spark: SparkSession, data_dir: str, out_dir: str, cutoff: dt.date = SALE_CUTOFF) -> None:
-    """Fold the deliveries noted since the last version into a new version of the
-    latest records and of the snapshot, each in files of full size.
+    """Fold the deliveries noted since the last merge into the latest records and the snapshot.
 
     For each parcel a later date replaces its records, an equal date adds tied
     records, an earlier date and a repeated id change nothing; a latest sale
-    after ``cutoff`` takes the parcel out.  Rows of other parcels are carried
-    over.  Without new deliveries nothing happens.
+    after ``cutoff`` takes the parcel out.  Only the parcels with deliveries are written.
+    Without new deliveries nothing happens.
     """
-    latest, snapshots = (finished_parts(spark, f"{out_dir}/{t}") for t in ("latest_records", "snapshot"))
-    version = _newest(snapshots)
-    changes = finished_parts(spark, f"{out_dir}/changes-{version}")
-    if not changes:
+    snapshot, latest = f"{out_dir}/snapshot", f"{out_dir}/latest_records"
+    deliveries = finished_parts(spark, f"{out_dir}/deliveries-{last_change(spark, snapshot)}")
+    if not deliveries:
         return
-    new = _next(latest, snapshots)
-    added = _read(spark, RECORDS, changes.values())
-    records = latest_sale_records(added.unionByName(_read(spark, RECORDS, [latest[version]] if snapshots else [])))
-    add_part(records.hint("rebalance"), f"{out_dir}/latest_records", new)
-
+    number = 1 + last_change(spark, snapshot, latest)
+    added = read_parts(spark, LATEST_SCHEMA, deliveries.values())
     touched = added.select("parcelid").distinct()
-    records = _read(spark, RECORDS, [finished_parts(spark, f"{out_dir}/latest_records")[new]])
-    records = records.where(F.col("transactiondate") <= F.lit(cutoff)).join(touched, "parcelid", "left_semi")
-    rows = snapshot_from_records(read_table(spark, data_dir, "properties_2017"), records, read_lookups(spark, data_dir))
-    if snapshots:
-        others = _read(spark, SNAPSHOT_SCHEMA, [snapshots[version]]).join(touched, "parcelid", "left_anti")
-        rows = rows.unionByName(others)
-    add_part(rows.hint("rebalance"), f"{out_dir}/snapshot", new)
+    known = latest_records(spark, out_dir).join(touched, "parcelid", "left_semi")
+    replace_keys(latest_sale_records(added.unionByName(known)), touched, latest, number)
+
+    records = latest_records(spark, out_dir).where(F.col("transactiondate") <= F.lit(cutoff)).join(touched, "parcelid", "left_semi")
+    rows = snapshot_from_records(current_parcels(spark, data_dir, out_dir), records, read_lookups(spark, data_dir))
+    replace_keys(rows, touched, snapshot, number)
 
 
 def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest version of the snapshot."""
-    parts = finished_parts(spark, f"{out_dir}/snapshot")
-    return _read(spark, SNAPSHOT_SCHEMA, [parts[_newest(parts)]] if parts else []).select(*SNAPSHOT_COLUMNS)
+    """The snapshot as it is now."""
+    return read_keyed(spark, f"{out_dir}/snapshot", SNAPSHOT_SCHEMA, "parcelid").select(*SNAPSHOT_COLUMNS)
+
+
+def compact_snapshot(spark: SparkSession, out_dir: str) -> None:
+    """Write the latest records, the parcel changes and the snapshot into few files, with no change to their rows."""
+    for table, schema in (("latest_records", LATEST_SCHEMA), ("parcels", PARCEL_UPDATES_SCHEMA), ("snapshot", SNAPSHOT_SCHEMA)):
+        compact(spark, f"{out_dir}/{table}", schema, "parcelid")
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpoint: str,
@@ -199,6 +177,54 @@ def snapshot_upsert_merge(spark: SparkSession, data_dir: str, split_at: dt.datet
     return upsert_merge(spark, data_dir, out, preds.where(F.col("loaded_at") >= F.lit(split_at)))
 
 
+# ---------------------------------------------------------------- changes of parcels
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The update of each parcel that took effect last; of equal times the one with the higher ``update_id``."""
+    order = F.struct("changed_at", "update_id", F.struct(*[F.col(f.name) for f in PARCEL_UPDATES_SCHEMA.fields]).alias("row"))
+    return updates.groupBy("parcelid").agg(F.max(order).alias("last")).select("last.row.*")
+
+
+def current_parcels(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The parcel table with all merged changes."""
+    parcels = read_table(spark, data_dir, "properties_2017")
+    if not finished_parts(spark, f"{out_dir}/parcels"):
+        return parcels
+    changed = read_keyed(spark, f"{out_dir}/parcels", PARCEL_UPDATES_SCHEMA, "parcelid")
+    others = parcels.join(broadcast_if_bounded(changed.select("parcelid")), "parcelid", "left_anti")
+    return others.unionByName(changed.where("not removed").select(*parcels.columns))
+
+
+def merge_parcel_updates(spark: SparkSession, data_dir: str, out_dir: str, updates: DataFrame, cutoff: dt.date = SALE_CUTOFF) -> None:
+    """Correct, add or strike off parcels in the written snapshot.
+
+    An update replaces the parcel's whole record.  Updates older than one that was merged before change
+    nothing, so they may come in any order and repeatedly.  Only changed parcels are written.
+    """
+    # Deliveries are noted for the snapshot as it is, so they go first.
+    merge_changes(spark, data_dir, out_dir, cutoff)
+    snapshot, parcels = f"{out_dir}/snapshot", f"{out_dir}/parcels"
+    known = read_keyed(spark, parcels, PARCEL_UPDATES_SCHEMA, "parcelid").select("parcelid", F.struct("changed_at", "update_id").alias("known"))
+    new = latest_updates(updates).join(known, "parcelid", "left")
+    new = new.where("known is null or struct(changed_at, update_id) > known").drop("known")
+    if new.isEmpty():
+        return
+    touched = new.select("parcelid")
+    records = latest_records(spark, out_dir).where(F.col("transactiondate") <= F.lit(cutoff)).join(touched, "parcelid", "left_semi")
+    rows = snapshot_from_records(new.where("not removed"), records, read_lookups(spark, data_dir))
+    # The snapshot comes first: after a stop between the two writes both are done again.
+    replace_keys(rows, touched, snapshot, 1 + last_change(spark, snapshot))
+    replace_keys(new, touched, parcels, 1 + last_change(spark, parcels))
+
+
+def snapshot_parcel_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the snapshot, then merge the parcel changes into it; the result equals a rebuild from changed parcels."""
+    out = f"{work_dir(spark)}/tabprep/parcel-updates-{uuid.uuid4().hex[:12]}"
+    upsert_merge(spark, data_dir, out, read_table(spark, data_dir, "predictions_2017"))
+    merge_parcel_updates(spark, data_dir, out, read_table(spark, data_dir, "parcel_updates"))
+    return read_snapshot(spark, out)
+
+
 # ---------------------------------------------------------------- monthly counts
 
 def monthly_counts(records: DataFrame) -> DataFrame:
@@ -216,11 +242,11 @@ def stream_monthly_counts(spark: SparkSession, source: str, out_dir: str, checkp
     records, result = f"{out_dir}/records", f"{out_dir}/monthly"
 
     def refresh() -> None:
-        add_part(monthly_counts(landed_records(spark, records)), result, _next(finished_parts(spark, result)))
+        add_part(monthly_counts(landed_records(spark, records)), result, f"{1 + last_change(spark, result):09d}")
 
     return stream_land_records(spark, source, records, checkpoint, max_files_per_trigger, available_now, refresh, refresh_every)
 
 
 def read_monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = finished_parts(spark, f"{out_dir}/monthly")
-    return _read(spark, MONTHLY, [parts[_newest(parts)]] if parts else [])
+    return read_parts(spark, MONTHLY, [parts[max(parts)]] if parts else [])

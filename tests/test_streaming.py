@@ -6,9 +6,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tabprep.plans.housing_snapshot import build_snapshot
+from tabprep.plans.housing_snapshot import SALE_CUTOFF, build_snapshot, latest_sale_records, read_lookups, snapshot_from_records
 from tabprep.session import work_dir
-from tabprep.streaming import sales
+from tabprep.sources.tables import read_table
+from tabprep.streaming import keyed, sales
 
 
 def same(a, b):
@@ -51,7 +52,7 @@ def test_snapshot_survives_a_stop_at_each_write(spark, sf, folder, feed, monkeyp
     feed(1)
     feed(2)
     add = sales.add_part
-    for table in ("changes", "latest_records", "/snapshot"):
+    for table in ("deliveries", "latest_records", "/snapshot"):
         def add_or_stop(df, path, name, table=table):
             if table not in path:
                 return add(df, path, name)
@@ -59,7 +60,8 @@ def test_snapshot_survives_a_stop_at_each_write(spark, sf, folder, feed, monkeyp
             df.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/{name}.cut-{table[-3:]}")
             stopped()
 
-        monkeypatch.setattr(sales, "add_part", add_or_stop)
+        for module in (sales, keyed):
+            monkeypatch.setattr(module, "add_part", add_or_stop)
         with pytest.raises(Exception, match="stopped"):
             run()
         assert sales.read_snapshot(spark, f"{folder}/out").count() > 0
@@ -85,6 +87,58 @@ def test_one_sale_merged_into_a_large_table(spark, sf, folder):
     assert [r.id for r in merged.where(F.col("parcelid") == parcel).collect()] == [-1]
 
 
+def changed_parcels(spark, d):
+    """The parcel table after all changes, worked out in plain Python."""
+    props, updates = read_table(spark, d, "properties_2017"), read_table(spark, d, "parcel_updates")
+    last = {}
+    for u in updates.collect():
+        if u.parcelid not in last or (u.changed_at, u.update_id) > (last[u.parcelid].changed_at, last[u.parcelid].update_id):
+            last[u.parcelid] = u
+    new = spark.createDataFrame([tuple(u[c] for c in props.columns) for u in last.values() if not u.removed], props.schema)
+    gone = spark.createDataFrame([(p,) for p in last], "parcelid long")
+    return props.join(gone, "parcelid", "left_anti").select(*props.columns).unionByName(new)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_parcel_changes_equal_a_rebuild(spark, data_root, name, folder):
+    d = f"{data_root}/{name}"
+    sales.upsert_merge(spark, d, folder, read_table(spark, d, "predictions_2017"))
+    updates = read_table(spark, d, "parcel_updates")
+    parcels = changed_parcels(spark, d)
+    rebuilt = snapshot_from_records(parcels, latest_sale_records(read_table(spark, d, "predictions_2017"), SALE_CUTOFF), read_lookups(spark, d))
+    # The later half comes first, and part of it again with the rest.
+    for part in ("changed_at >= '2018-05-01'", "changed_at < '2018-06-01'"):
+        sales.merge_parcel_updates(spark, d, folder, updates.where(part))
+    same(sales.read_snapshot(spark, folder), rebuilt)
+    before = keyed.finished_parts(spark, f"{folder}/snapshot")
+    sales.merge_parcel_updates(spark, d, folder, updates)
+    assert keyed.finished_parts(spark, f"{folder}/snapshot") == before
+    # A sale that arrives later meets the changed parcel.
+    sales.compact_snapshot(spark, folder)
+    sales.upsert_merge(spark, d, folder, read_table(spark, d, "predictions_2017"))
+    same(sales.read_snapshot(spark, folder), rebuilt)
+
+
+def test_a_change_writes_its_own_keys_and_compaction_no_new_rows(spark, folder):
+    schema = spark.range(1).withColumn("v", F.lit("a")).schema
+    read = lambda: {tuple(r) for r in keyed.read_keyed(spark, folder, schema, "id").collect()}
+    keyed.replace_keys(spark.range(1000).withColumn("v", F.lit("a")), spark.range(1000), folder, 1)
+    change = spark.createDataFrame([(5, "b"), (5, "c"), (2000, None)], "id long, v string")
+    keyed.replace_keys(change, spark.createDataFrame([(5,), (6,), (2000,)], "id long"), folder, 2)
+    want = {(i, "a") for i in range(1000) if i not in (5, 6)} | {(5, "b"), (5, "c"), (2000, None)}
+    parts = keyed.finished_parts(spark, folder)
+    assert read() == want and spark.read.parquet(parts["000000002"]).count() == 4
+    assert keyed.replaced_parts(spark, folder) == []
+    # A compaction that was cut short counts for nothing.
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/000000002-base.cut")
+    assert read() == want
+    for _ in range(2):
+        keyed.compact(spark, folder, schema, "id")
+        assert read() == want and keyed.replaced_parts(spark, folder) == sorted(parts.values())
+    keyed.replace_keys(change.where("id < 0"), spark.createDataFrame([(5,)], "id long"), folder, 3)
+    assert read() == want - {(5, "b"), (5, "c")}
+
+
 def test_landing_and_counts_with_a_batch_run_twice(spark, sf, folder, feed, monkeypatch):
     def run():
         sales.stream_monthly_counts(spark, f"{folder}/landing/*/*.parquet", f"{folder}/out", f"{folder}/progress", 1, refresh_every=2)

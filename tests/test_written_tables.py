@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import distributions
 from tabprep.operators.regression import select_kbest
-from tabprep.plans import mall
-from tabprep.session import is_complete, table_path, written_table
+from tabprep.plans import iris, mall, passengers
+from tabprep.session import is_complete, table_path, usable_path, written_table
 
 
 def test_changed_input_behind_a_uri_is_rebuilt(spark, tmp_path):
@@ -32,6 +32,25 @@ def test_partial_copy_is_rebuilt_once_and_errors_surface(spark, tmp_path):
     assert len(built) == 1
 
 
+@pytest.mark.parametrize("job, source, tables", [
+    (iris.iris_segmentation, "iris", ["iris_segments_centroids", "iris_segments_assignments"]),
+    (iris.iris_cluster_train_apply, "iris", ["iris_train_clusters_centroids", "iris_train_clusters_assignments"]),
+    (passengers.passengers_upper_outliers, "passengers", ["passengers_upper_outliers"]),
+    (mall.mall_segment_assignments, "mall_customers", ["mall_segment_assignments"]),
+])
+def test_tables_beside_a_result_recover_from_a_write_that_was_cut_short(spark, data_root, tmp_path, job, source, tables):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/{source}.parquet")
+    rows.write.parquet(f"{tmp_path}/{source}.parquet")
+    for name in tables:
+        path = table_path(spark, name, f"{tmp_path}/{source}.parquet")
+        spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    first = sorted(map(repr, job(spark, str(tmp_path)).collect()))
+    for name in tables:
+        path = usable_path(spark, table_path(spark, name, f"{tmp_path}/{source}.parquet"))
+        assert path.endswith("-1") and is_complete(spark, path) and spark.read.parquet(path).columns != ["id"]
+    assert sorted(map(repr, job(spark, str(tmp_path)).collect())) == first
+
+
 def test_partitioned_table_without_rows_keeps_its_columns(spark, tmp_path):
     src = str(tmp_path / "in")
     spark.range(3).write.parquet(src)
