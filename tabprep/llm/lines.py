@@ -1,9 +1,10 @@
 """Removal of passages of several lines that occur in more than one place.
 
-A text is seen as lines with the blank ones behind them.  Every two neighbours
-are looked up among those of all texts; where the same bytes stand earlier,
-both go.  So a passage of two lines or more is removed up to its ends, whatever
-stands around it.  The first place of every line stays.
+A text is seen as lines with the blank ones behind them.  A rolling hash over the lines' hashes cuts it into
+chunks.  A cut depends on the two lines beside it alone, so a passage is cut alike wherever it stands, and its chunks are
+found again by their hashes.  That settles most of a long passage.  Its ends share a chunk with what stands around them,
+and so do short passages; these are followed pair by pair of neighbouring lines.  Lines go only
+after their bytes have been compared, and the first place of every line stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tabprep.llm.common import WORD, durable, let, read
 
 CHUNKS = "array<struct<text:string,line:string,lines:int>>"
+#: Lines between two cuts on average, a power of two.
+MEAN_LINES = 4
 
 
 def line_chunks(text: Column) -> Column:
@@ -39,31 +42,51 @@ def line_chunks(text: Column) -> Column:
     return F.when(text.isNotNull(), found).otherwise(F.array().cast(CHUNKS))
 
 
-def _pair(chunks: Column, i: Column) -> Column:
-    """Text of chunk ``i`` and the line behind it; null for the last chunk."""
-    return F.concat(F.get(chunks, i)["text"], F.lit("\n"), F.get(chunks, i + 1)["line"])
+def content_defined_spans(chunks: Column) -> Column:
+    """Spans of two lines or more between cuts: a cut stands where the hash of two neighbours' hashes ends in zeros."""
 
+    def spans(hashes):
+        cut = lambda i: (i == 0) | (F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)).bitwiseAND(MEAN_LINES - 1) == 0)
+        starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), cut)
+        return let(starts, lambda s: F.transform(s, lambda at, i: F.struct(
+            at.alias("place"), (F.coalesce(F.get(s, i + 1), F.size(hashes)) - at).alias("size"))))
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places where two neighbouring chunks have the hash of an earlier pair, with that one's text.
+    found = let(F.transform(chunks, lambda c: F.xxhash64(c["line"])), spans)
+    return F.filter(found, lambda s: s["size"] > 1)
 
-    Returns ``doc_id, places``: an array of ``place`` (the number of the pair's
-    first chunk in the text) and ``text`` (the first pair with this hash).
-    Earlier means a lower ``doc_id`` (null first) or an earlier place in the
-    text that doesn't overlap.
+
+def neighbours(chunks: Column, settled: Column) -> Column:
+    """Spans of two neighbouring lines, without those inside a ``settled`` span."""
+    inside = lambda i: F.exists(settled, lambda s: (s["place"] <= i) & (i + 1 < s["place"] + s["size"]))
+    every = F.when(F.size(chunks) > 1, F.sequence(F.lit(0), F.size(chunks) - 2)).otherwise(F.array().cast("array<int>"))
+    open_ones = F.when(settled.isNull(), every).otherwise(F.filter(every, lambda i: ~inside(i)))
+    return F.transform(open_ones, lambda i: F.struct(i.alias("place"), F.lit(2).alias("size")))
+
+
+def _bytes(chunks: Column, span: Column) -> Column:
+    """The text of a span, without the blank lines behind its last line."""
+    before = F.transform(F.slice(chunks, span["place"] + 1, span["size"] - 1), lambda c: c["text"])
+    return F.concat(F.array_join(before, "\n"), F.lit("\n"), F.get(chunks, span["place"] + span["size"] - 1)["line"])
+
+
+def _repeated(docs: DataFrame, spans) -> DataFrame:
+    """Spans of ``docs`` (``doc_id, text, settled``) that have the hash of an earlier one, with that one's text.
+
+    ``spans`` takes the chunks and ``settled``.  Returns ``doc_id, places``: an array of ``place, size, text``.  Earlier means a lower ``doc_id`` (null first) or an earlier place in the
+    text that doesn't overlap.  Spans that begin with a blank line are left out.
     """
 
     def keys(chunks):
-        full = lambda c: F.regexp_like(c["line"], F.lit(WORD))
-        return F.transform(chunks, lambda c, i: F.when(full(c) & (i < F.size(chunks) - 1), F.xxhash64(_pair(chunks, i))))
+        full = F.filter(spans(chunks, F.col("settled")), lambda s: F.regexp_like(F.get(chunks, s["place"])["line"], F.lit(WORD)))
+        return F.transform(full, lambda s: F.struct(F.xxhash64(_bytes(chunks, s)).alias("hash"), s["place"].alias("place"), s["size"].alias("size")))
 
-    hashed = docs.select("doc_id", F.posexplode(let(line_chunks(F.col("text")), keys)).alias("place", "hash"))
-    hashed = durable(hashed.where("hash is not null").select("hash", F.struct("doc_id", "place").alias("at")))
+    hashed = docs.select("doc_id", F.explode(let(line_chunks(F.col("text")), keys)).alias("s"))
+    hashed = durable(hashed.select("s.hash", F.struct("doc_id", "s.place", "s.size").alias("at")))
     first = hashed.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     first = durable(first.select("hash", "first"))
 
     wanted = first.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("hash", "first.place")).alias("wanted")
+        F.collect_list(F.struct("hash", "first.place", "first.size")).alias("wanted")
     )
     texts = (
         docs.select("doc_id", "text")
@@ -71,45 +94,55 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         .join(wanted.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")))
         .select("wanted", line_chunks(F.col("text")).alias("chunks"))
         .select(F.explode(F.transform("wanted", lambda w: F.struct(
-            w["hash"].alias("hash"), _pair(F.col("chunks"), w["place"]).alias("text")))).alias("x"))
+            w["hash"].alias("hash"), _bytes(F.col("chunks"), w).alias("text")))).alias("x"))
         .select("x.*")
         .where(F.xxhash64("text") == F.col("hash"))
         .dropDuplicates(["hash"])
     )
-    overlaps = F.col("at.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("at.place") == F.col("first.place") + 1)
+    overlaps = F.col("at.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("at.place") < F.col("first.place") + F.col("first.size"))
     later = hashed.join(first, "hash").where((F.col("at") > F.col("first")) & ~overlaps).select("hash", "at").distinct()
     return later.join(texts, "hash").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("at.place", "text")).alias("places")
+        F.collect_list(F.struct("at.place", "at.size", "text")).alias("places")
     )
 
 
-def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` freed of passages found earlier, and ``n_removed``, their lines.
+def _beside(docs: DataFrame, found: DataFrame, *columns) -> DataFrame:
+    return docs.alias("l").join(found.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left").select("l.*", *columns)
 
-    Lines go only if their bytes and those of a neighbour equal an earlier pair.
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Spans of lines that an earlier place may hold as well: ``doc_id, places`` as an array of ``place, size, text``."""
+    texts = docs.select("doc_id", "text")
+    chunks = durable(_repeated(texts.withColumn("settled", F.lit(None)), lambda c, _: content_defined_spans(c)))
+    settled = F.transform("r.places", lambda p: F.struct(p["place"].alias("place"), p["size"].alias("size")))
+    ends = _repeated(_beside(texts, chunks, settled.alias("settled")), neighbours)
+    return chunks.unionByName(ends).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+
+
+def drop_repeated_chunks(docs: DataFrame, count: str = "n_removed") -> DataFrame:
+    """``docs`` with ``text`` freed of passages found earlier, and their number of lines as ``count``.
+
+    Lines go only if their bytes and those of a neighbour equal an earlier place.
     A line that is repeated without its neighbours stays.  A text of which
     nothing is left is empty; a null text stays null.  Rows that share a
     ``doc_id`` count as one document: they aren't compared place by place with each other.
+    A column that is called as ``count`` says is replaced.
     """
-    marked = docs.alias("l").join(
-        repeated_chunks(docs).alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left"
-    )
 
     def split(chunks):
-        same = F.filter("r.places", lambda p: p["text"] == _pair(chunks, p["place"]))
-        gone = F.array_distinct(F.flatten(F.transform(same, lambda p: F.array(p["place"], p["place"] + 1))))
+        same = F.filter("_places", lambda p: p["text"] == _bytes(chunks, p))
+        gone = F.array_distinct(F.flatten(F.transform(same, lambda p: F.sequence(p["place"], p["place"] + p["size"] - 1))))
         kept = lambda g: F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), g)
         return let(gone, lambda g: F.struct(
             F.array_join(F.transform(kept(g), lambda i: F.get(chunks, i)["text"]), "\n").alias("text"),
             F.aggregate(g, F.lit(0), lambda n, i: n + F.get(chunks, i)["lines"]).alias("lines"),
         ))
 
-    cleaned = F.when(F.col("r.places").isNotNull() & F.col("l.text").isNotNull(), let(line_chunks(F.col("l.text")), split))
-    others = [F.col(f"l.`{c}`") for c in docs.columns if c not in ("text", "n_removed")]
-    return marked.select(*others, F.col("l.text").alias("text"), cleaned.alias("_cleaned")).select(
-        *[F.coalesce("_cleaned.text", "text").alias("text") if c == "text" else F.col(f"`{c}`")
-          for c in docs.columns if c != "n_removed"],
-        F.coalesce("_cleaned.lines", F.lit(0)).cast("long").alias("n_removed"),
+    marked = _beside(docs, repeated_spans(docs), F.col("r.places").alias("_places"))
+    cleaned = F.when(F.col("_places").isNotNull() & F.col("text").isNotNull(), let(line_chunks(F.col("text")), split))
+    return marked.withColumn("_cleaned", cleaned).select(
+        *[F.coalesce("_cleaned.text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != count],
+        F.coalesce("_cleaned.lines", F.lit(0)).cast("long").alias(count),
     )
 
 
@@ -119,9 +152,10 @@ def documents_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` freed of chunks found earlier.  Texts of which nothing is left go;
+    """``docs`` freed of passages found earlier.  Texts of which nothing is left go;
     ``n_chars``, where there is such a column, follows the new text."""
-    cleaned = drop_repeated_chunks(docs).where((F.col("n_removed") == 0) | F.regexp_like("text", F.lit(WORD)))
-    changed = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None
-    cleaned = cleaned if changed is None else cleaned.withColumn("n_chars", changed)
+    gone = F.col("_lines_removed")
+    cleaned = drop_repeated_chunks(docs, "_lines_removed").where((gone == 0) | F.regexp_like("text", F.lit(WORD)))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(gone > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cleaned.select(*[f"`{c}`" for c in docs.columns])

@@ -1,9 +1,8 @@
 """Quality rules whose thresholds follow each language and source.
 
-Five measures describe a text.  Two of them have fixed bounds that no ordinary
-prose crosses.  For the others the bound of a group (language and source) is
-taken from a quantile sketch of that group, so that a table-heavy source or a
-language with long words isn't judged by the habits of another.
+Very short texts and those that repeat themselves fail anywhere.  All else is judged by what is usual
+where a text comes from: a quantile sketch of each group (language and source) gives the bounds, so
+that a table-heavy source or a language with long words isn't judged by the habits of another.
 """
 
 from __future__ import annotations
@@ -45,9 +44,9 @@ def _repeated_words(w: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of ``text``.
+    """``docs`` with ``n_words, word_chars, n_marks, n_symbols, n_dup_lines, n_repeat_words`` of ``text``.
 
-    Characters are code points.  A null text has no words and gets zeros.
+    ``n_marks`` counts what is neither letter, digit nor white space.  Characters are code points.  A null text has no words and gets zeros.
     Columns of these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -61,6 +60,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         {
             "n_words": F.col("_words.n").cast("long"),
             "word_chars": n_chars.cast("long"),
+            "n_marks": F.length(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}\x20\x09-\x0D]+", "")).cast("long"),
             "n_symbols": (F.length(text) - plain).cast("long"),
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": F.col("_words.repeats").cast("long"),
@@ -68,39 +68,38 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).drop("_words")
 
 
-#: Ratios judged by quantiles, in thousandths: a text is suspect beyond the
-#: median of its group plus SPREADS times the distance from the median to the upper
-#: quantile.  The bound is never below the median of the wider group (the last item)
-#: times the second item plus the third: most texts have no symbols and no repeated
-#: lines, so their quantiles alone would forbid any.  The fourth item caps the bound,
-#: for groups that consist of junk for the most part; words may have any length, as
-#: some languages are written without spaces.
+#: Ratios judged by quantiles, in thousandths: what is counted, per what, and the wider group that
+#: helps where a group is small.  The number says how much of the group's median is mixed into each text's ratio: in a
+#: short text a few marks or one long word mean little.
 ADAPTIVE = {
-    "symbol_share": (lambda: F.col("n_symbols") * 1000 / F.greatest(F.lit(1), F.col("word_chars")), 1.0, 40.0, 150.0, "source"),
-    "dup_line_share": (lambda: F.col("n_dup_lines") * 1000 / F.greatest(F.lit(1), F.col("n_words")), 1.0, 50.0, 200.0, "source"),
-    "word_length": (lambda: F.col("word_chars") * 1000 / F.greatest(F.lit(1), F.col("n_words")), 2.4, 0.0, None, "lang"),
+    "marks": ("n_marks", "word_chars", 250, "source"),
+    "word_length": ("word_chars", "n_words", 10, "lang"),
 }
+#: A text is suspect beyond the median plus so many times the distance from there to the upper quartile.
+#: For a bell curve that is 6.7 standard deviations.  Up to a quarter of a group may be junk without moving the bound far.
+SPREADS = 10.0
 UPPER = 0.75
-SPREADS = 4.0
-#: Groups smaller than this are judged by the quantiles of the wider group.
-MIN_GROUP = 50
+#: The wider group counts as much as so many rows of the group itself.
+WIDER_ROWS = 20
 #: Bounds of at most so many groups are broadcast; more are joined by a shuffle.
 MAX_GROUPS = 100_000
 
 
 def _measured(docs: DataFrame, min_words: int, max_repeat_pct: int) -> DataFrame:
-    ratios = {k: F.round(F.coalesce(f(), F.lit(0))).cast("long") for k, (f, *_) in ADAPTIVE.items()}
-    measured = text_measures(docs.select("doc_id", "text", "lang", "source")).drop("text").withColumns(ratios)
+    measured = text_measures(docs.select("doc_id", "text", "lang", "source")).drop("text")
+    # Rounded up, so that texts which are all alike don't exceed their own median.
+    ratios = {k: F.ceil(1000 * F.col(of) / F.greatest(F.lit(1), per)) for k, (of, per, *_) in ADAPTIVE.items()}
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    return measured.withColumn("base_failed", failed)
+    return measured.withColumns(ratios).withColumn("base_failed", failed)
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
-    """Bounds of the adaptive ratios per ``lang, source``, from the rows that
+    """Median and bound of the adaptive ratios per ``lang, source``, from the rows that
     passed the fixed rules.
 
     The sketch of a group is merged from partial ones, so a source with most of
-    the rows costs no task more than the others.
+    the rows costs no task more than the others.  Quantiles are averaged with those of the wider group by numbers of
+    rows, so a group's own habits take over gradually as it grows.
     """
     passed = measured.where(~F.col("base_failed"))
     sketches = passed.groupBy("lang", "source").agg(
@@ -112,20 +111,19 @@ def thresholds(measured: DataFrame) -> DataFrame:
         )
         sketches = sketches.join(wider, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
-    def bound(k, times, plus, cap):
-        at = lambda sketch, q: F.kll_sketch_get_quantile_bigint(sketch, F.lit(q))
-        spread = lambda sketch: at(sketch, 0.5) + SPREADS * (at(sketch, UPPER) - at(sketch, 0.5))
-        own = F.when(F.col("rows") >= MIN_GROUP, spread(k)).otherwise(spread(f"wide_{k}"))
-        own = F.greatest(own, times * at(f"wide_{k}", 0.5) + plus)
-        return (own if cap is None else F.least(F.lit(cap), own)).alias(f"max_{k}")
+    def at(k: str, q: float) -> Column:
+        own, wide = (F.kll_sketch_get_quantile_bigint(name, F.lit(q)) for name in (k, f"wide_{k}"))
+        return (F.col("rows") * own + WIDER_ROWS * wide) / (F.col("rows") + WIDER_ROWS)
 
-    return sketches.select("lang", "source", *[bound(k, *x[1:-1]) for k, x in ADAPTIVE.items()])
+    usual = sketches.select("lang", "source", *[at(k, q).alias(f"{n}_{k}") for k in ADAPTIVE for n, q in (("mid", 0.5), ("up", UPPER))])
+    bound = lambda k: F.col(f"mid_{k}") + SPREADS * (F.col(f"up_{k}") - F.col(f"mid_{k}"))
+    return usual.select("lang", "source", *[f"mid_{k}" for k in ADAPTIVE], *[bound(k).alias(f"max_{k}") for k in ADAPTIVE])
 
 
 def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30) -> DataFrame:
     """Measures and verdict of each document of ``docs`` (``doc_id, text, lang, source``).
 
-    Returns one row per row: ``doc_id``, the five measures, ``base_failed``
+    Returns one row per row: ``doc_id``, five measures, ``base_failed``
     (fewer than ``min_words`` words, or more than ``max_repeat_pct`` percent of
     them repeated), ``broken`` (names of the adaptive rules broken) and ``kept``.
     Null languages and sources form groups of their own; null and empty texts
@@ -134,10 +132,15 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30) -> Dat
     measured = durable(_measured(docs, min_words, max_repeat_pct))
     bounds = broadcast_if_bounded(durable(thresholds(measured)), MAX_GROUPS).alias("r")
     same = F.col("l.lang").eqNullSafe(F.col("r.lang")) & F.col("l.source").eqNullSafe(F.col("r.source"))
-    rules = [F.when(F.col(k) > F.col(f"max_{k}"), F.lit(k)) for k in ADAPTIVE]
+
+    def rule(k: str, of: str, per: str, prior: int, _) -> Column:
+        ratio = (1000 * F.col(of) + prior * F.col(f"mid_{k}")) / (F.col(per) + prior)
+        # The last digits of a double may differ between texts that are alike.
+        return F.when(ratio > F.col(f"max_{k}") + 1e-6, F.lit(k))
+
     return measured.alias("l").join(bounds, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.array_compact(F.array(*rules)).alias("broken"),
+        F.array_compact(F.array(*[rule(k, *x) for k, x in ADAPTIVE.items()])).alias("broken"),
     ).withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
 
 

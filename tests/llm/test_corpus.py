@@ -108,8 +108,8 @@ def test_quality_measures_equal_brute_force(docs, texts):
         count = collections.Counter(runs)
         repeated = {i + k for i, x in enumerate(runs) if count[x] > 1 for k in range(8)}
         full = [x for x in t.split("\n") if split(x)]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
-            len(w), sum(map(len, w)), len(full) - len(set(full)), len(repeated))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(w), sum(map(len, w)), sum(t.count(c) for c in "#*$%&|<>"), len(full) - len(set(full)), len(repeated))
         assert r.base_failed == (len(w) < 20 or 100 * len(repeated) > 30 * len(w))
 
 
@@ -126,7 +126,16 @@ def test_quality_of_small_groups_and_long_words(spark):
     rows += [(200 + i, table(i), "en", "small tables") for i in range(10)] + [(300 + i, table(i), "en", "tables") for i in range(60)]
     rows += [(400 + i, unspaced(i), "zh", "plain") for i in range(10)] + [(500, table(500), "en", "plain"), (501, unspaced(501), "en", "plain")]
     got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not kept").collect()
-    assert {r.doc_id: r.broken for r in got} == {500: ["symbol_share"], 501: ["word_length"]}
+    assert {r.doc_id: r.broken for r in got} == {500: ["marks"], 501: ["word_length"]}
+
+
+def test_every_source_has_bounds_of_its_own(spark):
+    prices = lambda i: " ".join(w + " $5;" * (k % 2) for k, w in enumerate(prose(300, i).split()))
+    rows = [(i, prose(300, i).replace(" ", ", ", i % 30), "en", "plain") for i in range(90)] + [(100 + i, prices(i), "en", "prices") for i in range(60)]
+    docs = spark.createDataFrame(rows + [(200, prices(200), "en", "plain")], "doc_id long, text string, lang string, source string")
+    bounds = {r.source: r.max_marks for r in quality.thresholds(quality._measured(docs, 20, 30)).collect()}
+    assert 2 * bounds["plain"] < bounds["prices"]
+    assert {r.doc_id for r in quality.judge(docs).where("not kept").collect()} == {200}
 
 
 def test_lines_give_text_back_and_first_passage_stays(spark):
@@ -141,6 +150,29 @@ def test_lines_give_text_back_and_first_passage_stays(spark):
     assert got[1].n_removed >= 4 and own[2].split("\n")[-1] in got[1].text and own[1].split("\n")[0] in got[1].text
 
 
+def test_line_dedup_equals_brute_force(spark):
+    rng = np.random.default_rng(8)
+    pool = [prose(3, 900 + i) for i in range(40)]
+    passage = lambda: pool[(a := int(rng.integers(30))) : a + int(rng.integers(2, 11))]
+    texts = []
+    for i in range(60):
+        parts = [[prose(4, 5000 + 100 * i + k) for k in range(rng.integers(1, 6))] if rng.random() < 0.6 else passage() for _ in range(4)]
+        texts.append("\n".join(sum(parts, [])))
+    texts += [texts[3], texts[5] + "\n" + texts[3]]
+    seen, want = {}, []
+    for i, text in enumerate(texts):
+        full, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(full, full[1:])):
+            first = seen.setdefault(pair, (i, k))
+            if first != (i, k) and first != (i, k - 1):
+                gone |= {k, k + 1}
+        want.append(([x for k, x in enumerate(full) if k not in gone], len(gone)))
+    df = spark.createDataFrame([(i, t, 99) for i, t in enumerate(texts)], "doc_id long, text string, n_removed int").repartition(4)
+    got = {r.doc_id: r for r in lines.drop_repeated_chunks(df).collect()}
+    assert [(got[i].text.split("\n") if got[i].text else [], got[i].n_removed) for i in range(len(texts))] == want
+    assert {r.n_removed for r in lines.without_repeated_chunks(df).collect()} == {99}
+
+
 def test_short_passages_go_up_to_their_ends(spark):
     line = lambda k: prose(8, 7000 + k)
     rows, want = [], {}
