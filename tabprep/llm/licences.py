@@ -45,6 +45,8 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GPL v3 license.",
+        "Distributed under the GPL, version 2.",
+        "Released under GPLv3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "Lizenziert unter der GNU General Public License, Version 3.",
         "Publié sous la licence publique générale GNU, version 3.",
@@ -75,6 +77,7 @@ NOTICES = {
     ],
     "cc_by": [
         "Licensed under CC BY 4.0.",
+        "This work is CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz.",
         "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution 4.0 International.",
@@ -82,6 +85,7 @@ NOTICES = {
     ],
     "cc_by_sa": [
         "Licensed under CC BY-SA 4.0.",
+        "This work is CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung - Weitergabe unter gleichen Bedingungen 4.0 International Lizenz.",
         "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution - Partage dans les mêmes conditions 4.0 International.",
@@ -89,11 +93,30 @@ NOTICES = {
     ],
     "cc_by_nc": [
         "Licensed under CC BY-NC 4.0.",
+        "This work is CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung - Nicht kommerziell 4.0 International Lizenz.",
         "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution - Pas d'utilisation commerciale 4.0 International.",
         "Esta obra está bajo una licencia Creative Commons Atribución-NoComercial 4.0 Internacional.",
     ],
+    "cc_by_nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung - Keine Bearbeitungen 4.0 International Lizenz.",
+        "Cette œuvre est mise à disposition selon les termes de la licence Creative Commons Attribution - Pas de modification 4.0 International.",
+        "Esta obra está bajo una licencia Creative Commons Atribución-SinDerivadas 4.0 Internacional.",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Released under the AGPL v3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
+    "epl": [
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "public_domain": [
         "This work has been released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights under CC0 1.0.",
@@ -124,8 +147,13 @@ OTHER_TALK = [
 #: Every notice has one of these, maybe across the end of a line, so other texts needn't be looked at.
 CUE = (
     r"(?i)li[cz]en[scz]|copyright|permission\W+is|redistribut|public\W+domain|rights\W+reserved|rechte\W+vorbehalten|gemeinfrei|urheberrecht"
+    r"|\b[AL]?GPL|\b(?:BSD|MPL|EPL|CC0)\b|\bCC\W+BY\b|creative\W+commons"
     r"|droits\W+r.serv|domaine\W+public|derechos\W+reservad|reservados\W+todos|dominio\W+p.blico"
 )
+#: A notice that is denied grants nothing.
+DENIED = re.compile(
+    r"(?i)\b(?:not|never|nicht|pas|no)\W+(?:\w+\W+)?(?:licen[sc]ed|released|distributed|lizenziert|veröffentlicht|publi(?:é|ée|cado|cada)|licenciad[oa])\b"
+)
 UNKNOWN = "unknown"
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)?")
 #: A wrapped notice is looked for among so many words on each side of a line, more than any notice above has.
@@ -191,7 +219,7 @@ class Classifier:
         k = int(p.argmax())
         family = self.families[k]
         shared = max((len(g & t) / len(t) for f, t in self.templates if f == family), default=0.0)
-        sure = family != UNKNOWN and p[k] >= min_probability and shared >= min_shared
+        sure = family != UNKNOWN and p[k] >= min_probability and shared >= min_shared and not DENIED.search(paragraph)
         return (family, float(p[k])) if sure else (UNKNOWN, float(p[-1]))
 
     def wrapped(self, lines: list[str], i: int, taken: set[int], min_shared: float = 0.6) -> tuple[int, int, str, float] | None:
@@ -262,7 +290,9 @@ def find_licences(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     plain = docs.select(F.substring(F.get(lines, 0), 1, 300).alias("line")).where(
         (F.length("line") > 0) & ~F.regexp_like("line", F.lit(CUE))
     )
-    model = Classifier([r.line for r in plain.limit(sample_rows).collect()])
+    # Chosen by hash, so that the order and partitioning of the rows change nothing.
+    chosen = plain.distinct().orderBy(F.xxhash64("line"), "line").limit(sample_rows)
+    model = Classifier([r.line for r in chosen.collect()])
 
     def scan(batches):
         for b in batches:

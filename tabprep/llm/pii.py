@@ -56,11 +56,24 @@ COUNTRY = "(?-i:" + "|".join(COUNTRIES + [c.upper() for c in COUNTRIES]) + ")"
 NO_HOST = "(?:the|a|an|this|that|each|every|my|your|his|her|its|our|their) "
 HOST = r"[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4}(?: dot |\.)"
 
+#: What stands before "at" and a web address in ordinary sentences; it is no mailbox name.
+NO_MAILBOX = (
+    "i me you he him she her it we us they them this that these those one ones who what which someone everyone "
+    "is are was were be been look looks see go visit find buy read learn try start sign up out here there now today soon more also only "
+    "available online live free based found hosted listed posted published located released registered stored described documented "
+    "site website page pages web blog shop store code source docs documentation project demo version details home news photos pictures"
+).replace(" ", "|")
+ADDRESS = rf"(?:{HOST}(?:{TOP_DOMAINS})\b|(?!{NO_HOST}){HOST}{COUNTRY}\b)"
+
 #: Each transducer: a pattern and what a match is replaced by.
 REWRITES = [
     (re.compile(r"(?i) ?[(\[{<] ?(?:at|@) ?[)\]}>] ?"), lambda m: "@"),
     (re.compile(r"(?i) ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?"), lambda m: "."),
-    (re.compile(rf"(?i) at (?={HOST}(?:{TOP_DOMAINS})\b|(?!{NO_HOST}){HOST}{COUNTRY}\b)"), lambda m: "@"),
+    # Whoever spells the dot hides an address; a plain one may be that of a web site.
+    (re.compile(rf"(?i) at (?=[a-z0-9.-]{{1,99}} dot )(?={ADDRESS})"), lambda m: "@"),
+    (re.compile(
+        r"(?i)(?<![a-z0-9._%+-])(?!(?:" + NO_MAILBOX + r"|[a-z]{3,}ing) )([a-z0-9._%+-]{1,64}+) at (?!www\.|[0-9]+\.)(?=" + ADDRESS + ")"
+    ), lambda m: m[1] + "@"),
     (re.compile(r"(?i) dot (?=[a-z0-9])"), lambda m: "."),
     (re.compile(r"(?i)\bplus (?=[0-9]|(?:" + NUMBER + r")\b)"), lambda m: "+"),
     (re.compile(rf"(?i)\b({NUMBER})\b(?:[ -](?=(?:{NUMBER})\b))?"), lambda m: str(NUMBERS.index(m[1].lower()))),

@@ -59,7 +59,43 @@ def test_personal_data_plain_and_disguised():
     ]:
         assert [(k, text[a:b], d) for k, a, b, d in pii.find_all(text)] == [(kind, part, True)]
     assert pii.find_all("look at the dot in the middle of one two three") == [] == pii.find_all(None)
-    assert pii.find_all("We were at home.It rained.") == []
+    for text in ("We were at home.It rained.", "Visit us at example.com", "available at www.example.org", "it at github.com", "meeting at 10.30.it"):
+        assert pii.find_all(text) == [], text
+
+
+def test_numbers_match_plain_patterns():
+    """Base finds of addresses, cards and phones, by patterns that may try every start."""
+    rng = np.random.default_rng(1)
+    kinds = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    count = collections.Counter()
+    for i in range(6000):
+        text = "".join(rng.choice(list("0123456789" * 2 + ".. -+a("[: i % 8]), 44))
+        text += f" 4111-1111 1111 111{i % 10} {i % 300}.0.0.{i % 290}"
+        want = []
+        for kind, pattern in kinds.items():
+            for m in re.finditer(pattern, text):
+                digits = [int(c) for c in m[0] if c.isdigit()]
+                twice = [d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits))]
+                if {"ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else False,
+                    "card": 12 <= len(digits) <= 19 and sum(twice) % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]:
+                    want.append((kind, *m.span()))
+        got = [s for s in pii.find_plain(text) if s[0] != "email"]
+        assert sorted(got) == sorted(want), text
+        count.update(k for k, *_ in want)
+    assert min(count.values()) > 100 and len(count) == 3
+
+
+def test_licences_are_told_apart(spark):
+    cases = {
+        "Distributed under the GPL, version 2.": ["gpl"], "Released under GPLv3.": ["gpl"], "This work is CC BY-SA 4.0.": ["cc_by_sa"],
+        "Licensed under the Eclipse Public License 2.0.": ["epl"], "Licensed under CC BY-ND 4.0.": ["cc_by_nd"],
+        "This code is not licensed under the MIT License.": [], "This code is licensed under the MIT License.": ["mit"],
+    }
+    rows = [(i, t) for i, t in enumerate(cases)] + [(100 + i, prose(20, i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.find_licences(df, 20).collect()}
+    assert [got[i].families for i in range(len(cases))] == list(cases.values())
+    assert {r.doc_id: r for r in licences.find_licences(df.repartition(7), 20).collect()} == got
 
 
 def test_personal_data_matches_plain_patterns():
