@@ -62,18 +62,27 @@ NO_MAILBOX = (
     "is are was were be been look looks see go visit find buy read learn try start sign up out here there now today soon more also only "
     "available online live free based found hosted listed posted published located released registered stored described documented "
     "site website page pages web blog shop store code source docs documentation project demo version details home news photos pictures"
-).replace(" ", "|")
+).split()
 ADDRESS = rf"(?:{HOST}(?:{TOP_DOMAINS})\b|(?!{NO_HOST}){HOST}{COUNTRY}\b)"
 
+
+
+def _mailbox_before(at: re.Match) -> bool:
+    """Whether the word before a match can be the name of a mailbox."""
+    start = at.start()
+    while start > 0 and at.string[start - 1] in LOCAL:
+        start -= 1
+    word = at.string[start : at.start()].lower()
+    return bool(word) and word not in NO_MAILBOX and not (len(word) > 5 and word.endswith("ing"))
+
+
 #: Each transducer: a pattern and what a match is replaced by.
 REWRITES = [
     (re.compile(r"(?i) ?[(\[{<] ?(?:at|@) ?[)\]}>] ?"), lambda m: "@"),
     (re.compile(r"(?i) ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?"), lambda m: "."),
     # Whoever spells the dot hides an address; a plain one may be that of a web site.
     (re.compile(rf"(?i) at (?=[a-z0-9.-]{{1,99}} dot )(?={ADDRESS})"), lambda m: "@"),
-    (re.compile(
-        r"(?i)(?<![a-z0-9._%+-])(?!(?:" + NO_MAILBOX + r"|[a-z]{3,}ing) )([a-z0-9._%+-]{1,64}+) at (?!www\.|[0-9]+\.)(?=" + ADDRESS + ")"
-    ), lambda m: m[1] + "@"),
+    (re.compile(rf"(?i) at (?!www\.|[0-9]+\.)(?={ADDRESS})"), lambda m: "@" if _mailbox_before(m) else m[0]),
     (re.compile(r"(?i) dot (?=[a-z0-9])"), lambda m: "."),
     (re.compile(r"(?i)\bplus (?=[0-9]|(?:" + NUMBER + r")\b)"), lambda m: "+"),
     (re.compile(rf"(?i)\b({NUMBER})\b(?:[ -](?=(?:{NUMBER})\b))?"), lambda m: str(NUMBERS.index(m[1].lower()))),
