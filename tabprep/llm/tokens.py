@@ -14,11 +14,13 @@ import os
 import pickle
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -291,11 +293,6 @@ class Encoder:
         return out
 
 
-def decode_ids(ids, v: Vocabulary) -> str:
-    """The text of some ids."""
-    return b"".join(map(v.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
-
 @cache
 def vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(model_file)
@@ -305,8 +302,8 @@ def _model_file(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id, tokens`` for each row of ``docs`` (``doc_id, text``).
+def encode(docs: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, tokens`` for each row of ``docs`` (``doc_id, text``), and its columns ``keep``.
 
     The ids equal those of the SentencePiece library, except that the mark which
     stands for a space in pieces is kept as itself where a text holds it.  A null text has null
@@ -316,35 +313,49 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     # A worker keeps the encoder, and so the words it has met, from task to task.
     box = docs.sparkSession.sparkContext.broadcast({"dump": cloudpickle.dumps(Encoder(vocabulary(_model_file(model_file))))})
 
-    def run(batches):
+    def tokens(texts: pa.Array) -> pa.Array:
         own = box.value
         encoder = own.get("encoder") or own.setdefault("encoder", pickle.loads(own["dump"]))
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                b = batch.slice(k, 1000)
-                tokens = pa.array(encoder.encode(b["text"].to_pylist()), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([b["doc_id"], tokens], ["doc_id", "tokens"])
+        return pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
+
+    return _replaced(docs, "text", "tokens", "array<int>", tokens, keep)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, tokens array<int>")
 
+def decode(tokens: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, text`` for each row of ``tokens`` (``doc_id, tokens``), and its columns ``keep``; the inverse of ``encode``."""
+    raw = tokens.sparkSession.sparkContext.broadcast(vocabulary(_model_file(model_file)).raw)
 
-def decode(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id, text`` for each row of ``tokens`` (``doc_id, tokens``); the inverse of ``encode``."""
-    v = tokens.sparkSession.sparkContext.broadcast(vocabulary(_model_file(model_file)).raw)
+    def texts(ids: pa.Array) -> pa.Array:
+        pieces = pa.array(raw.value, pa.large_binary()).take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pieces), pa.scalar(b"", pa.large_binary()))
+        known = ids.is_valid().to_pylist()
+        return pa.array([t.decode("utf-8", "replace")[1:] if k else None for t, k in zip(joined.to_pylist(), known, strict=True)], pa.string())
+
+    return _replaced(tokens, "tokens", "text", "string", texts, keep)
+
+
+def _replaced(df: DataFrame, old: str, new: str, kind: str, convert, keep: Sequence[str]) -> DataFrame:
+    """``doc_id``, the column ``new`` that ``convert`` makes of ``old``, and the columns ``keep``."""
 
     def run(batches):
-        for b in batches:
-            raw = v.value
-            texts = [None if t is None else b"".join(map(raw.__getitem__, t)).decode("utf-8", "replace")[1:] for t in b["tokens"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+        for batch in batches:
+            for k in range(0, batch.num_rows, 1000):
+                b = batch.slice(k, 1000)
+                yield pa.RecordBatch.from_arrays([b["doc_id"], convert(b[old]), *[b[f"keep_{c}"] for c in keep]], names)
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "tokens").mapInArrow(run, f"doc_id {kind}, text string")
+    names = ["doc_id", new, *keep]
+    # A kept column may be the converted one.
+    rows = df.select("doc_id", old, *[F.col(c).alias(f"keep_{c}") for c in keep])
+    kinds = [df.schema["doc_id"].dataType.simpleString(), kind, *[df.schema[c].dataType.simpleString() for c in keep]]
+    return rows.mapInArrow(run, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
 
 
 def documents_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as token ids: ``doc_id, n_tokens, tokens``."""
-    return encode(read(spark, data_dir, "documents")).select(
-        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), "tokens"
+    """Every document as token ids, and whether these give its text back: ``doc_id, n_tokens, tokens, decoded_sha256, restored``."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"))
+    back = decode(encode(docs, keep=["text_sha256"]), keep=["tokens", "text_sha256"])
+    return back.withColumn("decoded_sha256", F.sha2("text", 256)).select(
+        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), "tokens", "decoded_sha256",
+        F.col("decoded_sha256").eqNullSafe(F.col("text_sha256")).alias("restored"),
     )

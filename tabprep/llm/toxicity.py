@@ -1,10 +1,11 @@
 """Toxicity of texts, scored by a weighted grammar over clauses.
 
 The words that matter are classes of the grammar: insults, threats, targets
-(who is meant), negation and reported speech.  A transducer reads a clause on
-both sides of a match and gives it a weight: an insult counts by what the
-labelled texts say about it, more beside a target, less behind a negation or
-inside reported speech; a threat counts if someone is its object.  A text is scored from its clauses by a logistic model fitted to labelled texts.
+(who is meant), negation and reported speech.  Targets, negation and reported speech
+each have a transducer that reads a clause and marks the words within its reach; composed into one
+machine, they read it once in each direction.  An insult weighs what labelled texts say about it, and a threat counts if someone
+is its object.  Each mark multiplies this weight by a factor, also learned from labelled texts.  A text is scored from its clauses by a logistic model
+fitted to such texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import math
 import re
 from bisect import bisect_right
 from dataclasses import dataclass, field
+from functools import cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -53,18 +56,68 @@ REPORTS = set("said says called wrote quoted quote alleged claims sagte schrieb
 
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;\n]")
-#: Words on each side of a matched one that change its weight.
+#: Words before a threat among which its object may stand.
 REACH = 5
 #: Least weight of a threat with an object.
 THREAT = 3.0
 
 
+class Transducer(NamedTuple):
+    """Marks the words that stand at most ``behind`` words behind one of ``words``, or ``ahead`` words ahead of one.
+
+    A marked insult or threat weighs ``factor`` times as much, as far as labelled texts don't tell
+    otherwise; what they tell is kept between ``least`` and ``most``.
+    """
+
+    words: set[str]
+    behind: int
+    ahead: int
+    factor: float
+    least: float
+    most: float
+
+
+TRANSDUCERS = (
+    Transducer(TARGETS, 5, 5, 1.25, 1.0, 2.0),
+    Transducer(NEGATIONS, 3, 0, 0.4, 0.0, 1.0),
+    Transducer(REPORTS, 5, 5, 0.5, 0.0, 1.0),
+)
+#: Marked texts that count as much as the given factor when it is learned.
+PRIOR_TEXTS = 50
+READS = {w: tuple(w in t.words for t in TRANSDUCERS) for t in TRANSDUCERS for w in t.words}
+START = (0,) * len(TRANSDUCERS)
+
+
+@cache
+def _step(state: tuple[int, ...], read: tuple[bool, ...], forward: bool) -> tuple[int, ...]:
+    """The composed machine's next state: for how many more words each transducer marks."""
+    return tuple(
+        (t.behind if forward else t.ahead) if r else max(0, n - 1) for t, n, r in zip(TRANSDUCERS, state, read, strict=True)
+    )
+
+
+def marks(clause: list[str]) -> list[tuple[bool, ...]]:
+    """For each word of a clause, which of the ``TRANSDUCERS`` mark it."""
+    nothing = (False,) * len(TRANSDUCERS)
+    found = [nothing] * len(clause)
+    for forward in (True, False):
+        state = START
+        for i in range(len(clause)) if forward else range(len(clause) - 1, -1, -1):
+            if state != START:
+                found[i] = tuple(m or n > 0 for m, n in zip(found[i], state, strict=True))
+            read = READS.get(clause[i], nothing)
+            if state != START or read is not nothing:
+                state = _step(state, read, forward)
+    return found
+
+
 @dataclass
 class Grammar:
-    """Stems of insults with their weights, and the logistic model over clause features."""
+    """Stems of insults with their weights, a factor for each transducer, and the logistic model over clause features."""
 
     stems: dict[str, float]
     coefficients: list[float] = field(default_factory=lambda: [-3.0, 1.0, 0.3, 0.3])
+    factors: list[float] = field(default_factory=lambda: [t.factor for t in TRANSDUCERS])
 
     def automaton(self):
         a = ahocorasick.Automaton()
@@ -76,23 +129,6 @@ class Grammar:
         return a
 
 
-def clause_weight(before: list[str], weight: float, after: list[str] = (), threatened: bool = False) -> float:
-    """Weight of a matched word given the words on both sides of it in its clause.
-
-    ``threatened`` tells a threat that has an object.
-    """
-    near = [*before[-REACH:], *after[:REACH]]
-    if any(w in TARGETS for w in near):
-        weight *= 1.25
-    if threatened:
-        weight = max(weight, THREAT)
-    if any(w in NEGATIONS for w in before[-3:]):
-        weight *= 0.4
-    if any(w in REPORTS for w in near):
-        weight *= 0.5
-    return weight
-
-
 class Clause:
     """The words of a clause, and where objects of a threat stand among them."""
 
@@ -100,6 +136,7 @@ class Clause:
         found = list(TOKEN.finditer(text, begin, end))
         self.starts = [m.start() for m in found]
         self.words = w = [m[0] for m in found]
+        self.marks = marks(w)
         self.first_early = next((i for i, x in enumerate(w) if x in EARLY_OBJECTS), len(w))
         self.last_object = next((i for i in range(len(w) - 1, 0, -1) if self._is_object(i)), -1)
 
@@ -119,32 +156,42 @@ class Clause:
             before[-1] in LAST_OBJECTS or any(x in PASSIVE for x in before[-2:]) and any(x in TARGETS for x in before)
         )
 
-    def weight(self, start: int, weight: float, threat: bool) -> float:
-        """Weight of the matched word that starts at ``start`` in the text."""
+    def match(self, start: int, weight: float, threat: bool) -> tuple[float, tuple[bool, ...]]:
+        """Weight of the matched word that starts at ``start`` in the text, before any factor, and its marks."""
         i = bisect_right(self.starts, start) - 1
-        w = self.words
-        return clause_weight(w[max(0, i - REACH) : i], weight, w[i + 1 : i + 1 + REACH], threat and self.threatened(i))
+        return max(weight, THREAT) if threat and self.threatened(i) else weight, self.marks[i]
 
 
-def features(text: str | None, automaton) -> tuple[float, float, float]:
-    """Of a text: the heaviest clause, the sum over clauses, and the sum per 100 words, all damped."""
-    low = (text or "").lower()
+def matches(text: str, automaton) -> list[tuple[int, float, tuple[bool, ...]]]:
+    """The insults and threats of a lower-case text: number of the clause, weight and marks."""
     found: dict[int, tuple[float, bool]] = {}
-    for end, (size, weight, threat) in automaton.iter(low):
+    for end, (size, weight, threat) in automaton.iter(text):
         start = end - size + 1
-        if start == 0 or not low[start - 1].isalpha():
+        if start == 0 or not text[start - 1].isalpha():
             known = found.get(start, (-9.0, False))
             found[start] = max(known[0], weight), known[1] or threat
     if not found:
-        return 0.0, 0.0, 0.0
-    cuts = [0, *(m.end() for m in CLAUSE_END.finditer(low)), len(low)]
-    weights: dict[int, float] = {}
+        return []
+    cuts = [0, *(m.end() for m in CLAUSE_END.finditer(text)), len(text)]
     clauses: dict[int, Clause] = {}
+    out = []
     for start, (weight, threat) in found.items():
         k = bisect_right(cuts, start)
         if k not in clauses:
-            clauses[k] = Clause(low, cuts[k - 1], cuts[k])
-        weights[k] = weights.get(k, 0.0) + clauses[k].weight(start, weight, threat)
+            clauses[k] = Clause(text, cuts[k - 1], cuts[k])
+        out.append((k, *clauses[k].match(start, weight, threat)))
+    return out
+
+
+def features(text: str | None, automaton, factors=tuple(t.factor for t in TRANSDUCERS)) -> tuple[float, float, float]:
+    """Of a text: the heaviest clause, the sum over clauses, and the sum per 100 words, all damped."""
+    low = (text or "").lower()
+    weights: dict[int, float] = {}
+    for clause, weight, marked in matches(low, automaton):
+        weight *= math.prod(f for f, m in zip(factors, marked, strict=True) if m)
+        weights[clause] = weights.get(clause, 0.0) + weight
+    if not weights:
+        return 0.0, 0.0, 0.0
     total = sum(weights.values())
     signed = lambda x: math.copysign(math.log1p(abs(x)), x)
     return signed(max(weights.values())), signed(total), signed(500 * total / len(low))
@@ -205,12 +252,41 @@ def learn_stems(examples: DataFrame, min_evidence: float = 20.0, max_stems: int
     return {r.stem: r.weight for r in top}
 
 
+def learn_factors(examples: DataFrame, grammar: Grammar) -> list[float]:
+    """What each transducer's mark does to the weight of a match.
+
+    A mark's factor is the evidence of texts whose heaviest match bears it, as a share of
+    the evidence of texts whose heaviest match bears none.  It is averaged with the given factor, which counts as
+    ``PRIOR_TEXTS`` texts.
+    """
+
+    def heaviest(batches):
+        automaton = grammar.automaton()
+        for b in batches:
+            found = [matches((t or "").lower(), automaton) for t in b.column("text").to_pylist()]
+            best = [[int(m) for m in max(f, key=lambda m: m[1])[2]] if f else None for f in found]
+            yield pa.RecordBatch.from_arrays([pa.array(best, pa.list_(pa.int32())), b.column("toxic").cast(pa.int32())], ["marks", "toxic"])
+
+    marked = examples.select("text", "toxic").mapInArrow(heaviest, "marks array<int>, toxic int")
+    counts = marked.groupBy("marks").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("rest")).collect()
+    odds = lambda rows: math.log((sum(r.bad for r in rows) + 0.5) / (sum(r.rest for r in rows) + 0.5))
+    # Evidence of a match is what it adds to the odds of all texts.
+    plain = odds([r for r in counts if r.marks and not any(r.marks)]) - odds(counts)
+    factors = []
+    for k, t in enumerate(TRANSDUCERS):
+        rows = [r for r in counts if r.marks and r.marks[k]]
+        n = sum(r.bad + r.rest for r in rows)
+        share = (odds(rows) - odds(counts)) / plain if n and plain > 0 else t.factor
+        factors.append((PRIOR_TEXTS * t.factor + n * min(t.most, max(t.least, share))) / (PRIOR_TEXTS + n))
+    return factors
+
+
 def fit(examples: DataFrame, max_examples: int = 20_000) -> Grammar:
     """A grammar for ``examples`` (``doc_id, text, toxic``).
 
     At most about ``max_examples`` of them are used, chosen by a hash of
-    ``doc_id``.  Half of these teach the stems, the others the logistic model,
-    so that the latter sees stems as they behave in new texts.  Without both
+    ``doc_id``.  Half of these teach the stems, the others the factors and the logistic model,
+    so that these see stems as they behave in new texts.  Without both
     kinds of examples the built-in words and coefficients are used.
     """
     known = examples.where("toxic is not null and doc_id is not null")
@@ -219,6 +295,7 @@ def fit(examples: DataFrame, max_examples: int = 20_000) -> Grammar:
     used = known.where(place < int(keep * 1_000_000)).select("text", "toxic", (place % 2).alias("half"))
     learned = learn_stems(used.where("half = 0"))
     grammar = Grammar({s: 2.5 for s in INSULTS} | learned)
+    grammar.factors = learn_factors(used.where("half = 1"), grammar)
     rows = used.where("half = 1").select("text", "toxic").mapInArrow(_feature_batches(grammar), "a double, b double, c double, toxic int").toPandas()
     if rows.toxic.nunique() == 2:
         grammar.coefficients = fit_logistic(rows[["a", "b", "c"]].to_numpy(), rows.toxic.to_numpy().astype(float))
@@ -229,7 +306,7 @@ def _feature_batches(grammar: Grammar):
     def scan(batches):
         automaton = grammar.automaton()
         for b in batches:
-            x = np.array([features(t, automaton) for t in b.column("text").to_pylist()]).reshape(-1, 3)
+            x = np.array([features(t, automaton, grammar.factors) for t in b.column("text").to_pylist()]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x[:, 0]), pa.array(x[:, 1]), pa.array(x[:, 2]), b.column("toxic").cast(pa.int32())],
                 ["a", "b", "c", "toxic"],
@@ -247,7 +324,7 @@ def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
     def scan(batches):
         automaton = grammar.automaton()
         for b in batches:
-            x = np.array([features(t, automaton) for t in b.column("text").to_pylist()]).reshape(-1, 3)
+            x = np.array([features(t, automaton, grammar.factors) for t in b.column("text").to_pylist()]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(probability(x, grammar.coefficients))], ["doc_id", "score"]
             )

@@ -6,6 +6,7 @@ All texts, names, addresses and numbers here are made up for the tests.
 import collections
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -250,6 +251,29 @@ def test_tokens_equal_the_library_and_decode_back(docs, texts):
     assert [x.tolist() for x in tokens.Encoder(tokens.vocabulary(file)).encode(odd)] == model.encode(odd)
 
 
+def test_registered_jobs_return_their_columns(spark, docs, texts, tmp_path):
+    """Each job over a small corpus with null, empty, repeated and long texts."""
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    jobs = {
+        pii.documents_personal_data: "doc_id n_email n_ip n_card n_phone base_sha256 spans",
+        toxicity.documents_toxicity: "doc_id held_out score predicted",
+        tokens.documents_tokens: "doc_id n_tokens tokens decoded_sha256 restored",
+        quality.documents_quality: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept",
+        passages.documents_repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
+        mixing.documents_mix: "doc_id size source_size target taken",
+    }
+    for job, columns in jobs.items():
+        found = job(spark, str(tmp_path))
+        rows = found.collect()
+        assert set(columns.split()) <= set(found.columns), job
+        assert sorted(r.doc_id for r in rows) == list(range(len(texts))), job
+        if "restored" in found.columns:
+            assert all(r.restored for r in rows)
+        if "held_out" in found.columns:
+            assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and r.predicted == (r.score >= 0.7) for r in rows)
+
+
 def test_toxicity_on_texts_not_seen_in_fitting(spark):
     bad = ["zorgface", "idiot", "worthless"]
     rows = [(i, f"{prose(30, i)} you {bad[i % 3]} {prose(20, -i % 999)}" if i % 4 == 0 else prose(50, i), int(i % 4 == 0)) for i in range(800)]
@@ -259,7 +283,32 @@ def test_toxicity_on_texts_not_seen_in_fitting(spark):
     assert sum((r.score >= 0.7) == (r.toxic == 1) for r in new) >= 0.97 * len(new)
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(0 <= r.score < 0.3 for r in toxicity.score(empty, grammar).collect())
-    assert toxicity.clause_weight(["you", "are", "not"], 2.0) < toxicity.clause_weight(["you", "are"], 2.0)
+    known = toxicity.Grammar({"idiot": 2.0}).automaton()
+    assert toxicity.features("you are not idiot", known)[0] < toxicity.features("you are idiot", known)[0]
+
+
+def test_composed_transducers_mark_like_each_on_its_own():
+    rng = np.random.default_rng(8)
+    known = ["you", "not", "said", "never", *["stone", "river", "cloud"] * 4]
+    for _ in range(200):
+        clause = list(rng.choice(known, rng.integers(0, 25)))
+        want = [
+            tuple(any(w in t.words for w in [*clause[max(0, i - t.behind) : i], *clause[i + 1 : i + 1 + t.ahead]]) for t in toxicity.TRANSDUCERS)
+            for i in range(len(clause))
+        ]
+        assert toxicity.marks(clause) == want
+
+
+def test_factors_of_marks_are_learned(spark):
+    """Negated insults are harmless in one set of texts and as bad as others in the second; all texts are made up."""
+    grammar = toxicity.Grammar({"idiot": 4.0})
+    factors = []
+    for negated_is_toxic in (0, 1):
+        rows = [(f"{prose(20, i)}. a stone idiot", 1) for i in range(200)] + [(prose(20, i), 0) for i in range(600)]
+        rows += [(f"{prose(20, i)}. not a stone idiot", negated_is_toxic) for i in range(200)]
+        factors.append(toxicity.learn_factors(spark.createDataFrame(rows, "text string, toxic int"), grammar))
+    harmless, bad = factors
+    assert harmless[1] < 0.15 and bad[1] > 0.8 and harmless[0] == bad[0] == 1.25
 
 
 def test_threats_count_towards_their_object():
