@@ -14,7 +14,6 @@ import os
 import pickle
 import re
 from collections import defaultdict
-from collections.abc import Sequence
 from functools import cache
 from itertools import islice
 
@@ -302,60 +301,85 @@ def _model_file(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(docs: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, tokens`` for each row of ``docs`` (``doc_id, text``), and its columns ``keep``.
-
-    The ids equal those of the SentencePiece library, except that the mark which
-    stands for a space in pieces is kept as itself where a text holds it.  A null text has null
-    tokens, an empty one none.  ``model_file`` is read where the session runs;
-    by default it is ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
-    """
+def _encoder(spark: SparkSession, model_file: str | None):
+    """Turns a batch of texts into token ids, in a worker."""
     # A worker keeps the encoder, and so the words it has met, from task to task.
-    box = docs.sparkSession.sparkContext.broadcast({"dump": cloudpickle.dumps(Encoder(vocabulary(_model_file(model_file))))})
+    box = spark.sparkContext.broadcast({"dump": cloudpickle.dumps(Encoder(vocabulary(_model_file(model_file))))})
 
     def tokens(texts: pa.Array) -> pa.Array:
         own = box.value
         encoder = own.get("encoder") or own.setdefault("encoder", pickle.loads(own["dump"]))
         return pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
 
-    return _replaced(docs, "text", "tokens", "array<int>", tokens, keep)
+    return tokens
 
 
-def decode(tokens: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, text`` for each row of ``tokens`` (``doc_id, tokens``), and its columns ``keep``; the inverse of ``encode``."""
-    raw = tokens.sparkSession.sparkContext.broadcast(vocabulary(_model_file(model_file)).raw)
+def _decoder(spark: SparkSession, model_file: str | None):
+    """Turns a batch of token ids into texts, in a worker."""
+    raw = spark.sparkContext.broadcast(vocabulary(_model_file(model_file)).raw)
 
     def texts(ids: pa.Array) -> pa.Array:
         pieces = pa.array(raw.value, pa.large_binary()).take(ids.flatten())
-        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pieces), pa.scalar(b"", pa.large_binary()))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pieces)
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
         known = ids.is_valid().to_pylist()
-        return pa.array([t.decode("utf-8", "replace")[1:] if k else None for t, k in zip(joined.to_pylist(), known, strict=True)], pa.string())
+        return pa.array([t.decode("utf-8", "replace")[1:] if k else None for t, k in zip(joined, known, strict=True)], pa.string())
 
-    return _replaced(tokens, "tokens", "text", "string", texts, keep)
+    return texts
 
 
-def _replaced(df: DataFrame, old: str, new: str, kind: str, convert, keep: Sequence[str]) -> DataFrame:
-    """``doc_id``, the column ``new`` that ``convert`` makes of ``old``, and the columns ``keep``."""
+def _converted(df: DataFrame, column: str, convert, schema: str) -> DataFrame:
+    """``doc_id`` and the columns of ``schema``, which ``convert`` makes of a batch of ``column``."""
 
     def run(batches):
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
                 b = batch.slice(k, 1000)
-                yield pa.RecordBatch.from_arrays([b["doc_id"], convert(b[old]), *[b[f"keep_{c}"] for c in keep]], names)
+                made = convert(b[column])
+                yield pa.RecordBatch.from_arrays([b["doc_id"], *made.values()], ["doc_id", *made])
+
+    kind = df.schema["doc_id"].dataType.simpleString()
+    return df.select("doc_id", column).mapInArrow(run, f"doc_id {kind}, {schema}")
+
+
+def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id, tokens`` for each row of ``docs`` (``doc_id, text``).
+
+    The ids equal those of the SentencePiece library, except that the mark which
+    stands for a space in pieces is kept as itself where a text holds it.  A null text has null
+    tokens, an empty one none.  ``model_file`` is read where the session runs;
+    by default it is ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+    """
+    tokens = _encoder(docs.sparkSession, model_file)
+    return _converted(docs, "text", lambda t: {"tokens": tokens(t)}, "tokens array<int>")
+
+
+def decode(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id, text`` for each row of ``tokens`` (``doc_id, tokens``); the inverse of ``encode``."""
+    texts = _decoder(tokens.sparkSession, model_file)
+    return _converted(tokens, "tokens", lambda t: {"text": texts(t)}, "text string")
+
+
+def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id, tokens, text, restored`` for each row of ``docs`` (``doc_id, text``), in one pass.
+
+    ``text`` is decoded from the tokens, and ``restored`` tells whether it equals the given one.  Nulls stay null and count
+    as restored.
+    """
+    tokens, texts = _encoder(docs.sparkSession, model_file), _decoder(docs.sparkSession, model_file)
+
+    def both(given: pa.Array) -> dict[str, pa.Array]:
+        ids = tokens(given)
+        back = texts(ids)
+        return {"tokens": ids, "text": back, "restored": pc.fill_null(pc.equal(given, back), True)}
 
-    names = ["doc_id", new, *keep]
-    # A kept column may be the converted one.
-    rows = df.select("doc_id", old, *[F.col(c).alias(f"keep_{c}") for c in keep])
-    kinds = [df.schema["doc_id"].dataType.simpleString(), kind, *[df.schema[c].dataType.simpleString() for c in keep]]
-    return rows.mapInArrow(run, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
+    return _converted(docs, "text", both, "tokens array<int>, text string, restored boolean")
 
 
 def documents_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids, and whether these give its text back: ``doc_id, n_tokens, tokens, decoded_sha256, restored``."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"))
-    back = decode(encode(docs, keep=["text_sha256"]), keep=["tokens", "text_sha256"])
-    return back.withColumn("decoded_sha256", F.sha2("text", 256)).select(
-        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), "tokens", "decoded_sha256",
-        F.col("decoded_sha256").eqNullSafe(F.col("text_sha256")).alias("restored"),
+    return encode_and_decode(read(spark, data_dir, "documents")).select(
+        "doc_id", F.coalesce(F.size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), "tokens",
+        F.sha2("text", 256).alias("decoded_sha256"), "restored",
     )
