@@ -260,6 +260,7 @@ def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the one with
-    the smallest ``doc_id`` stays.  Rows without an id stay."""
+    the smallest ``doc_id`` stays.  Rows without an id stay, and several rows
+    of the ``doc_id`` that stays all do, so ids should be unique."""
     gone = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
     return docs.alias("l").join(gone.alias("r"), F.col("l.doc_id") == F.col("r.doc_id"), "left_anti")
