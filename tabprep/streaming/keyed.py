@@ -48,9 +48,16 @@ def last_change(spark: SparkSession, *tables: str) -> int:
 def replace_keys(rows: DataFrame, keys: DataFrame, table: str, number: int) -> None:
     """Change ``number``: the ``keys`` (one column) have the given ``rows`` from now on, and no others."""
     key = keys.columns[0]
-    new = keys.join(rows.withColumn(GONE, F.lit(False)), key, "left")
+    # The keys are the narrow side, so they are the ones held in memory.
+    new = keys.hint("shuffle_hash").join(rows.withColumn(GONE, F.lit(False)), key, "left")
     new = new.withColumns({GONE: F.col(GONE).isNull(), NUMBER: F.lit(number).cast("long")})
-    add_part(new.hint("rebalance"), table, f"{number:09d}")
+    add_part(new, table, f"{number:09d}")
+
+
+def read_change(spark: SparkSession, table: str, schema: T.StructType, number: int) -> DataFrame:
+    """The rows that change ``number`` gave its keys."""
+    stored = T.StructType([*schema.fields, T.StructField(GONE, T.BooleanType())])
+    return read_parts(spark, stored, [finished_parts(spark, table)[f"{number:09d}"]]).where(~F.col(GONE)).drop(GONE)
 
 
 def _live_parts(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:

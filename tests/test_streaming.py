@@ -5,7 +5,9 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tabprep.operators.relational import broadcast_if_bounded
 from tabprep.plans.housing_snapshot import SALE_CUTOFF, build_snapshot, latest_sale_records, read_lookups, snapshot_from_records
 from tabprep.session import work_dir
 from tabprep.sources.tables import read_table
@@ -167,3 +169,18 @@ def test_nothing_written_yet(spark, folder):
     assert sales.finished_parts(spark, folder) == {}
     assert sales.read_snapshot(spark, folder).count() == sales.landed_records(spark, folder).count() == 0
     assert sales.read_monthly_counts(spark, folder).count() == 0
+
+
+def test_a_large_merge_sorts_no_wide_rows(spark, capsys):
+    wide, keys = spark.range(50).selectExpr("id", "id as a", "id as b"), spark.range(40)
+    found = wide.join(broadcast_if_bounded(keys, 10), "id", "left_semi")
+    found.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+    assert found.count() == 40
+
+
+def test_a_change_holds_the_rows_of_its_keys(spark, folder):
+    table, schema = f"{folder}/t", T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    for number, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c"), (2, "d")]], 1):
+        keyed.replace_keys(spark.createDataFrame(rows, schema), spark.range(1, 4).toDF("k"), table, number)
+    assert sorted(map(tuple, keyed.read_change(spark, table, schema, 2).collect())) == [(2, "c"), (2, "d")]
