@@ -40,6 +40,9 @@ from pyspark.sql import types as T
 from tabprep.functions.columns import qcol, value
 from tabprep.functions.split import TRAIN_TEST_70_30, split_label
 
+#: Rows that one task of a fit reads.  Stored files hold many more, as they are packed far tighter than features.
+TASK_ROWS = 250_000
+
 
 def _parallel(tasks, workers: int):
     """Run independent fits as concurrent Spark jobs from a few driver threads;
@@ -66,9 +69,15 @@ def _preprocess(train: DataFrame, numeric: Sequence[str], text: Sequence[str]) -
     return Pipeline(stages=stages), len(num)
 
 
+def _in_small_tasks(df: DataFrame) -> DataFrame:
+    """``df`` dealt by its ``key`` to tasks of about ``TASK_ROWS`` rows, or as it is if one would do."""
+    tasks = -(-df.count() // TASK_ROWS)
+    return df.repartition(tasks, "key") if tasks > 1 else df
+
+
 def _prepared(df: DataFrame, key: str, numeric, text, label: str, label_type: str, seed: int):
     base = df.select(
-        split_label(key, seed, TRAIN_TEST_70_30).alias("part"),
+        qcol(key).alias("key"), split_label(key, seed, TRAIN_TEST_70_30).alias("part"),
         value(df, label).cast(label_type).alias("label"),
         *[value(df, c).alias(f"n_{c}") for c in numeric],
         *[F.coalesce(qcol(c).cast("string"), F.lit("__missing")).alias(f"t_{c}") for c in text],
@@ -76,7 +85,7 @@ def _prepared(df: DataFrame, key: str, numeric, text, label: str, label_type: st
     train = base.where(F.col("part") == "train")
     pipe, n_num = _preprocess(train, list(numeric), list(text))
     model = pipe.fit(train)
-    data = model.transform(base).select("part", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    data = model.transform(_in_small_tasks(base)).select("part", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     return data, n_num
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabprep.operators import models
 from tabprep.operators.cluster import kmeans_elbow
 from tabprep.operators.stats import two_group_test
 from tabprep.plans import housing, iris, mall
@@ -63,3 +64,12 @@ def test_segments_hold_every_shopper_of_the_fit(spark, sf):
     assert sum(r.n * r.mean_income for r in sizes) == pytest.approx(rows.annual_income.sum())
     applied = iris.iris_cluster_train_apply(spark, sf).collect()
     assert sum(r.n for r in applied) == iris._used(spark, sf).count() and {r.cluster for r in applied} == {0, 1, 2}
+
+
+def test_fits_read_rows_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    df = spark.range(1000, numPartitions=1).selectExpr("id", "id % 7 as a", "id * 2.0 as y")
+    data, _ = models._prepared(df, "id", ["a"], [], "y", "double", 42)
+    sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    data.unpersist()
+    assert sum(sizes) == 1000 and max(sizes) < 200
