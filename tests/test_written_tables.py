@@ -1,6 +1,7 @@
 """Written tables follow their inputs and recover from failed runs; edge cases of reports."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tabprep.operators import distributions
@@ -92,3 +93,13 @@ def test_segments_are_stored_and_applied_to_every_shopper(spark, sf):
     fit = out[out.in_fit].groupby("cluster")
     assert (fit.size() == profile.n).all()
     assert abs(fit.annual_income.mean() - fit.centroid_income.first()).max() < 1e-9
+
+
+def test_partitioned_table_is_written_with_its_folders_open(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(setting), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: during.append(int(spark.conf.get(setting))) or write(w, *a, **k))
+    got = written_table(spark, "folders_case", [str(tmp_path)], lambda: spark.range(30).selectExpr("id", "id % 3 as part"), partition_by=["part"])
+    assert during[-1] >= 3 and spark.conf.get(setting) == before
+    assert sorted(map(tuple, got.collect())) == [(i, i % 3) for i in range(30)]
