@@ -72,7 +72,8 @@ def _preprocess(train: DataFrame, numeric: Sequence[str], text: Sequence[str]) -
 def _in_small_tasks(df: DataFrame) -> DataFrame:
     """``df`` dealt by its ``key`` to tasks of about ``TASK_ROWS`` rows, or as it is if one would do."""
     tasks = -(-df.count() // TASK_ROWS)
-    return df.repartition(tasks, "key") if tasks > 1 else df
+    # Sampling goes by position, so rows are put in order for a repeatable fit.
+    return df.repartition(tasks, "key").sortWithinPartitions("key") if tasks > 1 else df
 
 
 def _prepared(df: DataFrame, key: str, numeric, text, label: str, label_type: str, seed: int):
