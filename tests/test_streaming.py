@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tabprep.operators.relational import broadcast_if_bounded
 from tabprep.plans.housing_snapshot import SALE_CUTOFF, build_snapshot, latest_sale_records, read_lookups, snapshot_from_records
-from tabprep.session import work_dir
+from tabprep.session import session_settings, work_dir
 from tabprep.sources.tables import read_table
 from tabprep.streaming import keyed, sales
 
@@ -184,3 +184,20 @@ def test_a_change_holds_the_rows_of_its_keys(spark, folder):
     for number, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c"), (2, "d")]], 1):
         keyed.replace_keys(spark.createDataFrame(rows, schema), spark.range(1, 4).toDF("k"), table, number)
     assert sorted(map(tuple, keyed.read_change(spark, table, schema, 2).collect())) == [(2, "c"), (2, "d")]
+
+
+def test_a_large_merge_shuffles_only_sold_parcels(spark, sf, folder, monkeypatch, capsys):
+    replace, before = sales.replace_keys, spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.numBits", None)
+
+    def explained(rows, *rest):
+        rows.explain()
+        replace(rows, *rest)
+
+    monkeypatch.setattr(sales, "SMALL_MERGE", 0)
+    monkeypatch.setattr(sales, "replace_keys", explained)
+    preds = spark.read.parquet(f"{sf}/predictions_2017.parquet")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = sales.upsert_merge(spark, sf, folder, preds)
+    assert "might_contain" in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.numBits", None) == before
+    same(merged, build_snapshot(spark, sf))
