@@ -47,11 +47,12 @@ def housing_score_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clusters of homes
 
-def home_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The cluster of each prepared home, with its split, and the centroids.
+def clustered_homes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The prepared homes with their ``cluster``, and the centroids.
 
     Scaling and centroids are fitted on train rows and stored; every row then joins its nearest stored
-    centroid.  Clusters are numbered by assessed value, then bathrooms.
+    centroid.  Clusters are numbered by assessed value, then bathrooms.  The cluster follows from the row itself, so
+    homes are never shuffled to get theirs.
     """
     prepared = housing_prepared_splits(spark, data_dir)
     train = prepared.where("split = 'train'")
@@ -64,22 +65,24 @@ def home_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
         return found.table(spark).select("*", *limits)
 
     centroids = written_table(spark, "home_cluster_centroids", _inputs(data_dir), fit)
+    rows = centroids.orderBy("cluster").collect()
+    if not rows:
+        return prepared.withColumn("cluster", F.lit(None).cast("int")), centroids
+    scaler = MinMaxScaler({c: (rows[0][f"{c}_min"], rows[0][f"{c}_max"]) for c in CLUSTER_FEATURES})
+    stored = Centroids(scaled, [[r[c] for c in scaled] for r in rows], 0.0)
+    return stored.assign(scaler.transform(prepared, "_scaled")).select(*prepared.columns, "cluster"), centroids
 
-    def assign() -> DataFrame:
-        rows = centroids.orderBy("cluster").collect()
-        if not rows:
-            return prepared.select("id", "split", F.lit(None).cast("int").alias("cluster"))
-        scaler = MinMaxScaler({c: (rows[0][f"{c}_min"], rows[0][f"{c}_max"]) for c in CLUSTER_FEATURES})
-        stored = Centroids(scaled, [[r[c] for c in scaled] for r in rows], 0.0)
-        return stored.assign(scaler.transform(prepared, "_scaled")).select("id", "split", "cluster")
 
-    return written_table(spark, "home_clusters", _inputs(data_dir), assign), centroids
+def home_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written table of each prepared home's cluster, with its split, and the centroids."""
+    homes, centroids = clustered_homes(spark, data_dir)
+    return written_table(spark, "home_clusters", _inputs(data_dir), lambda: homes.select("id", "split", "cluster")), centroids
 
 
 def housing_cluster_logerror_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether mean log error differs between every two clusters of homes, in each split."""
-    clusters, _ = home_clusters(spark, data_dir)
-    homes = housing_prepared_splits(spark, data_dir).select("id", "logerror").join(clusters, "id")
+    home_clusters(spark, data_dir)
+    homes, _ = clustered_homes(spark, data_dir)
     found = group_pair_tests(homes, "logerror", F.col("cluster"), range(CLUSTERS), by=["split"])
     return found.withColumnsRenamed({"a": "cluster_a", "b": "cluster_b"}).drop("levene_f")
 

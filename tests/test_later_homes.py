@@ -101,3 +101,11 @@ def test_cluster_models_equal_least_squares(spark, sf):
             assert got[split, model].sse == pytest.approx(sse, rel=1e-6)
             assert got[split, model].better == (got[split, model].sse < got[split, "baseline"].sse)
     assert got["train", "features_clusters"].sse <= got["train", "features"].sse <= got["train", "baseline"].sse
+
+
+def test_homes_get_their_clusters_without_a_shuffle(spark, sf, capsys):
+    homes, _ = housing_later.clustered_homes(spark, sf)
+    homes.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    stored, _ = housing_later.home_clusters(spark, sf)
+    assert sorted(homes.select("id", "split", "cluster").collect()) == sorted(stored.collect())
