@@ -91,9 +91,9 @@ def logerror_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of linear models of log error with and without clusters, beside those of the mean, per split.
 
     Models are fitted on train rows.  Their coefficients are stored, and the errors computed from the stored ones."""
-    clusters, _ = home_clusters(spark, data_dir)
+    home_clusters(spark, data_dir)
     flags = {f"cluster_{k}": (F.col("cluster") == k).cast("int") for k in range(1, CLUSTERS)}
-    homes = housing_prepared_splits(spark, data_dir).drop("split").join(clusters, "id").withColumns(flags)
+    homes = clustered_homes(spark, data_dir)[0].withColumns(flags)
     homes = complete_rows(homes, ["logerror", *MODEL_FEATURES])
     terms = {"baseline": [], "features": MODEL_FEATURES, "features_clusters": [*MODEL_FEATURES, *flags]}
 
