@@ -165,6 +165,23 @@ def test_landing_and_counts_with_a_batch_run_twice(spark, sf, folder, feed, monk
         assert got[r.month][:3] == r[:3] and got[r.month].mean_logerror == pytest.approx(r.mean_logerror)
 
 
+@pytest.mark.parametrize("first_store", [sales.STATE_ON_DISK, {}])
+def test_seen_ids_are_kept_on_disk_and_outlast_a_restart(spark, folder, feed, monkeypatch, first_store):
+    def run():
+        query = sales.stream_land_records(spark, f"{folder}/landing/*/*.parquet", f"{folder}/records", f"{folder}/progress", 1)
+        return any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+    feed(0)
+    with monkeypatch.context() as m:
+        m.setattr(sales, "STATE_ON_DISK", first_store)
+        assert run() == bool(first_store)
+    feed(2)
+    # A stream that began with its state in memory goes on with it.
+    assert run() == bool(first_store)
+    landed = sales.landed_records(spark, f"{folder}/records")
+    assert landed.count() == landed.select("id").distinct().count() == spark.read.parquet(f"{folder}/landing/*").select("id").distinct().count()
+
+
 def test_nothing_written_yet(spark, folder):
     assert sales.finished_parts(spark, folder) == {}
     assert sales.read_snapshot(spark, folder).count() == sales.landed_records(spark, folder).count() == 0
